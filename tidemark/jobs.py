@@ -13,9 +13,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators.history import latest_customers, month_rows
-from tidemark.plans import arpu, churn, cohorts, ltv, mrr, nrr
-from tidemark.sources.tables import read_acquisition_spend, read_customer_extracts
+from tidemark.operators.history import latest_customers, month_rows, unique_events
+from tidemark.plans import arpu, billing, churn, cohorts, history, ltv, measures, mrr, nrr, quality, refresh, warehouse
+from tidemark.session import new_run_dir
+from tidemark.sources.tables import (
+    read_acquisition_spend,
+    read_billing_events,
+    read_customer_extracts,
+    read_kpi_targets,
+    write_table,
+)
 
 
 def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,6 +33,10 @@ def _customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_customers(read_customer_extracts(spark, tables_dir))
 
 
+def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return unique_events(read_billing_events(spark, tables_dir))
+
+
 # Recurring revenue
 def mrr_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mrr.mrr_trend(_rows(spark, tables_dir))
@@ -167,3 +178,175 @@ def tenure_revenue_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_quintiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arpu.revenue_quintiles(_customers(spark, tables_dir))
+
+
+# Dashboard measures
+def kpi_core(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return measures.kpi_core(_rows(spark, tables_dir))
+
+
+def kpi_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return measures.kpi_trend(_rows(spark, tables_dir))
+
+
+def kpi_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return measures.kpi_movements(_rows(spark, tables_dir))
+
+
+def cohort_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return measures.cohort_measures(_rows(spark, tables_dir))
+
+
+def cohort_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return measures.cohort_milestones(_rows(spark, tables_dir))
+
+
+def churn_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return measures.churn_measures(_customers(spark, tables_dir))
+
+
+def segment_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = read_customer_extracts(spark, tables_dir)
+    return measures.segment_measures(latest_customers(raw), month_rows(raw))
+
+
+def segment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = read_customer_extracts(spark, tables_dir)
+    return measures.segment_mix(latest_customers(raw), month_rows(raw))
+
+
+def kpi_target_attainment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return measures.kpi_target_attainment(_rows(spark, tables_dir), read_kpi_targets(spark, tables_dir))
+
+
+# Data quality
+def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_unique_keys(read_customer_extracts(spark, tables_dir))
+
+
+def check_required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_required_fields(read_customer_extracts(spark, tables_dir))
+
+
+def check_orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_orphan_keys(read_billing_events(spark, tables_dir), read_customer_extracts(spark, tables_dir))
+
+
+def check_field_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_field_types(read_customer_extracts(spark, tables_dir))
+
+
+def extract_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.extract_gap_report(read_customer_extracts(spark, tables_dir))
+
+
+# Extract history
+def price_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.price_change_log(_rows(spark, tables_dir))
+
+
+def addon_adoption_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.addon_adoption_trend(_rows(spark, tables_dir))
+
+
+def customer_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.customer_attribute_history(_rows(spark, tables_dir))
+
+
+def snapshot_from_extract_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "history-snapshot")
+    return refresh.write_history_snapshot(spark, read_customer_extracts(spark, tables_dir), f"{run}/snapshot")
+
+
+def refresh_snapshot_month(spark: SparkSession, tables_dir: str, month: str = "2024-01") -> DataFrame:
+    raw = read_customer_extracts(spark, tables_dir)
+    path = f"{new_run_dir(spark, 'snapshot-month')}/snapshot"
+    refresh.write_history_snapshot(spark, raw, path)
+    return refresh.refresh_snapshot_month(spark, raw, path, month)
+
+
+def merge_extract_into_customer_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "customer-state")
+    return refresh.merge_extracts(spark, f"{run}/customer_state", f"{run}/merged_extracts",
+                                  read_customer_extracts(spark, tables_dir))
+
+
+# Billing feed
+def billing_events_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clean, quarantined = billing.billing_events_clean(_events(spark, tables_dir))
+    run = new_run_dir(spark, "billing-clean")
+    write_table(quarantined, f"{run}/quarantine")
+    return refresh.write_and_read(spark, clean, f"{run}/billing_events_clean")
+
+
+def billing_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return billing.billing_late_arrivals(_events(spark, tables_dir))
+
+
+def customer_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return billing.customer_balance(_events(spark, tables_dir))
+
+
+def delinquent_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return billing.delinquent_accounts(_events(spark, tables_dir))
+
+
+def total_charges_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return billing.total_charges_reconciliation(_customers(spark, tables_dir), _events(spark, tables_dir))
+
+
+def billed_vs_reported_mrr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = read_customer_extracts(spark, tables_dir)
+    return billing.billed_vs_reported_mrr(month_rows(raw), _events(spark, tables_dir), raw)
+
+
+def plan_change_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return billing.plan_change_activity(_events(spark, tables_dir))
+
+
+def hot_account_line_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return billing.hot_account_line_revenue(_events(spark, tables_dir))
+
+
+# Warehouse build from one extract
+def load_customer_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "staging")
+    return refresh.stage_extract(spark, read_customer_extracts(spark, tables_dir), run)
+
+
+def _extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse.extract_of(read_customer_extracts(spark, tables_dir))
+
+
+def build_dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "dim-customer")
+    return refresh.write_and_read(spark, warehouse.dim_customer(_extract(spark, tables_dir)), f"{run}/dim_customer")
+
+
+def build_dim_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "dim-service")
+    return refresh.write_and_read(spark, warehouse.dim_service(_extract(spark, tables_dir)), f"{run}/dim_service")
+
+
+def build_dim_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "dim-contract")
+    return refresh.write_and_read(spark, warehouse.dim_contract(_extract(spark, tables_dir)), f"{run}/dim_contract")
+
+
+def build_fact_subscription(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "fact-subscription")
+    subs, quarantined = warehouse.fact_subscription(_extract(spark, tables_dir))
+    write_table(quarantined, f"{run}/quarantine")
+    return refresh.write_and_read(spark, subs, f"{run}/fact_subscription")
+
+
+def build_monthly_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "monthly-snapshot")
+    subs, _ = warehouse.fact_subscription(_extract(spark, tables_dir))
+    return refresh.write_and_read(spark, warehouse.monthly_snapshot(subs),
+                                  f"{run}/fact_subscription_monthly_snapshot", ["snapshot_date"])
+
+
+def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "warehouse")
+    return refresh.refresh_warehouse(spark, read_customer_extracts(spark, tables_dir), run)
