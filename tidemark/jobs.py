@@ -14,8 +14,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.history import latest_customers, month_rows, unique_events
-from tidemark.plans import arpu, billing, churn, cohorts, history, ltv, measures, mrr, nrr, quality, refresh, warehouse
+from tidemark.plans import (
+    approx,
+    arpu,
+    billing,
+    churn,
+    cohorts,
+    history,
+    ltv,
+    measures,
+    modelling,
+    mrr,
+    nrr,
+    quality,
+    refresh,
+    warehouse,
+)
 from tidemark.session import new_run_dir
+from tidemark.sources.tables import stream_source
+from tidemark.streaming import billing_streams, extract_ingest
 from tidemark.sources.tables import (
     read_acquisition_spend,
     read_billing_events,
@@ -350,3 +367,66 @@ def build_monthly_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "warehouse")
     return refresh.refresh_warehouse(spark, read_customer_extracts(spark, tables_dir), run)
+
+
+# Streams (run to completion over the files present, then read the result)
+def stream_extract_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "extract-stream")
+    query = extract_ingest.ingest_extract_stream(
+        spark, stream_source(tables_dir, "telco_customer_raw"), f"{run}/staged", f"{run}/checkpoint")
+    query.awaitTermination()
+    return extract_ingest.read_ingested(spark, f"{run}/staged")
+
+
+def billed_revenue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "billed-revenue-stream")
+    query = billing_streams.billed_revenue_stream(
+        spark, stream_source(tables_dir, "billing_events"), f"{run}/billed_revenue", f"{run}/checkpoint")
+    query.awaitTermination()
+    return billing_streams.read_billed_revenue(spark, f"{run}/billed_revenue/partials")
+
+
+def approx_billed_customers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "billed-customers-stream")
+    query = billing_streams.approx_billed_customers_daily_stream(
+        spark, stream_source(tables_dir, "billing_events"), f"{run}/daily", f"{run}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{run}/daily").select("event_day", "approx_accounts", "events")
+
+
+# Approximate aggregates
+def approx_active_customers_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_active_customers_monthly(read_customer_extracts(spark, tables_dir))
+
+
+def approx_ltv_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_ltv_median(_customers(spark, tables_dir))
+
+
+def approx_revenue_quintile_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_revenue_quintile_cuts(_customers(spark, tables_dir))
+
+
+# Models and forecasts
+def retention_survival_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.retention_survival_curve(_customers(spark, tables_dir))
+
+
+def ltv_survival_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.ltv_survival_projection(_customers(spark, tables_dir))
+
+
+def cohort_retention_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.cohort_retention_forecast(_rows(spark, tables_dir))
+
+
+def mrr_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.mrr_forecast(_rows(spark, tables_dir))
+
+
+def churn_driver_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.churn_driver_importance(_customers(spark, tables_dir))
+
+
+def churn_propensity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modelling.churn_propensity_scores(_rows(spark, tables_dir))

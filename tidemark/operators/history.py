@@ -75,3 +75,17 @@ def unique_events(events: DataFrame) -> DataFrame:
         *[F.min_by(c, "received_at").alias(c) for c in others],
         F.min("received_at").alias("received_at"),
     ).select(*events.columns)
+
+
+def combine_single_rows(*frames: DataFrame) -> DataFrame:
+    """Put the columns of several one-row aggregates side by side without a
+    join: each frame is padded with NULLs for the others' columns, the rows
+    are unioned and collapsed by a global ``max`` (each column has exactly
+    one filled row)."""
+    columns = [c for f in frames for c in f.columns]
+    types = {c: t for f in frames for c, t in f.dtypes}
+    padded = None
+    for f in frames:
+        row = f.select(*[F.col(c) if c in f.columns else F.lit(None).cast(types[c]).alias(c) for c in columns])
+        padded = row if padded is None else padded.unionByName(row)
+    return padded.agg(*[F.max(c).alias(c) for c in columns])

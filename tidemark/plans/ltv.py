@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.aggregates import count_where, money_mean, number_mean, pct
 from tidemark.functions.columns import addon_count, bundle_tier, is_exactly, month_label, total_charges_amount
 from tidemark.functions.ratios import cents, rounded_div
+from tidemark.operators.history import combine_single_rows
 from tidemark.operators.ranking import exact_median, tiles
 from tidemark.plans import sqlbits as q
 
@@ -36,12 +37,6 @@ def with_ltv(customers: DataFrame) -> DataFrame:
     return customers.withColumn("ltv", total_charges_amount())
 
 
-def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join two single-row aggregates side by side (a keyed join on a constant)."""
-    key = "_one"
-    return left.withColumn(key, F.lit(0)).join(F.broadcast(right.withColumn(key, F.lit(0))), key).drop(key)
-
-
 def ltv_historical(customers: DataFrame) -> DataFrame:
     """One row over churned customers: count, mean, minimum, maximum and exact
     median LTV (mean of the two middle values for an even count), mean
@@ -59,7 +54,7 @@ def ltv_historical(customers: DataFrame) -> DataFrame:
     )
     middle = exact_median(churned_rows, "ltv").select(
         rounded_div(cents(F.col("mid_sum")), F.col("mid_count") * 100, 2, 14).alias("median_ltv"))
-    return _one_row_join(stats, middle).select(
+    return combine_single_rows(stats, middle).select(
         F.lit("Churned Customers").alias("customer_group"), "customer_count", "avg_ltv", "avg_lifetime_months",
         "avg_monthly_charges", "min_ltv", "max_ltv", "median_ltv")
 
@@ -252,7 +247,16 @@ def cac_monthly(rows: DataFrame, customers: DataFrame, spend: DataFrame) -> Data
     c = with_ltv(customers)
     churned_ltv = F.when(churned(), ltv_col())
     overall = c.agg(cents(F.sum(churned_ltv)).alias("ltv_cents"), F.count(churned_ltv).alias("ltv_count"))
-    joined = _one_row_join(s.join(new, "month_start", "left"), overall)
+    # The overall LTV is attached to every month through a window over the
+    # monthly table (one row per spend month, a small bounded table) rather
+    # than a join against a constant key.
+    months = s.join(new, "month_start", "left").withColumn("_overall", F.lit(False))
+    totals = overall.withColumn("_overall", F.lit(True))
+    stacked = months.unionByName(totals, allowMissingColumns=True)
+    everything = Window.partitionBy()
+    joined = (stacked.withColumn("ltv_cents", F.max("ltv_cents").over(everything))
+              .withColumn("ltv_count", F.max("ltv_count").over(everything))
+              .filter(~F.col("_overall")))
     new_customers = F.coalesce(F.col("new_customers"), F.lit(0)).cast("long")
     spend_cents = cents(F.col("total_spend"))
     return joined.select(

@@ -116,7 +116,7 @@ def dim_customer(extract: DataFrame) -> DataFrame:
         is_exactly("dependents", "Yes").alias("has_dependents"))
 
 
-BUILD_DIM_CUSTOMER_SQL = f"""
+DIM_CUSTOMER_WITHOUT_KEYS_SQL = f"""
 SELECT customer_id, gender, coalesce(senior_citizen = 1, false) AS is_senior_citizen,
        {q.yes('partner')} AS has_partner, {q.yes('dependents')} AS has_dependents
 FROM telco_customer_raw WHERE extract_date = DATE '{AS_OF}'
@@ -144,7 +144,7 @@ def dim_service(extract: DataFrame) -> DataFrame:
         n.alias("total_addon_services"), bundle_tier(n).alias("service_bundle_tier"))
 
 
-BUILD_DIM_SERVICE_SQL = f"""
+DIM_SERVICE_WITHOUT_KEYS_SQL = f"""
 SELECT customer_id, {q.yes('phone_service')} AS has_phone_service,
        CASE WHEN phone_service = 'No' THEN 'None' WHEN multiple_lines = 'Yes' THEN 'Multiple lines' ELSE 'Single line' END AS phone_service_type,
        CASE WHEN internet_service IN ('DSL', 'Fiber optic') THEN internet_service ELSE 'None' END AS internet_service_type,
@@ -166,7 +166,7 @@ def dim_contract(extract: DataFrame) -> DataFrame:
         "payment_method")
 
 
-BUILD_DIM_CONTRACT_SQL = f"""
+DIM_CONTRACT_WITHOUT_KEYS_SQL = f"""
 SELECT customer_id, contract AS contract_type, {q.yes('paperless_billing')} AS paperless_billing, payment_method
 FROM telco_customer_raw WHERE extract_date = DATE '{AS_OF}'
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY load_timestamp DESC) = 1
@@ -205,7 +205,7 @@ def fact_subscription(extract: DataFrame, as_of: str = AS_OF) -> tuple[DataFrame
     return subs, quarantined
 
 
-BUILD_FACT_SUBSCRIPTION_SQL = f"""
+FACT_SUBSCRIPTION_WITHOUT_KEYS_SQL = f"""
 WITH e AS (SELECT * FROM telco_customer_raw WHERE extract_date = DATE '{AS_OF}'
            QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY load_timestamp DESC) = 1),
 s AS (SELECT *, CAST(DATE '{AS_OF}' - to_months(tenure) AS DATE) AS start_date FROM e
@@ -248,8 +248,8 @@ def monthly_snapshot(subs: DataFrame, window_start: str = WINDOW_START, window_e
     )
 
 
-BUILD_MONTHLY_SNAPSHOT_SQL = f"""
-WITH f AS ({BUILD_FACT_SUBSCRIPTION_SQL}),
+MONTHLY_SNAPSHOT_WITHOUT_KEYS_SQL = f"""
+WITH f AS ({FACT_SUBSCRIPTION_WITHOUT_KEYS_SQL}),
 sp AS (SELECT *, greatest(cohort_month, DATE '{WINDOW_START}') AS lo,
               least(coalesce(CAST(date_trunc('month', subscription_end_date) AS DATE), DATE '{WINDOW_END}'), DATE '{WINDOW_END}') AS hi
        FROM f WHERE subscription_start_date IS NOT NULL)

@@ -24,6 +24,12 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_source(tables_dir: str, name: str) -> str:
+    """File pattern a stream reads: the table's file and any later files that
+    land beside it as ``<name>*.parquet``."""
+    return f"{tables_dir.rstrip('/')}/{name}*.parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``, under ``schema`` when given."""
     reader = spark.read

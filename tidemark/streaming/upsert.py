@@ -1,0 +1,39 @@
+"""Idempotent upsert of a micro-batch into a partitioned Parquet table.
+
+The target is partitioned on a column of the key, so a batch only rewrites
+the partitions it touches (dynamic partition overwrite). Within each touched
+partition the stored rows and the batch are combined and reduced by a
+``pick`` function, which must be idempotent and order-free (for example,
+"the row with the latest load time"). Replaying a batch after a failure
+therefore leaves the table unchanged.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+def upsert_partitions(spark: SparkSession, batch: DataFrame, path: str, partition_col: str,
+                      pick: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge ``batch`` into the table at ``path``, rewriting only the
+    partitions whose ``partition_col`` values occur in the batch."""
+    touched = batch.select(partition_col).distinct()
+    try:
+        stored = spark.read.schema(batch.schema).parquet(path)
+        stored = stored.join(F.broadcast(touched), partition_col, "left_semi").select(*batch.columns)
+        combined = stored.unionByName(batch)
+    except AnalysisException:
+        combined = batch
+    # The merged rows are materialised in the shared checkpoint folder before
+    # the overwrite, so the write never reads the files it replaces.
+    merged = pick(combined).checkpoint(eager=True)
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        merged.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
