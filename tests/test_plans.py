@@ -51,7 +51,8 @@ def test_month_filter_is_pushed_to_the_scan(spark, full_metadata):
     assert "PushedFilters: [IsNotNull(extract_date), GreaterThanOrEqual(extract_date," in plan
 
 
-def test_dedup_is_partial_aggregate_before_shuffle(spark):
+def test_dedup_limits_groups_before_shuffle(spark):
     rows = month_rows(read_customer_extracts(spark, tables_dir("sf0.001"))).select("monthly_charges")
     plan = _plan(rows)
-    assert "partial_max_by" in plan
+    partial = plan.index("WindowGroupLimit")
+    assert "Partial" in plan[partial:partial + 200] or plan.count("WindowGroupLimit") >= 2

@@ -4,22 +4,30 @@ Both inputs are delivered at least once: files are loaded twice, extracts are
 re-delivered with a later load time, events are re-sent. Every report starts
 from one of these views.
 
-All of them deduplicate with a grouped aggregate (``max_by`` / ``min_by`` per
-column) rather than a window: the aggregate combines copies map-side before
-the shuffle, so a key that holds a large share of the rows (one account, one
-file loaded many times) is reduced within each task instead of landing whole
-in one. Catalyst drops the aggregates of columns a report never uses, so the
-Parquet scan reads only the columns the report needs.
+Each view keeps the first row per key under an ordering, written as
+``row_number() == 1`` over a window. Spark plans this as a partial
+``WindowGroupLimit`` before the shuffle, which keeps one row per key within
+each map task, so copies of a key (a file loaded many times, one account
+re-sent over and over) are dropped before they are shuffled and never pile
+up in one task. Columns a report does not use are pruned below the window,
+so the Parquet scan reads only what the report needs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import month_label, month_start
 
 
+def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    """The first row of each key under ``order`` (ties broken arbitrarily, so
+    ``order`` must separate rows that differ)."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
 def month_rows(raw: DataFrame) -> DataFrame:
     """One row per (customer_id, extract_date): the version with the latest
     load_timestamp. Rows equal in those three columns are copies, so which copy
@@ -28,12 +36,7 @@ def month_rows(raw: DataFrame) -> DataFrame:
     Adds ``month_start`` (first day of the extract month) and ``month``
     ('yyyy-MM').
     """
-    keys = ["customer_id", "extract_date"]
-    others = [c for c in raw.columns if c not in keys and c != "load_timestamp"]
-    deduped = raw.groupBy(*keys).agg(
-        *[F.max_by(c, "load_timestamp").alias(c) for c in others],
-        F.max("load_timestamp").alias("load_timestamp"),
-    )
+    deduped = first_per_key(raw, ["customer_id", "extract_date"], [F.col("load_timestamp").desc()])
     return deduped.select(
         *raw.columns,
         month_start("extract_date").alias("month_start"),
@@ -44,9 +47,7 @@ def month_rows(raw: DataFrame) -> DataFrame:
 def latest_customers(raw: DataFrame) -> DataFrame:
     """One row per customer_id: its row with the latest extract_date, then the
     latest load_timestamp."""
-    order = F.struct("extract_date", "load_timestamp")
-    others = [c for c in raw.columns if c != "customer_id"]
-    return raw.groupBy("customer_id").agg(*[F.max_by(c, order).alias(c) for c in others])
+    return first_per_key(raw, ["customer_id"], [F.col("extract_date").desc(), F.col("load_timestamp").desc()])
 
 
 def cohort_month(month: Column, tenure: Column) -> Column:
@@ -70,11 +71,7 @@ def cohort_rows(rows: DataFrame, from_cohort: str | None = None) -> DataFrame:
 def unique_events(events: DataFrame) -> DataFrame:
     """One row per event_id: the earliest delivery (re-sends differ only in
     received_at)."""
-    others = [c for c in events.columns if c not in ("event_id", "received_at")]
-    return events.groupBy("event_id").agg(
-        *[F.min_by(c, "received_at").alias(c) for c in others],
-        F.min("received_at").alias("received_at"),
-    ).select(*events.columns)
+    return first_per_key(events, ["event_id"], [F.col("received_at").asc()])
 
 
 def combine_single_rows(*frames: DataFrame) -> DataFrame:

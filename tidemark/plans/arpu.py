@@ -47,8 +47,8 @@ def arpu_by_segment(customers: DataFrame) -> DataFrame:
                        bundle_tier(addon_count()).alias("service_bundle_tier")).agg(
         F.count(F.lit(1)).alias("customers"), money_mean(mc()).alias("arpu"),
         F.sum(mc()).cast("decimal(20,2)").alias("total_mrr"))
-    base = F.sum("customers").over(Window.partitionBy())
-    return (g.withColumn("pct_of_customer_base", pct(F.col("customers"), base))
+    g = g.withColumn("_base", F.sum("customers").over(Window.partitionBy()))
+    return (g.withColumn("pct_of_customer_base", pct(F.col("customers"), F.col("_base"))).drop("_base")
             .orderBy(F.col("total_mrr").desc_nulls_last()))
 
 
@@ -119,10 +119,11 @@ def revenue_quintiles(customers: DataFrame, k: int = 5) -> DataFrame:
         count_where(is_exactly("churn", "Yes")).alias("churned"),
         number_mean("tenure", 1).alias("avg_tenure_months"))
     label = F.element_at(F.array(*[F.lit(x) for x in QUINTILE_LABELS]), F.col("revenue_quintile"))
+    g = g.withColumn("all_mrr", F.sum("total_mrr").over(Window.partitionBy()))
     return g.select(
         "revenue_quintile", label.alias("customer_segment"), "customers",
         F.col("total_mrr").cast("decimal(20,2)").alias("total_mrr"),
-        money_pct(F.col("total_mrr"), F.sum("total_mrr").over(Window.partitionBy())).alias("pct_of_total_mrr"),
+        money_pct(F.col("total_mrr"), F.col("all_mrr")).alias("pct_of_total_mrr"),
         "avg_arpu",
         pct(F.col("churned"), F.col("customers")).alias("churn_rate_pct"),
         "avg_tenure_months",

@@ -199,7 +199,8 @@ def time_to_churn(customers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("churned_customers"),
         money_mean(mc()).alias("avg_monthly_charges"),
         money_mean("tc").alias("avg_total_charges"))
-    all_churned = F.sum("churned_customers").over(Window.partitionBy())
+    bands = bands.withColumn("_all", F.sum("churned_customers").over(Window.partitionBy()))
+    all_churned = F.col("_all")
     return bands.select(
         "tenure_bracket", "churned_customers",
         pct(F.col("churned_customers"), all_churned).alias("pct_of_churned"),

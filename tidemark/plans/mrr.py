@@ -44,7 +44,9 @@ def mrr_trend(rows: DataFrame) -> DataFrame:
         sum_if(is_churn(), mc()).alias("churned_mrr"),
     )
     w = Window.orderBy("month")
-    prev_total = F.lag("total_mrr").over(w)
+    monthly = (monthly.withColumn("prev_total", F.lag("total_mrr").over(w))
+               .withColumn("prev_customers", F.lag("active_customers").over(w)))
+    prev_total = F.col("prev_total")
     change = F.col("total_mrr") - prev_total
     return monthly.select(
         "month",
@@ -54,7 +56,7 @@ def mrr_trend(rows: DataFrame) -> DataFrame:
         F.col("churned_mrr").cast("decimal(20,2)").alias("churned_mrr"),
         change.cast("decimal(20,2)").alias("mrr_change"),
         money_pct(change, prev_total, 2, 20).alias("mrr_growth_pct"),
-        (F.col("active_customers") - F.lag("active_customers").over(w)).alias("net_customer_change"),
+        (F.col("active_customers") - F.col("prev_customers")).alias("net_customer_change"),
     ).orderBy("month")
 
 
@@ -153,7 +155,8 @@ def mrr_by_tier(rows: DataFrame) -> DataFrame:
              .agg(F.count_distinct("customer_id").alias("customers"),
                   F.sum(mc()).alias("total_mrr"),
                   money_mean(mc()).alias("avg_mrr_per_customer")))
-    month_total = F.sum("total_mrr").over(Window.partitionBy("snapshot_date"))
+    cells = cells.withColumn("month_total", F.sum("total_mrr").over(Window.partitionBy("snapshot_date")))
+    month_total = F.col("month_total")
     return cells.select(
         "snapshot_date", month_label("snapshot_date").alias("month"), "service_bundle_tier", "customers",
         F.col("total_mrr").cast("decimal(20,2)").alias("total_mrr"), "avg_mrr_per_customer",
@@ -183,7 +186,8 @@ def arr_trend(rows: DataFrame) -> DataFrame:
                .agg(sum_if(~is_churn(), mc()).alias("total_mrr"))
                .withColumn("arr", F.col("total_mrr") * 12))
     year_ago = Window.orderBy(month_index("month_start")).rangeBetween(-12, -12)
-    prev_arr = F.max("arr").over(year_ago)
+    monthly = monthly.withColumn("prev_arr", F.max("arr").over(year_ago))
+    prev_arr = F.col("prev_arr")
     change = F.col("arr") - prev_arr
     return monthly.select(
         month_label("month_start").alias("month"),
