@@ -391,7 +391,7 @@ def approx_billed_customers_daily(spark: SparkSession, tables_dir: str) -> DataF
     query = billing_streams.approx_billed_customers_daily_stream(
         spark, stream_source(tables_dir, "billing_events"), f"{run}/daily", f"{run}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{run}/daily").select("event_day", "approx_accounts", "events")
+    return billing_streams.read_daily_accounts(spark, f"{run}/daily/partials")
 
 
 # Approximate aggregates

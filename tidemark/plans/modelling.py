@@ -297,7 +297,14 @@ def churn_propensity_scores(rows: DataFrame, train_until: str = TRAIN_UNTIL, sco
     from pyspark.ml.functions import vector_to_array
 
     known = rows.filter(F.col("extract_date") <= F.lit(score_on).cast("date"))
-    model = fit_propensity_model(propensity_training_set(known, train_until))
+    # The pipeline makes several passes over the training rows (indexing,
+    # scaling, the optimiser's iterations); persisting them once avoids
+    # recomputing the deduplication and labelling for each pass.
+    training = propensity_training_set(known, train_until).persist()
+    try:
+        model = fit_propensity_model(training)
+    finally:
+        training.unpersist()
     scoring = known.filter((F.col("extract_date") == F.lit(score_on).cast("date")) & is_exactly("churn", "No"))
     scored = model.transform(_features(scoring))
     return scored.select("customer_id", vector_to_array("probability")[1].alias("churn_probability"))

@@ -28,6 +28,10 @@ def _fail_if_any(df: DataFrame, message: str) -> None:
         raise LoadError(f"{message}: {sample}")
 
 
+def _labelled(df: DataFrame, label: str) -> DataFrame:
+    return df.select(F.lit(label).alias("check"), F.to_json(F.struct(*df.columns)).alias("detail"))
+
+
 def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Key values held by more than one row."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
@@ -79,16 +83,22 @@ def refresh_warehouse(spark: SparkSession, raw: DataFrame, target: str, as_of: s
     subs = write_and_read(spark, subs_df, f"{tables}/fact_subscription")
     snap = write_and_read(spark, warehouse.monthly_snapshot(subs),
                           f"{tables}/fact_subscription_monthly_snapshot", ["snapshot_date"])
+    checks = []
     for name, df, keys in (("dim_date", calendar, ["date_key"]), ("dim_customer", customers, ["customer_key"]),
                            ("dim_customer", customers, ["customer_id"]), ("dim_service", services, ["service_key"]),
                            ("dim_contract", contracts, ["contract_key"]), ("fact_subscription", subs, ["subscription_key"]),
                            ("fact_subscription_monthly_snapshot", snap, ["snapshot_key"]),
                            ("fact_subscription_monthly_snapshot", snap, ["customer_id", "snapshot_date"])):
-        _fail_if_any(repeated_keys(df, keys), f"repeated {keys} in {name}")
+        checks.append(_labelled(repeated_keys(df, keys), f"repeated {keys} in {name}"))
     for fact_name, fact in (("fact_subscription", subs), ("fact_subscription_monthly_snapshot", snap)):
         for key, dim in (("customer_key", customers), ("service_key", services), ("contract_key", contracts)):
-            _fail_if_any(orphan_keys(fact, dim, key), f"orphan {key} in {fact_name}")
-    _fail_if_any(orphan_keys(snap, calendar, "snapshot_month_key", "date_key"), "orphan snapshot_month_key")
+            checks.append(_labelled(orphan_keys(fact, dim, key), f"orphan {key} in {fact_name}"))
+    checks.append(_labelled(orphan_keys(snap, calendar, "snapshot_month_key", "date_key"), "orphan snapshot_month_key"))
+    # All constraint checks run as one job.
+    violations = checks[0]
+    for c in checks[1:]:
+        violations = violations.unionByName(c)
+    _fail_if_any(violations, "warehouse constraints broken")
     return row_counts({"dim_customer": customers, "fact_subscription": subs,
                        "fact_subscription_monthly_snapshot": snap})
 

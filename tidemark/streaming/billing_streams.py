@@ -8,12 +8,9 @@ counted event belongs to one of the few months still open; each micro-batch
 is deduplicated against the event ids already counted in just those months
 and adds a partial sum per month, written idempotently per batch.
 
-The daily account estimate drops re-sends with ``dropDuplicatesWithinWatermark``
-on a watermark over the arrival time (``received_at`` read as a UTC
-timestamp): an event's deduplication state is kept for longer than any copy
-can arrive after the first and is then evicted, so the state stays bounded.
-Its aggregate is keyed by day, a few hundred rows a year, and is kept in full
-so late events are still counted.
+The daily account estimate keeps one HyperLogLog sketch per day and batch;
+sketches merge, so the estimate covers late events whenever they arrive, and
+the exact event count uses the same once-only bookkeeping keyed by event day.
 """
 
 from __future__ import annotations
@@ -23,15 +20,10 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.utils import AnalysisException
 
+from tidemark.operators.history import first_per_key
 from tidemark.sources.schemas import BILLING_EVENTS
-from tidemark.streaming.upsert import upsert_partitions
 
 CUTOFF_DAYS_AFTER_MONTH_END = 45
-# Longest gap between two deliveries of one countable event: it can be
-# received from its event time (up to a month before its service month) until
-# the cut-off 45 days after the month's end.
-DEDUP_WATERMARK = "120 days"
-APPROX_RSD = 0.01
 
 
 def _events_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -62,51 +54,50 @@ def billed_revenue(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"))
 
 
-def _keep_latest_by(key: str):
-    def pick(df: DataFrame) -> DataFrame:
-        # Each micro-batch of an update-mode aggregate carries the full new
-        # value of every key it touched; the row of the latest batch wins.
-        others = [c for c in df.columns if c not in (key, "_batch")]
-        return df.groupBy(key).agg(*[F.max_by(c, "_batch").alias(c) for c in others],
-                                   F.max("_batch").alias("_batch")).select(*df.columns)
-    return pick
-
-
-def _write_batch_partitions(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Write rows under (billing_month, batch_id) partitions, replacing only
-    those partitions: a replayed micro-batch rewrites the same files."""
+def _write_batch_partitions(spark: SparkSession, df: DataFrame, path: str, key: str) -> None:
+    """Write rows under (key, batch_id) partitions, replacing only those
+    partitions: a replayed micro-batch rewrites the same files. Rows are
+    shuffled on the key first so each partition gets one file."""
     mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.write.mode("overwrite").partitionBy("billing_month", "batch_id").parquet(path)
+        df.repartition(key).write.mode("overwrite").partitionBy(key, "batch_id").parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
 
 
-def count_billing_batch(spark: SparkSession, batch: DataFrame, batch_id: int, counted_path: str,
-                        partials_path: str) -> None:
-    """Count one micro-batch of billing events exactly once.
-
-    Events received after their cut-off are dropped; of the copies of one
-    event in the batch the earliest delivery is kept; events already counted
-    by an earlier batch (looked up only in the service months this batch
-    touches) are dropped. The new event ids and the batch's per-month sums
-    are written under (billing_month, batch_id), so replaying the batch after
-    a failure rewrites the same partitions instead of adding to them.
+def fresh_events(spark: SparkSession, batch: DataFrame, batch_id: int, ids_path: str, key: str) -> DataFrame:
+    """Events of this micro-batch not counted before, each once.
+
+    Of the copies of one event in the batch the earliest delivery is kept.
+    Events counted by an earlier batch are looked up only in the partitions
+    of ``key`` (service month or event day) that the batch touches, a set
+    bounded by how late events may arrive. The new event ids are recorded
+    under (key, batch_id), so a replay of the batch rewrites the same ids.
     """
-    valid = batch.filter(F.col("received_at") < cutoff())
-    others = [c for c in ("customer_id", "event_type", "billing_month", "amount")]
-    first = valid.groupBy("event_id").agg(*[F.min_by(c, "received_at").alias(c) for c in others])
-    months = first.select("billing_month").distinct()
+    first = first_per_key(batch, ["event_id"], [F.col("received_at").asc()])
+    touched = first.select(key).distinct()
     try:
-        seen = (spark.read.parquet(counted_path).filter(F.col("batch_id") < batch_id)
-                .join(F.broadcast(months), "billing_month", "left_semi").select("event_id"))
+        seen = (spark.read.parquet(ids_path).filter(F.col("batch_id") < batch_id)
+                .join(F.broadcast(touched), key, "left_semi").select("event_id"))
         fresh = first.join(seen, "event_id", "left_anti")
     except AnalysisException:
         fresh = first
     fresh = fresh.withColumn("batch_id", F.lit(batch_id)).checkpoint(eager=True)
-    _write_batch_partitions(spark, fresh.select("event_id", "billing_month", "batch_id"), counted_path)
-    _write_batch_partitions(spark, billed_revenue(fresh).withColumn("batch_id", F.lit(batch_id)), partials_path)
+    _write_batch_partitions(spark, fresh.select("event_id", key, "batch_id"), ids_path, key)
+    return fresh
+
+
+def count_billing_batch(spark: SparkSession, batch: DataFrame, batch_id: int, counted_path: str,
+                        partials_path: str) -> None:
+    """Count one micro-batch of billing events exactly once: events received
+    after their cut-off are dropped, the rest are deduplicated by
+    :func:`fresh_events`, and the batch's per-month sums are written under
+    (billing_month, batch_id)."""
+    valid = batch.filter(F.col("received_at") < cutoff())
+    fresh = fresh_events(spark, valid, batch_id, counted_path, "billing_month")
+    _write_batch_partitions(spark, billed_revenue(fresh).withColumn("batch_id", F.lit(batch_id)), partials_path,
+                            "billing_month")
 
 
 def read_billed_revenue(spark: SparkSession, partials_path: str) -> DataFrame:
@@ -133,23 +124,50 @@ def billed_revenue_stream(spark: SparkSession, source: str, target: str, checkpo
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+# log2 of the HyperLogLog sketch size: 2^14 buckets, about 0.8% relative error.
+HLL_LG_K = 14
+
+
+def count_daily_accounts_batch(spark: SparkSession, batch: DataFrame, batch_id: int, counted_path: str,
+                               partials_path: str) -> None:
+    """Per event day of one micro-batch: a HyperLogLog sketch of the accounts
+    and the number of events not counted before. The bookkeeping is
+    partitioned by event month, so a batch looks up and writes a few
+    folders, not one per day."""
+    days = (batch.withColumn("event_day", F.to_date("event_time"))
+            .withColumn("event_month", F.trunc("event_day", "month")))
+    sketches = days.groupBy("event_month", "event_day").agg(F.hll_sketch_agg("customer_id", HLL_LG_K).alias("sketch"))
+    fresh = fresh_events(spark, days, batch_id, counted_path, "event_month")
+    counts = fresh.groupBy("event_month", "event_day").agg(F.count(F.lit(1)).alias("events"))
+    partial = sketches.join(counts, ["event_month", "event_day"], "left").select(
+        "event_month", "event_day", "sketch", F.coalesce("events", F.lit(0)).alias("events"),
+        F.lit(batch_id).alias("batch_id"))
+    _write_batch_partitions(spark, partial, partials_path, "event_month")
+
+
+def read_daily_accounts(spark: SparkSession, partials_path: str) -> DataFrame:
+    """Per event day: the accounts estimate from the union of the batches'
+    sketches, and the exact event count."""
+    parts = spark.read.parquet(partials_path)
+    return parts.groupBy("event_day").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_accounts"),
+        F.sum("events").alias("events"))
+
+
 def approx_billed_customers_daily_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                                          max_files_per_trigger: int | None = None):
     """Per calendar day of event time: an estimate of the distinct billed
-    accounts (HyperLogLog++, 1% relative standard deviation) and the exact
-    number of distinct events, late events included."""
+    accounts and the exact number of distinct events, late events included.
+    Each micro-batch adds a mergeable sketch per day; re-sent events change
+    neither the distinct accounts nor the event count. Returns the
+    StreamingQuery; :func:`read_daily_accounts` on ``target`` gives the
+    result."""
     events = _events_stream(spark, source, max_files_per_trigger)
-    unique = (events.withColumn("received_ts", F.col("received_at").cast("timestamp"))
-              .withWatermark("received_ts", DEDUP_WATERMARK).dropDuplicatesWithinWatermark(["event_id"]))
-    daily = unique.groupBy(F.to_date("event_time").alias("event_day")).agg(
-        F.approx_count_distinct("customer_id", APPROX_RSD).alias("approx_accounts"),
-        F.count(F.lit(1)).alias("events"))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("_batch", F.lit(batch_id))
-        upsert_partitions(spark, rows, target, "event_day", _keep_latest_by("event_day"))
+    def process(batch: DataFrame, batch_id: int) -> None:
+        count_daily_accounts_batch(spark, batch, batch_id, f"{target}/counted_events", f"{target}/partials")
 
-    return (daily.writeStream.outputMode("update").foreachBatch(upsert)
+    return (events.writeStream.foreachBatch(process)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
