@@ -157,3 +157,22 @@ def test_refresh_snapshot_month_touches_one_partition(spark):
     untouched = {k: v for k, v in before.items() if "snapshot_date=2024-01-01" not in k}
     assert untouched and all(after.get(k) == v for k, v in untouched.items())
     assert first == again == in_month
+
+
+def test_load_reports_on_eight_customers(spark, eight):
+    from tidemark.plans import load_reports
+    extract = warehouse.extract_of(eight)
+    subs = warehouse.fact_subscription(extract)[0]
+    snap = warehouse.monthly_snapshot(subs)
+    cov = load_reports.snapshot_coverage(snap).first()
+    assert (cov["total_snapshot_rows"], cov["unique_customers"], cov["months_covered"]) == (159, 8, 37)
+    totals = load_reports.subscription_totals(subs).first()
+    assert (totals["total_customers"], totals["churned_customers"], float(totals["churn_rate_pct"])) == (8, 4, 50.0)
+    assert load_reports.snapshot_duplicates(snap).count() == 0
+    tiers = {r["service_bundle_tier"]: r["customer_count"] for r in load_reports.tier_mix(warehouse.dim_service(extract)).collect()}
+    assert tiers == {"Basic": 3, "Premium": 2, "Standard": 3}
+    cal = load_reports.calendar_range(warehouse.dim_date(spark)).first()
+    assert cal["total_days"] == 1461
+    jan = {r["snapshot_date"].isoformat(): r for r in load_reports.snapshot_months(snap).collect()}["2024-01-01"]
+    assert (jan["active_customers"], str(jan["total_mrr"]), jan["new_customers"], jan["churned_customers"]) == (8, "449.98", 1, 4)
+    assert load_reports.cohort_sample(snap).count() <= 50

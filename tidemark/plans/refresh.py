@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.history import month_rows
-from tidemark.plans import history, warehouse
+from tidemark.plans import history, load_reports, warehouse
 from tidemark.plans.quality import conflicting_versions
 from tidemark.sources.tables import write_table
 
@@ -94,6 +94,18 @@ def refresh_warehouse(spark: SparkSession, raw: DataFrame, target: str, as_of: s
         for key, dim in (("customer_key", customers), ("service_key", services), ("contract_key", contracts)):
             checks.append(_labelled(orphan_keys(fact, dim, key), f"orphan {key} in {fact_name}"))
     checks.append(_labelled(orphan_keys(snap, calendar, "snapshot_month_key", "date_key"), "orphan snapshot_month_key"))
+    write_load_reports(target, {
+        "calendar_range": load_reports.calendar_range(calendar),
+        "customer_count": load_reports.customer_count(customers),
+        "tier_mix": load_reports.tier_mix(services),
+        "contract_mix": load_reports.contract_mix(contracts),
+        "subscription_totals": load_reports.subscription_totals(subs),
+        "cohort_sizes": load_reports.cohort_sizes(subs),
+        "date_range": load_reports.date_range(subs),
+        "snapshot_coverage": load_reports.snapshot_coverage(snap),
+        "snapshot_months": load_reports.snapshot_months(snap),
+        "snapshot_duplicates": load_reports.snapshot_duplicates(snap),
+    })
     # All constraint checks run as one job.
     violations = checks[0]
     for c in checks[1:]:
@@ -103,6 +115,12 @@ def refresh_warehouse(spark: SparkSession, raw: DataFrame, target: str, as_of: s
                        "fact_subscription_monthly_snapshot": snap})
 
 
+def write_load_reports(target: str, reports: dict[str, DataFrame]) -> None:
+    """Write each small post-load report as a table under ``target``/reports."""
+    for name, df in reports.items():
+        write_table(df.coalesce(1), f"{target}/reports/{name}")
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table: table_name and its row count."""
     out = None
