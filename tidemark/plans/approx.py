@@ -1,7 +1,7 @@
 """Approximate aggregates for dashboards at scale.
 
-Distinct counts use HyperLogLog++ and quantiles the Greenwald-Khanna sketch
-of ``percentile_approx``: both are merged from fixed-size per-partition
+Distinct counts use HyperLogLog sketches and quantiles the Greenwald-Khanna
+sketch of ``percentile_approx``: both are merged from fixed-size per-partition
 sketches, so no global sort or exact distinct shuffle is needed.
 """
 
@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import is_exactly, total_charges_amount
+from tidemark.operators.history import ordered
 
-# 1% relative standard deviation keeps estimates well inside a 5% error.
-DISTINCT_RSD = 0.01
+# log2 of the HyperLogLog bucket count: 2^14 buckets, about 0.8% relative
+# standard error, keeps estimates well inside a 5% error.
+HLL_LG_K = 14
 # Rank error of percentile_approx is at most n / accuracy: 0.01% of n here.
 QUANTILE_ACCURACY = 10000
 QUINTILE_CUTS = (0.2, 0.4, 0.6, 0.8)
@@ -21,10 +23,13 @@ QUINTILE_CUTS = (0.2, 0.4, 0.6, 0.8)
 
 def approx_active_customers_monthly(raw: DataFrame) -> DataFrame:
     """Estimated distinct customer_id per extract month, straight from the
-    staged rows (repeated rows do not change a distinct count)."""
+    staged rows (repeated rows do not change a distinct count). Uses a
+    DataSketches HyperLogLog sketch of 2^14 buckets (about 0.8% relative
+    error), which is compact to merge across partitions."""
+    sketch = F.hll_sketch_agg("customer_id", HLL_LG_K)
     return (raw.groupBy(F.trunc("extract_date", "month").alias("month_start"))
-            .agg(F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("approx_customers"))
-            .orderBy("month_start"))
+            .agg(F.hll_sketch_estimate(sketch).alias("approx_customers"))
+            .transform(lambda df: ordered(df, "month_start")))
 
 
 APPROX_ACTIVE_CUSTOMERS_MONTHLY_EXACT_SQL = """

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.aggregates import count_where, money_mean, number_mean, pct
+from tidemark.operators.history import combine_single_rows, ordered
 
 
 def calendar_range(calendar: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def tier_mix(services: DataFrame) -> DataFrame:
     return (services.groupBy("service_bundle_tier")
             .agg(F.count(F.lit(1)).alias("customer_count"),
                  number_mean("total_addon_services", 2).alias("avg_addons"))
-            .orderBy("service_bundle_tier"))
+            .transform(lambda df: ordered(df, "service_bundle_tier")))
 
 
 def contract_mix(contracts: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def contract_mix(contracts: DataFrame) -> DataFrame:
     g = contracts.groupBy("contract_type").agg(F.count(F.lit(1)).alias("customer_count"))
     g = g.withColumn("_all", F.sum("customer_count").over(Window.partitionBy()))
     return (g.select("contract_type", "customer_count", pct(F.col("customer_count"), F.col("_all")).alias("pct_of_total"))
-            .orderBy(F.col("customer_count").desc()))
+            .transform(lambda df: ordered(df, F.col("customer_count").desc())))
 
 
 def subscription_totals(subs: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def cohort_sizes(subs: DataFrame) -> DataFrame:
     return (subs.groupBy(F.col("cohort_year_month"))
             .agg(F.count(F.lit(1)).alias("cohort_size"), count_where(F.col("is_active")).alias("still_active"))
             .withColumn("retention_rate", pct(F.col("still_active"), F.col("cohort_size")))
-            .orderBy("cohort_year_month"))
+            .transform(lambda df: ordered(df, "cohort_year_month")))
 
 
 def date_range(subs: DataFrame) -> DataFrame:
@@ -72,7 +73,6 @@ def snapshot_coverage(snap: DataFrame) -> DataFrame:
     customers = snap.select("customer_id").distinct().agg(F.count(F.lit(1)).alias("unique_customers"))
     months = snap.select("snapshot_date").distinct().agg(F.count(F.lit(1)).alias("months_covered"))
     rows = snap.agg(F.count(F.lit(1)).alias("total_snapshot_rows"))
-    from tidemark.operators.history import combine_single_rows
     return combine_single_rows(rows, customers, months)
 
 
@@ -84,7 +84,7 @@ def snapshot_months(snap: DataFrame) -> DataFrame:
         money_mean("monthly_charges").alias("arpu"),
         count_where(F.col("is_new_customer")).alias("new_customers"),
         count_where(F.col("is_churn_month")).alias("churned_customers"))
-        .orderBy("snapshot_date"))
+        .transform(lambda df: ordered(df, "snapshot_date")))
 
 
 def cohort_sample(snap: DataFrame, from_cohort: str = "2022-01-01", max_age: int = 12, limit: int = 50) -> DataFrame:
