@@ -22,6 +22,15 @@ def eight(spark, tmp_path_factory):
     return read_customer_csv(spark, str(path), extract_date="2024-01-31").cache()
 
 
+def test_csv_quoted_empty_is_empty_text(spark, tmp_path):
+    header = EIGHT_CUSTOMERS_CSV.splitlines()[0]
+    row = "a,F,0,No,No,1,Yes,No,DSL,No,No,No,No,No,No,One year,Yes,Card,1.00,{tc},No"
+    path = tmp_path / "quoted.csv"
+    path.write_text("\n".join([header, row.format(tc='""'), row.format(tc="").replace("a,", "b,", 1)]) + "\n")
+    got = {r["customer_id"]: r["total_charges"] for r in read_customer_csv(spark, str(path)).collect()}
+    assert got == {"a": "", "b": None}
+
+
 def test_csv_keeps_one_space_and_types(eight):
     rows = {r["customer_id"]: r for r in eight.collect()}
     assert len(rows) == 8
@@ -110,7 +119,10 @@ def test_edge_rows(spark):
 def test_refresh_twice_gives_same_tables(spark):
     raw = read_customer_extracts(spark, tables_dir("sf0.001"))
     run = new_run_dir(spark, "test-refresh")
-    first = {r["table_name"]: r["count"] for r in refresh.refresh_warehouse(spark, raw, run).collect()}
+    first = {r["table_name"]: r["count"] for r in refresh.refresh_warehouse(spark, raw, run, register=True).collect()}
+    assert spark.table("analytics.dim_customer").count() == first["dim_customer"]
+    assert spark.sql("SELECT count(*) AS n FROM analytics.fact_subscription_monthly_snapshot").first()["n"] == \
+        first["fact_subscription_monthly_snapshot"]
     second = {r["table_name"]: r["count"] for r in refresh.refresh_warehouse(spark, raw, run).collect()}
     assert first == second
     assert set(first) == {"dim_customer", "fact_subscription", "fact_subscription_monthly_snapshot"}

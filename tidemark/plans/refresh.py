@@ -59,18 +59,49 @@ def stage_extract(spark: SparkSession, raw: DataFrame, target: str, as_of: str =
     return staged.select(*warehouse.STAGING_COLUMNS)
 
 
+WAREHOUSE_TABLES = {
+    "staging": ("telco_customer_raw",),
+    "analytics": ("dim_date", "dim_customer", "dim_service", "dim_contract", "fact_subscription",
+                  "fact_subscription_monthly_snapshot"),
+}
+
+
+def register_tables(spark: SparkSession, target: str) -> None:
+    """Make the tables under ``target`` queryable by name in the session
+    catalog, as ``staging.<table>`` and ``analytics.<table>``. The catalog
+    entries point at the written files; re-registering after a refresh
+    repoints them and never removes data."""
+    for namespace, tables in WAREHOUSE_TABLES.items():
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{target}/{namespace}'")
+        for table in tables:
+            spark.sql(f"DROP TABLE IF EXISTS {namespace}.{table}")
+            spark.sql(f"CREATE TABLE {namespace}.{table} USING parquet LOCATION '{target}/{namespace}/{table}'")
+            if spark.catalog.listColumns(table, namespace) and any(
+                    c.isPartition for c in spark.catalog.listColumns(table, namespace)):
+                spark.sql(f"MSCK REPAIR TABLE {namespace}.{table}")
+
+
+def read_warehouse(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """The warehouse tables written under ``target``, by name."""
+    return {table: spark.read.parquet(f"{target}/{namespace}/{table}")
+            for namespace, tables in WAREHOUSE_TABLES.items() for table in tables}
+
+
 def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     write_table(df, path, partition_by)
     back = spark.read.parquet(path)
     return back.select(*df.columns)
 
 
-def refresh_warehouse(spark: SparkSession, raw: DataFrame, target: str, as_of: str = warehouse.AS_OF) -> DataFrame:
+def refresh_warehouse(spark: SparkSession, raw: DataFrame, target: str, as_of: str = warehouse.AS_OF,
+                      register: bool = False) -> DataFrame:
     """Full refresh of the star schema from the extract of ``as_of``, in
     dependency order: staging, calendar, the three dimensions, the
     subscription fact and the monthly snapshot. Fails on repeated keys or
     orphan foreign keys. Returns the row counts of dim_customer and both facts.
-    Rerunning into the same ``target`` replaces every table."""
+    Rerunning into the same ``target`` replaces every table. With
+    ``register`` the tables are also named in the session catalog
+    (:func:`register_tables`)."""
     staged = stage_extract(spark, raw, target, as_of)
     extract = staged.withColumn("extract_date", F.lit(as_of).cast("date"))
     tables = f"{target}/analytics"
@@ -111,6 +142,8 @@ def refresh_warehouse(spark: SparkSession, raw: DataFrame, target: str, as_of: s
     for c in checks[1:]:
         violations = violations.unionByName(c)
     _fail_if_any(violations, "warehouse constraints broken")
+    if register:
+        register_tables(spark, target)
     return row_counts({"dim_customer": customers, "fact_subscription": subs,
                        "fact_subscription_monthly_snapshot": snap})
 

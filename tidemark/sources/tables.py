@@ -58,6 +58,12 @@ def read_kpi_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "kpi_targets", KPI_TARGETS)
 
 
+# The CSV reader turns both an unquoted empty field and a quoted "" into NULL
+# by default. A quoted empty field is read as this marker first and then
+# turned into empty text.
+_QUOTED_EMPTY = "\u0001"
+
+
 def read_customer_csv(spark: SparkSession, path: str, extract_date: str | None = None) -> DataFrame:
     """Load customer files (CSV with a header, the 21 columns in file order).
 
@@ -71,13 +77,15 @@ def read_customer_csv(spark: SparkSession, path: str, extract_date: str | None =
           .option("header", "true")
           .option("mode", "FAILFAST")
           .option("enforceSchema", "true")
-          .option("emptyValue", "")
+          .option("emptyValue", _QUOTED_EMPTY)
           .option("ignoreLeadingWhiteSpace", "false")
           .option("ignoreTrailingWhiteSpace", "false")
           .csv(path))
+    text = {f.name for f in CUSTOMER_FILE.fields if f.dataType.typeName() == "string"}
+    cols = [F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)).alias(c) if c in text else F.col(c)
+            for c in df.columns]
     extract = F.lit(extract_date).cast("date") if extract_date else F.lit(None).cast("date")
-    return df.select(*df.columns, extract.alias("extract_date"),
-                     F.localtimestamp().alias("load_timestamp"))
+    return df.select(*cols, extract.alias("extract_date"), F.localtimestamp().alias("load_timestamp"))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
