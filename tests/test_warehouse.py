@@ -119,7 +119,7 @@ def test_edge_rows(spark):
 def test_refresh_twice_gives_same_tables(spark):
     raw = read_customer_extracts(spark, tables_dir("sf0.001"))
     run = new_run_dir(spark, "test-refresh")
-    first = {r["table_name"]: r["count"] for r in refresh.refresh_warehouse(spark, raw, run, register=True).collect()}
+    first = {r["table_name"]: r["count"] for r in refresh.refresh_warehouse(spark, raw, run, register=True, reports=True).collect()}
     assert spark.table("analytics.dim_customer").count() == first["dim_customer"]
     assert spark.sql("SELECT count(*) AS n FROM analytics.fact_subscription_monthly_snapshot").first()["n"] == \
         first["fact_subscription_monthly_snapshot"]
@@ -130,6 +130,8 @@ def test_refresh_twice_gives_same_tables(spark):
     assert snap.count() == first["fact_subscription_monthly_snapshot"]
     keys = spark.read.parquet(f"{run}/analytics/dim_customer").select("customer_key").distinct().count()
     assert keys == first["dim_customer"]
+    assert spark.read.parquet(f"{run}/reports/snapshot_coverage").first()["total_snapshot_rows"] == \
+        first["fact_subscription_monthly_snapshot"]
 
 
 def test_refresh_fails_on_conflicting_versions(spark):

@@ -17,6 +17,7 @@ from tidemark.operators.history import latest_customers, month_rows, unique_even
 from tidemark.plans import (
     approx,
     arpu,
+    load_reports,
     billing,
     churn,
     cohorts,
@@ -337,31 +338,44 @@ def _extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "dim-customer")
-    return refresh.write_and_read(spark, warehouse.dim_customer(_extract(spark, tables_dir)), f"{run}/dim_customer")
+    dim = refresh.write_and_read(spark, warehouse.dim_customer(_extract(spark, tables_dir)), f"{run}/dim_customer")
+    refresh.write_load_reports(run, {"customer_count": load_reports.customer_count(dim)})
+    return dim
 
 
 def build_dim_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "dim-service")
-    return refresh.write_and_read(spark, warehouse.dim_service(_extract(spark, tables_dir)), f"{run}/dim_service")
+    dim = refresh.write_and_read(spark, warehouse.dim_service(_extract(spark, tables_dir)), f"{run}/dim_service")
+    refresh.write_load_reports(run, {"tier_mix": load_reports.tier_mix(dim)})
+    return dim
 
 
 def build_dim_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "dim-contract")
-    return refresh.write_and_read(spark, warehouse.dim_contract(_extract(spark, tables_dir)), f"{run}/dim_contract")
+    dim = refresh.write_and_read(spark, warehouse.dim_contract(_extract(spark, tables_dir)), f"{run}/dim_contract")
+    refresh.write_load_reports(run, {"contract_mix": load_reports.contract_mix(dim)})
+    return dim
 
 
 def build_fact_subscription(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "fact-subscription")
     subs, quarantined = warehouse.fact_subscription(_extract(spark, tables_dir))
     write_table(quarantined, f"{run}/quarantine")
-    return refresh.write_and_read(spark, subs, f"{run}/fact_subscription")
+    fact = refresh.write_and_read(spark, subs, f"{run}/fact_subscription")
+    refresh.write_load_reports(run, {"subscription_totals": load_reports.subscription_totals(fact),
+                                     "cohort_sizes": load_reports.cohort_sizes(fact),
+                                     "date_range": load_reports.date_range(fact)})
+    return fact
 
 
 def build_monthly_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "monthly-snapshot")
     subs, _ = warehouse.fact_subscription(_extract(spark, tables_dir))
-    return refresh.write_and_read(spark, warehouse.monthly_snapshot(subs),
+    snap = refresh.write_and_read(spark, warehouse.monthly_snapshot(subs),
                                   f"{run}/fact_subscription_monthly_snapshot", ["snapshot_date"])
+    refresh.write_load_reports(run, {"snapshot_coverage": load_reports.snapshot_coverage(snap),
+                                     "snapshot_duplicates": load_reports.snapshot_duplicates(snap)})
+    return snap
 
 
 def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -270,7 +270,7 @@ def propensity_training_set(rows: DataFrame, train_until: str = TRAIN_UNTIL, mon
                                  ["customer_id", "month_start"])
 
 
-def fit_propensity_model(training: DataFrame):
+def fit_propensity_model(training: DataFrame, max_iter: int = 20):
     """Logistic regression over one-hot categories and scaled numbers."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -285,12 +285,13 @@ def fit_propensity_model(training: DataFrame):
         VectorAssembler(inputCols=nums, outputCol="nums_raw"),
         StandardScaler(inputCol="nums_raw", outputCol="nums", withMean=True, withStd=True),
         VectorAssembler(inputCols=[f"{c}_vec" for c in cats] + ["nums"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.001),
     ]
     return Pipeline(stages=stages).fit(training)
 
 
-def churn_propensity_scores(rows: DataFrame, train_until: str = TRAIN_UNTIL, score_on: str = SCORE_ON) -> DataFrame:
+def churn_propensity_scores(rows: DataFrame, train_until: str = TRAIN_UNTIL, score_on: str = SCORE_ON,
+                            max_iter: int = 20) -> DataFrame:
     """Probability that each customer active in the extract of ``score_on``
     churns within six months, from a model trained on months up to
     ``train_until``. Nothing after ``score_on`` is read."""
@@ -302,7 +303,7 @@ def churn_propensity_scores(rows: DataFrame, train_until: str = TRAIN_UNTIL, sco
     # recomputing the deduplication and labelling for each pass.
     training = propensity_training_set(known, train_until).persist()
     try:
-        model = fit_propensity_model(training)
+        model = fit_propensity_model(training, max_iter)
     finally:
         training.unpersist()
     scoring = known.filter((F.col("extract_date") == F.lit(score_on).cast("date")) & is_exactly("churn", "No"))

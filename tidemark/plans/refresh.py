@@ -94,14 +94,15 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by:
 
 
 def refresh_warehouse(spark: SparkSession, raw: DataFrame, target: str, as_of: str = warehouse.AS_OF,
-                      register: bool = False) -> DataFrame:
+                      register: bool = False, reports: bool = False) -> DataFrame:
     """Full refresh of the star schema from the extract of ``as_of``, in
     dependency order: staging, calendar, the three dimensions, the
     subscription fact and the monthly snapshot. Fails on repeated keys or
     orphan foreign keys. Returns the row counts of dim_customer and both facts.
     Rerunning into the same ``target`` replaces every table. With
     ``register`` the tables are also named in the session catalog
-    (:func:`register_tables`)."""
+    (:func:`register_tables`); with ``reports`` the post-load reports of
+    :mod:`tidemark.plans.load_reports` are written under ``target``/reports."""
     staged = stage_extract(spark, raw, target, as_of)
     extract = staged.withColumn("extract_date", F.lit(as_of).cast("date"))
     tables = f"{target}/analytics"
@@ -125,18 +126,19 @@ def refresh_warehouse(spark: SparkSession, raw: DataFrame, target: str, as_of: s
         for key, dim in (("customer_key", customers), ("service_key", services), ("contract_key", contracts)):
             checks.append(_labelled(orphan_keys(fact, dim, key), f"orphan {key} in {fact_name}"))
     checks.append(_labelled(orphan_keys(snap, calendar, "snapshot_month_key", "date_key"), "orphan snapshot_month_key"))
-    write_load_reports(target, {
-        "calendar_range": load_reports.calendar_range(calendar),
-        "customer_count": load_reports.customer_count(customers),
-        "tier_mix": load_reports.tier_mix(services),
-        "contract_mix": load_reports.contract_mix(contracts),
-        "subscription_totals": load_reports.subscription_totals(subs),
-        "cohort_sizes": load_reports.cohort_sizes(subs),
-        "date_range": load_reports.date_range(subs),
-        "snapshot_coverage": load_reports.snapshot_coverage(snap),
-        "snapshot_months": load_reports.snapshot_months(snap),
-        "snapshot_duplicates": load_reports.snapshot_duplicates(snap),
-    })
+    if reports:
+        write_load_reports(target, {
+            "calendar_range": load_reports.calendar_range(calendar),
+            "customer_count": load_reports.customer_count(customers),
+            "tier_mix": load_reports.tier_mix(services),
+            "contract_mix": load_reports.contract_mix(contracts),
+            "subscription_totals": load_reports.subscription_totals(subs),
+            "cohort_sizes": load_reports.cohort_sizes(subs),
+            "date_range": load_reports.date_range(subs),
+            "snapshot_coverage": load_reports.snapshot_coverage(snap),
+            "snapshot_months": load_reports.snapshot_months(snap),
+            "snapshot_duplicates": load_reports.snapshot_duplicates(snap),
+        })
     # All constraint checks run as one job.
     violations = checks[0]
     for c in checks[1:]:

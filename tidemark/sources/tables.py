@@ -96,6 +96,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     ``path`` must be a folder the caller owns: in overwrite mode its current
     contents (or the touched partitions) are replaced.
     """
+    if partition_by:
+        # Let adaptive execution size the write tasks: small partitions are
+        # coalesced into few files, a large one is split over several tasks.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
