@@ -56,3 +56,17 @@ def test_dedup_limits_groups_before_shuffle(spark):
     plan = _plan(rows)
     partial = plan.index("WindowGroupLimit")
     assert "Partial" in plan[partial:partial + 200] or plan.count("WindowGroupLimit") >= 2
+
+
+@pytest.mark.parametrize("name", ["mrr_waterfall", "cohort_retention", "revenue_quintiles", "kpi_movements",
+                                  "customer_balance", "ltv_historical"])
+def test_result_does_not_depend_on_partitioning(spark, name):
+    d = tables_dir("odd")
+    results = []
+    for partitions in ("1", "7"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            results.append(sorted(tuple(r) for r in getattr(jobs, name)(spark, d).collect()))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert results[0] == results[1]

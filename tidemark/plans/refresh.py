@@ -76,8 +76,7 @@ def register_tables(spark: SparkSession, target: str) -> None:
         for table in tables:
             spark.sql(f"DROP TABLE IF EXISTS {namespace}.{table}")
             spark.sql(f"CREATE TABLE {namespace}.{table} USING parquet LOCATION '{target}/{namespace}/{table}'")
-            if spark.catalog.listColumns(table, namespace) and any(
-                    c.isPartition for c in spark.catalog.listColumns(table, namespace)):
+            if any(c.isPartition for c in spark.catalog.listColumns(f"{namespace}.{table}")):
                 spark.sql(f"MSCK REPAIR TABLE {namespace}.{table}")
 
 
