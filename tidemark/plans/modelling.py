@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import ADDON_COLUMNS, addon_count, bundle_tier, is_exactly, month_index, total_charges_amount
 from tidemark.operators.history import cohort_rows, ordered
 from tidemark.plans import sqlbits as q
+from tidemark.session import shared_dir
 
 FROM_COHORT = "2021-01-01"
 
@@ -111,9 +112,14 @@ def cohort_retention_forecast(rows: DataFrame, from_cohort: str = FROM_COHORT,
     cells = (cohort_rows(rows, from_cohort).groupBy("cohort_month", "age")
              .agg(F.count_distinct("customer_id").alias("active")))
     by_cohort = Window.partitionBy("cohort_month")
+    # The cohort x age table is small (bounded by cohorts and ages) and feeds
+    # every later step; it is computed once and checkpointed to the shared
+    # folder so the scan and deduplication are not repeated per branch.
+    shared_dir(rows.sparkSession)
     cells = (cells.withColumn("size", F.max(F.when(F.col("age") == 0, F.col("active"))).over(by_cohort))
              .withColumn("last_age", F.max("age").over(by_cohort))
-             .filter(F.col("size").isNotNull()))
+             .filter(F.col("size").isNotNull())
+             .checkpoint(eager=True))
     nxt = cells.select("cohort_month", (F.col("age") - 1).alias("age"), F.col("active").alias("active_next"))
     pairs = cells.join(nxt, ["cohort_month", "age"])
     factors = pairs.groupBy("age").agg((F.sum("active_next") / F.sum("active")).alias("f"))
