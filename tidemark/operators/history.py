@@ -91,7 +91,9 @@ def combine_single_rows(*frames: DataFrame) -> DataFrame:
 def ordered(df: DataFrame, *cols) -> DataFrame:
     """Sort a report-sized result (bounded by months, cohorts or segments,
     not by customers) in one task. Unlike ``orderBy`` this needs no sampling
-    pass to pick range boundaries, which dominates on small results. The
-    result is moved to one partition by a shuffle rather than ``coalesce``,
-    so the aggregation that produced it keeps its parallelism."""
-    return df.repartition(1).sortWithinPartitions(*cols)
+    pass to pick range boundaries, which dominates on small results.
+
+    ``coalesce(1)`` also runs the step that produced the result in that task.
+    Callers use it only on results computed from aggregates, where that step
+    merges one partial row per group and map task."""
+    return df.coalesce(1).sortWithinPartitions(*cols)
