@@ -33,7 +33,8 @@ def rounded_div(numerator: Column, denominator: Column, scale: int, precision: i
 
     Both arguments must be whole numbers (counts, or amounts in cents via
     :func:`cents`). The result is ``decimal(precision, scale)``; NULL when the
-    denominator is 0 or NULL, or the numerator is NULL.
+    denominator is 0 or NULL, the numerator is NULL, or the result does not
+    fit the precision.
     """
     a = numerator.cast(_WHOLE)
     b = denominator.cast(_WHOLE)
@@ -41,7 +42,7 @@ def rounded_div(numerator: Column, denominator: Column, scale: int, precision: i
     q = _integral_div(abs_a * F.lit(2 * 10 ** scale) + abs_b, abs_b * F.lit(2))
     signed = F.when((a < 0) != (b < 0), -q).otherwise(q)
     unit = F.lit(Decimal(1).scaleb(-scale)) if scale > 0 else F.lit(1)
-    value = (signed * unit).cast(f"decimal({precision},{scale})")
+    value = (signed * unit).try_cast(f"decimal({precision},{scale})")
     return F.when(b.isNull() | (b == 0) | a.isNull(), F.lit(None).cast(f"decimal({precision},{scale})")).otherwise(value)
 
 

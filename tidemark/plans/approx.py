@@ -42,11 +42,11 @@ def approx_ltv_median(customers: DataFrame) -> DataFrame:
     """Quartiles of historical LTV (total charges) of churned customers, from
     a quantile sketch, and the exact count of customers with a known LTV."""
     ltv = (customers.filter(is_exactly("churn", "Yes"))
-           .select(total_charges_amount().cast("decimal(10,2)").alias("ltv")).filter(F.col("ltv").isNotNull()))
+           .select(total_charges_amount().alias("ltv")).filter(F.col("ltv").isNotNull()))
     q = F.percentile_approx("ltv", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     return ltv.agg(F.count(F.lit(1)).alias("churned_customers"), q.alias("q")).select(
-        "churned_customers", F.col("q")[0].alias("ltv_p25"), F.col("q")[1].alias("ltv_median"),
-        F.col("q")[2].alias("ltv_p75"))
+        "churned_customers", *[F.col("q")[i].try_cast("decimal(10,2)").alias(name)
+                               for i, name in enumerate(("ltv_p25", "ltv_median", "ltv_p75"))])
 
 
 def approx_revenue_quintile_cuts(customers: DataFrame) -> DataFrame:

@@ -49,8 +49,8 @@ def ltv_historical(customers: DataFrame) -> DataFrame:
         money_mean(ltv_col()).alias("avg_ltv"),
         number_mean("tenure", 1).alias("avg_lifetime_months"),
         money_mean(mc()).alias("avg_monthly_charges"),
-        F.min(ltv_col()).cast("decimal(10,2)").alias("min_ltv"),
-        F.max(ltv_col()).cast("decimal(10,2)").alias("max_ltv"),
+        F.min(ltv_col()).try_cast("decimal(10,2)").alias("min_ltv"),
+        F.max(ltv_col()).try_cast("decimal(10,2)").alias("max_ltv"),
     )
     middle = exact_median(churned_rows, "ltv").select(
         rounded_div(cents(F.col("mid_sum")), F.col("mid_count") * 100, 2, 14).alias("median_ltv"))
@@ -188,8 +188,8 @@ def ltv_deciles(customers: DataFrame, k: int = 10) -> DataFrame:
     tiled = tiles(churned_rows, k, [ltv_col().asc_nulls_last(), F.col("customer_id").asc()], "ltv_decile")
     return (tiled.groupBy("ltv_decile").agg(
         F.count(F.lit(1)).alias("customer_count"),
-        F.min(ltv_col()).cast("decimal(10,2)").alias("min_ltv"),
-        F.max(ltv_col()).cast("decimal(10,2)").alias("max_ltv"),
+        F.min(ltv_col()).try_cast("decimal(10,2)").alias("min_ltv"),
+        F.max(ltv_col()).try_cast("decimal(10,2)").alias("max_ltv"),
         money_mean(ltv_col()).alias("avg_ltv"),
         F.sum(ltv_col()).cast("decimal(20,2)").alias("total_revenue"))
         .transform(lambda df: ordered(df, "ltv_decile")))
