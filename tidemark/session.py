@@ -24,7 +24,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false"))
+               .config("spark.ui.showConsoleProgress", "false")
+               # Checkpoints taken per micro-batch and by the ranking operator are
+               # removed once their DataFrames are no longer referenced.
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
