@@ -70,3 +70,37 @@ def test_result_does_not_depend_on_partitioning(spark, name):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert results[0] == results[1]
+
+
+def _children(node):
+    seq = node.children()
+    return [seq.apply(i) for i in range(seq.size())]
+
+
+def _stage_has_aggregate(node) -> bool:
+    """True when the plan below ``node``, down to the next exchanges, holds an
+    aggregate (so what crosses the exchange is aggregated, not detail rows)."""
+    name = node.nodeName()
+    if "Aggregate" in name:
+        return True
+    if "Exchange" in name:
+        return False
+    return any(_stage_has_aggregate(c) for c in _children(node))
+
+
+def _single_partition_exchanges(node, found):
+    if node.nodeName() == "Exchange" and "SinglePartition" in node.outputPartitioning().toString():
+        found.append(node)
+    for c in _children(node):
+        _single_partition_exchanges(c, found)
+    return found
+
+
+@pytest.mark.parametrize("name", PURE_REPORTS + ["kpi_core", "kpi_trend", "arpu_by_segment", "time_to_churn",
+                                                 "approx_ltv_median", "churn_measures", "cohort_measures"])
+def test_single_partition_exchanges_carry_aggregates(spark, name):
+    plan = getattr(jobs, name)(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan()
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.initialPlan()
+    for exchange in _single_partition_exchanges(plan, []):
+        assert _stage_has_aggregate(_children(exchange)[0]), f"{name}: {exchange.toString()[:300]}"
