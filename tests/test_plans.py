@@ -104,3 +104,37 @@ def test_single_partition_exchanges_carry_aggregates(spark, name):
         plan = plan.initialPlan()
     for exchange in _single_partition_exchanges(plan, []):
         assert _stage_has_aggregate(_children(exchange)[0]), f"{name}: {exchange.toString()[:300]}"
+
+
+def _shuffle_records_written(node, out):
+    name = node.getClass().getSimpleName()
+    metrics = node.metrics()
+    if name == "ShuffleExchangeExec" and metrics.contains("shuffleRecordsWritten"):
+        out.append(metrics.apply("shuffleRecordsWritten").value())
+    if name.endswith("QueryStageExec"):
+        _shuffle_records_written(node.plan(), out)
+    for child in _children(node):
+        _shuffle_records_written(child, out)
+    return out
+
+
+def test_copies_of_a_hot_key_collapse_before_the_shuffle(spark):
+    # made-up extract: one customer's row loaded 30,000 times beside 60,000 ordinary customers
+    from pyspark.sql import functions as F
+
+    from tests.factories import raw_row
+    from tidemark.sources.schemas import TELCO_CUSTOMER_RAW
+
+    def rows(n, customer):
+        values = raw_row(customer_id="x")
+        return spark.range(n).select(*[
+            (customer if f.name == "customer_id" else F.lit(v).cast(f.dataType)).alias(f.name)
+            for f, v in zip(TELCO_CUSTOMER_RAW.fields, values)])
+
+    raw = rows(30000, F.lit("hot")).unionByName(rows(60000, F.concat(F.lit("c"), F.col("id").cast("string"))))
+    df = month_rows(raw).select("customer_id")
+    assert len(df.collect()) == 60001
+    plan = df._jdf.queryExecution().executedPlan().executedPlan()
+    written = _shuffle_records_written(plan, [])
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions")) + raw.rdd.getNumPartitions()
+    assert written and written[0] <= 60000 + partitions
