@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.history import first_per_key
 from tidemark.sources.schemas import TELCO_CUSTOMER_RAW
 from tidemark.streaming.upsert import upsert_partitions
 
@@ -23,10 +24,7 @@ INGEST_COLUMNS = ("customer_id", "extract_date", "load_timestamp", "contract", "
 
 def latest_version(df: DataFrame) -> DataFrame:
     """One row per (customer_id, extract_date): the latest load."""
-    others = [c for c in df.columns if c not in ("customer_id", "extract_date", "load_timestamp")]
-    return df.groupBy("customer_id", "extract_date").agg(
-        *[F.max_by(c, "load_timestamp").alias(c) for c in others],
-        F.max("load_timestamp").alias("load_timestamp")).select(*df.columns)
+    return first_per_key(df, ["customer_id", "extract_date"], [F.col("load_timestamp").desc()])
 
 
 def ingest_extract_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
