@@ -25,6 +25,7 @@ from tidemark.functions.columns import (
     month_label,
     total_charges_is_readable,
 )
+from tidemark.operators.history import first_per_key
 from tidemark.plans import sqlbits as q
 from tidemark.sources.schemas import CUSTOMER_FILE, TEXT_LIMITS
 
@@ -45,10 +46,7 @@ def extract_of(raw: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """The extract of ``as_of``: one row per customer_id, the latest load
     (copies once)."""
     rows = raw.filter(F.col("extract_date") == F.lit(as_of).cast("date"))
-    others = [c for c in raw.columns if c not in ("customer_id", "load_timestamp")]
-    return rows.groupBy("customer_id").agg(
-        *[F.max_by(c, "load_timestamp").alias(c) for c in others],
-        F.max("load_timestamp").alias("load_timestamp")).select(*raw.columns)
+    return first_per_key(rows, ["customer_id"], [F.col("load_timestamp").desc()])
 
 
 def rejection_reason() -> Column:
