@@ -53,8 +53,9 @@ def stage_extract(spark: SparkSession, raw: DataFrame, target: str, as_of: str =
     _fail_if_any(conflicting_versions(raw.filter(F.col("extract_date") == day)),
                  "conflicting versions loaded at the same time")
     accepted, rejected = warehouse.load_customer_extract(raw, as_of)
-    write_table(accepted.withColumn("extract_date", day), f"{target}/staging/telco_customer_raw", ["extract_date"])
-    write_table(rejected, f"{target}/staging/quarantine", ["extract_date"])
+    write_table(accepted.withColumn("extract_date", day), f"{target}/staging/telco_customer_raw", ["extract_date"],
+                only_touched_partitions=True)
+    write_table(rejected, f"{target}/staging/quarantine", ["extract_date"], only_touched_partitions=True)
     staged = spark.read.parquet(f"{target}/staging/telco_customer_raw").filter(F.col("extract_date") == day)
     return staged.select(*warehouse.STAGING_COLUMNS)
 
@@ -179,12 +180,7 @@ def refresh_snapshot_month(spark: SparkSession, raw: DataFrame, path: str, month
     replaced; the others are not touched. Returns the month's rows."""
     rows = month_rows(history.month_slice(raw, month))
     snap = history.snapshot_from_history(rows)
-    with_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        write_table(snap, path, ["snapshot_date"])
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", with_mode)
+    write_table(snap, path, ["snapshot_date"], only_touched_partitions=True)
     first = F.lit(f"{month}-01").cast("date")
     return spark.read.parquet(path).filter(F.col("snapshot_date") == first).select(*snap.columns)
 

@@ -89,9 +89,11 @@ def read_customer_csv(spark: SparkSession, path: str, extract_date: str | None =
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
-    """Write a Parquet table. With ``partition_by`` and the session's dynamic
-    partition overwrite mode, only the partitions present in ``df`` are replaced.
+                mode: str = "overwrite", only_touched_partitions: bool = False) -> None:
+    """Write a Parquet table. A partitioned overwrite replaces the whole table,
+    or with ``only_touched_partitions`` only the partitions present in ``df``
+    (dynamic partition overwrite); the mode is set on this write, whatever
+    the session default.
 
     ``path`` must be a folder the caller owns: in overwrite mode its current
     contents (or the touched partitions) are replaced.
@@ -103,4 +105,5 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "dynamic" if only_touched_partitions else "static")
     writer.parquet(path)

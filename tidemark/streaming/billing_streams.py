@@ -58,12 +58,8 @@ def _write_batch_partitions(spark: SparkSession, df: DataFrame, path: str, key:
     """Write rows under (key, batch_id) partitions, replacing only those
     partitions: a replayed micro-batch rewrites the same files. Rows are
     shuffled on the key first so each partition gets one file."""
-    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.repartition(key).write.mode("overwrite").partitionBy(key, "batch_id").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    (df.repartition(key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(key, "batch_id").parquet(path))
 
 
 def fresh_events(spark: SparkSession, batch: DataFrame, batch_id: int, ids_path: str, key: str) -> DataFrame:

@@ -31,9 +31,5 @@ def upsert_partitions(spark: SparkSession, batch: DataFrame, path: str, partitio
     # The merged rows are materialised in the shared checkpoint folder before
     # the overwrite, so the write never reads the files it replaces.
     merged = pick(combined).checkpoint(eager=True)
-    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
