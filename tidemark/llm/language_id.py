@@ -60,8 +60,10 @@ def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def codewords(n: int) -> np.ndarray:
     """Codewords for ``n`` languages: every split of them in two for up to five, else a fixed random choice of splits."""
+    if n < 2:
+        return np.zeros((n, 0), np.int8)
     if n <= 5:
-        return np.array([[1 if b >> i & 1 else -1 for b in range(1, 1 << max(0, n - 1))] for i in range(n)], np.int8).reshape(n, -1)
+        return np.array([[1 if b >> i & 1 else -1 for b in range(1, 1 << (n - 1))] for i in range(n)], np.int8)
     bits = 10 * int(np.ceil(np.log2(n)))
     half = np.where(np.arange(n) < n // 2, 1, -1)
     return np.stack([np.random.default_rng(b).permutation(half) for b in range(bits)], axis=1).astype(np.int8)

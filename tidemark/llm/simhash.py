@@ -62,50 +62,20 @@ def _masks(blocks: int, distance: int) -> list[int]:
     return [sum(chosen) for chosen in combinations(parts, blocks - distance)]
 
 
-def _narrower(mask: int, distance: int) -> list[int]:
-    """Masks that add one of ``distance + 1`` parts of the free bits: a close pair agrees in one of them."""
-    free = [b for b in range(BITS) if not mask >> b & 1]
-    return [mask | sum(1 << b for b in free[i::distance + 1]) for i in range(distance + 1)]
-
-
 def _signed(mask: int) -> int:
     return mask - (1 << BITS) if mask >> (BITS - 1) else mask
 
 
-def _grouped(members: DataFrame, distance: int, blocks: int, group_limit: int) -> DataFrame:
-    """Groups of close candidates, none above ``group_limit`` unless all free bits are used up.
-
-    Larger groups are regrouped by more equal bits, which keeps every close pair together in one of
-    the new groups.
-    """
-    masks, done = _masks(blocks, distance), None
-    keyed = members.select("fingerprint", "head", F.explode(F.array(*[F.lit(_signed(m)) for m in masks])).alias("mask"))
-    while True:
-        keyed = keyed.withColumn("value", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        wide = {m for m in masks if BITS - m.bit_count() > group_limit.bit_length() - 1}
-        large = cut_lineage(keyed.groupBy("mask", "value").count().where(F.col("count") > group_limit).select("mask", "value")
-                            .where(F.col("mask").isin([_signed(m) for m in wide]))) if wide else None
-        if large is None or large.isEmpty():
-            return keyed if done is None else done.unionByName(keyed)
-        small = keyed.join(large, ["mask", "value"], "left_anti")
-        done = small if done is None else done.unionByName(small)
-        finer = F.create_map(*[x for m in wide for x in (F.lit(_signed(m)), F.array(*[F.lit(_signed(c)) for c in _narrower(m, distance)]))])
-        keyed = keyed.join(large, ["mask", "value"], "left_semi").select("fingerprint", "head", F.explode(finer[F.col("mask")]).alias("mask"))
-        masks = [c for m in wide for c in _narrower(m, distance)]
-
-
 def _linked(marks: np.ndarray, heads: np.ndarray, distance: int) -> np.ndarray:
     """The smallest head that each fingerprint of a group reaches over links of at most ``distance`` bits."""
-    label = heads.copy()
-    near = [np.flatnonzero(np.bitwise_count(marks ^ m) <= distance) for m in marks]
-    moved = True
-    while moved:
-        moved = False
-        for i, others in enumerate(near):
-            least = label[others].min()
-            if (label[others] != least).any():
-                label[others] = least
-                moved = True
+    label, left = heads.copy(), np.arange(len(marks))
+    while len(left):
+        reached, left = [left[0]], left[1:]
+        for i in reached:  # grows while it is read
+            close = np.bitwise_count(marks[left] ^ marks[i]) <= distance
+            reached.extend(left[close])
+            left = left[~close]
+        label[reached] = heads[reached].min()
     return label
 
 
@@ -114,6 +84,8 @@ def close_pairs(members: DataFrame, distance: int = 3, blocks: int = 6, group_li
 
     ``members`` has distinct ``fingerprint`` values and a ``head`` id for each. Inside a group the
     links are reduced to one edge per member, so a group of n close documents gives fewer than n edges.
+    A group above ``group_limit`` is cut into parts of about that size, and every two parts are compared in
+    a task of their own.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,9 +104,21 @@ def close_pairs(members: DataFrame, distance: int = 3, blocks: int = 6, group_li
             a, b = (np.concatenate(x) for x in zip(*found))
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    groups = (_grouped(members, distance, blocks, group_limit).groupBy("mask", "value")
-              .agg(F.collect_list(F.struct("fingerprint", "head")).alias("members")).where(F.size("members") > 1))
-    return groups.select("members").mapInArrow(run, "a long, b long").distinct()
+    masks = F.array(*[F.lit(_signed(m)) for m in _masks(blocks, distance)])
+    keyed = members.select("fingerprint", "head", F.explode(masks).alias("mask")).withColumn("value", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    together = F.collect_list(F.struct("fingerprint", "head")).alias("members")
+    large = cut_lineage(keyed.groupBy("mask", "value").count().where(F.col("count") > group_limit)
+                        .select("mask", "value", F.ceil(F.col("count") / group_limit).alias("parts")))
+    if large.isEmpty():
+        groups = keyed.groupBy("mask", "value").agg(together)
+    else:
+        parts = cut_lineage(keyed.join(large, ["mask", "value"]).withColumn("part", F.pmod(F.xxhash64("fingerprint"), F.col("parts")))
+                            .groupBy("mask", "value", "parts", "part").agg(together))
+        other = parts.select("mask", "value", F.col("part").alias("with"), F.col("members").alias("others"))
+        pairs = parts.withColumn("with", F.explode(F.sequence("part", F.col("parts") - 1))).join(other, ["mask", "value", "with"])
+        groups = (keyed.join(large, ["mask", "value"], "left_anti").groupBy("mask", "value").agg(together).select("members")
+                  .unionByName(pairs.select(F.when(F.col("part") == F.col("with"), F.col("members")).otherwise(F.concat("members", "others")).alias("members"))))
+    return groups.where(F.size("members") > 1).select("members").mapInArrow(run, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, blocks: int = 6, group_limit: int = 4096) -> DataFrame:
