@@ -17,6 +17,8 @@ from tidemark.llm.shared import cut_lineage
 WORD = r"[^\x20\x09-\x0D]+"
 _LEVEL_BITS = 15
 _LEVELS = 2
+#: Up to so many sources, their thresholds are sent to every task instead of dealing documents out by source.
+_SENT_SOURCES = 100_000
 
 
 def with_sizes(docs: DataFrame) -> DataFrame:
@@ -45,17 +47,18 @@ def targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total: flo
     return leveled.withColumn("common", common).select("source", "source_size", F.when(F.col("capped"), cap).otherwise(F.col("common") * F.col("weight")).alias("target"))
 
 
-def _thresholds(candidates: DataFrame, budgets: DataFrame) -> DataFrame:
+def _thresholds(candidates: DataFrame, budgets: DataFrame, few: bool) -> DataFrame:
     """For each source, the largest threshold under which the candidates' sizes stay within the budget.
 
-    ``candidates`` has source, place and size; ``budgets`` has source and budget. Returns ``s`` (the
-    source), ``under`` (places below it are taken) and ``used``; a source without candidates has no row.
+    ``candidates`` has source, place and size; ``budgets`` has source and budget, and ``few`` says that its
+    rows may be sent to every task. Returns ``s`` (the source), ``under`` (places below it are taken) and
+    ``used``; a source without candidates has no row.
     """
     found = budgets.select(F.col("source").alias("s"), "budget", F.lit(0).cast("long").alias("under"), F.lit(0).cast("long").alias("used"))
     state = ["s", "budget", "under", "used"]
     for level in range(_LEVELS):
         finer = F.shiftright("place", _LEVEL_BITS * (_LEVELS - level - 1))
-        boundary = candidates.join(found, candidates["source"].eqNullSafe(found["s"])).where(F.shiftright("place", _LEVEL_BITS * (_LEVELS - level)) == F.col("under"))
+        boundary = candidates.join(F.broadcast(found) if few else found, candidates["source"].eqNullSafe(found["s"])).where(F.shiftright("place", _LEVEL_BITS * (_LEVELS - level)) == F.col("under"))
         sums = boundary.groupBy(*state, finer.alias("bucket")).agg(F.sum("size").alias("size"))
         running = sums.withColumn("upto", F.col("used") + F.sum("size").over(Window.partitionBy(*state).orderBy("bucket")))
         fits = F.col("upto") <= F.col("budget")
@@ -79,12 +82,13 @@ def mix(sizes: DataFrame, wanted: DataFrame, rounds: int = 3, seed: int = 0) ->
     plan = cut_lineage(wanted.withColumn("whole", whole).withColumn("budget", F.floor(F.col("target") - F.col("whole") * F.col("source_size")).cast("long"))
                        .withColumn("chosen", F.array().cast("array<struct<most:bigint,under:bigint>>")))
     chosen = F.exists("chosen", lambda c: (F.col("size") <= c["most"]) & (F.col("place") < c["under"]))
+    few = plan.count() <= _SENT_SOURCES
     for _ in range(rounds):
         left = plan.select(F.col("source").alias("s"), "budget", "chosen")
-        rest = placed.join(left, placed["source"].eqNullSafe(left["s"])).where((F.col("size") <= F.col("budget")) & ~chosen).select("source", "place", "size")
-        found = _thresholds(rest, plan.select("source", "budget"))
+        rest = placed.join(F.broadcast(left) if few else left, placed["source"].eqNullSafe(left["s"])).where((F.col("size") <= F.col("budget")) & ~chosen).select("source", "place", "size")
+        found = _thresholds(rest, plan.select("source", "budget"), few)
         plan = cut_lineage(plan.join(found, plan["source"].eqNullSafe(found["s"]), "left").select(
             "source", "source_size", "target", "whole", (F.col("budget") - F.coalesce("used", F.lit(0))).alias("budget"),
             F.concat("chosen", F.array(F.struct(F.col("budget").alias("most"), F.coalesce("under", F.lit(0)).alias("under")))).alias("chosen")))
     plan = plan.withColumnRenamed("source", "s")
-    return placed.join(plan, placed["source"].eqNullSafe(plan["s"])).select("doc_id", "size", "source_size", "target", (F.col("whole") + chosen.cast("long")).alias("copies"))
+    return placed.join(F.broadcast(plan) if few else plan, placed["source"].eqNullSafe(plan["s"])).select("doc_id", "size", "source_size", "target", (F.col("whole") + chosen.cast("long")).alias("copies"))
