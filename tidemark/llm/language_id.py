@@ -97,7 +97,11 @@ def train(labelled: DataFrame, rows_per_language: int = 2000) -> Model:
     counts are summed by Spark; only one number per language and trigram bucket comes back.
     """
     known = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    chosen = known.select("doc_id", "lang", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")).alias("n")).where(F.col("n") <= rows_per_language)
+    # About twice the rows needed pass by their hash, so that a common language isn't ranked as a whole.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    share = known.groupBy("lang").agg((F.lit(2.0 * rows_per_language + 100) / F.count("*") * (1 << 40)).alias("under"))
+    near = known.select("doc_id", "lang", place.alias("place")).join(share, "lang").where(F.col("place") < F.col("under"))
+    chosen = near.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id"))).where(F.col("n") <= rows_per_language)
     sample = cut_lineage(known.join(chosen.select("doc_id"), "doc_id", "left_semi"))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
