@@ -44,7 +44,7 @@ def recurring_lines(docs: DataFrame, min_documents: int = 3, depth: int = 3, fix
         "leaf", "key", "times", F.when(~F.col("word").rlike(_DIGIT), F.xxhash64("at", "word")).alias("word"))
     words = cut_lineage(words)
     fixed = words.where("word is not null").groupBy("leaf", "word").agg(F.sum("times").alias("n")).where(F.col("n") >= min_documents).select("leaf", "word", F.lit(1).alias("fixed"))
-    templates = (words.join(fixed, ["leaf", "word"], "left").groupBy("leaf", "key")
+    templates = cut_lineage(words.join(fixed, ["leaf", "word"], "left").groupBy("leaf", "key")
                  .agg(F.bit_xor(F.when(F.col("fixed") == 1, F.col("word"))).alias("template"), F.count("fixed").alias("n_fixed"), F.count("*").alias("n"))
                  .where(F.col("n_fixed") >= F.greatest(F.lit(1), F.col("n") * fixed_share)).select("leaf", "key", "template"))
     placed = cut_lineage(shared.select("leaf", "key", "doc_id", "line_no").join(templates, ["leaf", "key"]))
