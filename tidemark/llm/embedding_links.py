@@ -112,6 +112,12 @@ def _descend(lists: DataFrame, vectors: DataFrame, size: int) -> DataFrame:
     return groups.select("members").mapInArrow(run, "a long, b long, cosine double")
 
 
+def _open_links(lists: DataFrame, least: float, size: int) -> DataFrame:
+    """Links of the vectors that have fewer than ``size``; longer lists are completed within their component."""
+    held = F.count(F.when(F.col("cosine") >= least, 1)).over(Window.partitionBy("a"))
+    return lists.withColumn("held", held).where((F.col("cosine") >= least) & (F.col("held") < size)).select("a", "b")
+
+
 def _missing(lists: DataFrame, vectors: DataFrame, least: float, size: int) -> float:
     """The share of links that the lists lack, for a fixed sample of vectors compared with all others."""
     sample = vectors.orderBy(F.xxhash64("node"), "node").limit(_AUDITED).toPandas()
@@ -126,7 +132,7 @@ def _missing(lists: DataFrame, vectors: DataFrame, least: float, size: int) -> f
                 q, v = np.nonzero((cosine >= least) & (ids[:, None] != node))
                 yield _edges(ids[q], node[v], cosine[q, v])
 
-    true = _top(vectors.mapInArrow(run, "a long, b long, cosine double"), size)
+    true = _open_links(_top(vectors.mapInArrow(run, "a long, b long, cosine double"), size), least, size)
     found = lists.select("a", "b", F.lit(1).alias("found"))
     n, hit = true.join(found, ["a", "b"], "left").agg(F.count("*"), F.count("found")).first()
     return 1 - hit / n if n else 0.0
@@ -137,7 +143,7 @@ def neighbour_lists(vectors: DataFrame, least: float, size: int = 16, passes: in
     lists = cut_lineage(_top(_first_lists(vectors, size, 1).unionByName(_first_lists(vectors, size, 2)), size))
     for n in range(passes):
         new = cut_lineage(_top(lists.unionByName(_descend(lists, vectors, size)), size))
-        changed = new.join(lists.select("a", "b"), ["a", "b"], "left_anti").where(F.col("cosine") >= least).count()
+        changed = _open_links(new, least, size).join(lists.select("a", "b"), ["a", "b"], "left_anti").count()
         lists = new
         if changed * 1000 <= vectors.count() and _missing(lists, vectors, least, size) <= 1 - recall:
             break
