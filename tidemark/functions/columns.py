@@ -22,7 +22,7 @@ STANDARD_MIN_ADDONS = 3
 
 # A plain decimal number: optional sign, digits, optional point with up to two
 # decimals. Anything else (thousands commas, 'n/a', padding) is not a number.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{0,2})?$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{0,2})?\z"
 
 # total_charges is stored as decimal(10,2) in the warehouse: at most 8 digits
 # before the point.
@@ -64,9 +64,9 @@ def total_charges_amount(column: str = "total_charges") -> Column:
 
 def total_charges_is_readable(column: str = "total_charges") -> Column:
     """True when total_charges can be stored as decimal(10,2): NULL, empty,
-    one space, or a plain decimal number with at most 8 digits before the point."""
+    one space, or a plain decimal number below 10^8 in size, with or without leading zeros."""
     col = F.col(column)
-    integer_digits = F.length(F.regexp_replace(F.split(col, r"\.").getItem(0), r"^[+-]", ""))
+    integer_digits = F.length(F.regexp_replace(F.split(col, r"\.").getItem(0), r"^[+-]?0*", ""))
     return (col.isNull() | col.isin("", " ")
             | (col.rlike(PLAIN_DECIMAL_PATTERN) & (integer_digits <= MAX_INTEGER_DIGITS)))
 

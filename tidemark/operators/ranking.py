@@ -74,7 +74,8 @@ def exact_median(df: DataFrame, value: str) -> DataFrame:
     values of the non-NULL ``value``) and ``mid_count`` (1 or 2). The median
     is mid_sum / mid_count; callers round it."""
     values = df.select(F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
-    positioned = global_positions(values, [F.col("_v").asc()])
+    # The row number breaks ties, so that a very common value is spread over many tasks.
+    positioned = global_positions(values.withColumn("_tie", F.monotonically_increasing_id()), [F.col("_v").asc(), F.col("_tie").asc()])
     lower = F.floor((F.col("_n") + 1) / 2)
     upper = F.ceil((F.col("_n") + 1) / 2)
     middle = positioned.filter((F.col("_pos") == lower) | (F.col("_pos") == upper))

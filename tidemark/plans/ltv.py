@@ -8,7 +8,7 @@ by a churn rate, computed from unrounded parts as one exact fraction.
 
 from __future__ import annotations
 
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -211,14 +211,18 @@ def ltv_cac(customers: DataFrame, cac: float | Decimal | None = None) -> DataFra
     churn rate, and the ltv_col() to acquisition cost ratio when ``cac`` (a cost per
     customer) is given and not zero."""
     c = with_ltv(customers)
-    cac_dec = None if cac is None else Decimal(str(cac)).quantize(Decimal("0.01"))
-    cac_col = F.lit(cac_dec).cast("decimal(14,2)") if cac_dec is not None else F.lit(None).cast("decimal(14,2)")
+    exact = None if cac is None else Decimal(str(cac))
+    shown = None if exact is None else exact.quantize(Decimal("0.01"), ROUND_HALF_UP)
+    cac_col = F.lit(shown).cast("decimal(14,2)")
+    # The ratio uses the cost as given: both sides are scaled until it is a whole number.
+    places = 2 if exact is None else max(2, -exact.as_tuple().exponent)
+    whole_cac = F.lit(None if exact is None else int(exact.scaleb(places))).cast("decimal(20,0)")
     churned_ltv = F.when(churned(), ltv_col())
     return c.agg(
         money_mean(churned_ltv).alias("avg_ltv"),
         money_mean(mc()).alias("avg_arpu"),
         pct(count_where(churned()), F.count(F.lit(1))).alias("churn_rate_pct"),
-        rounded_div(cents(F.sum(churned_ltv)), F.count(churned_ltv) * cents(cac_col), 2, 14).alias("ltv_cac_ratio"),
+        rounded_div(cents(F.sum(churned_ltv)) * 10 ** (places - 2), F.count(churned_ltv) * whole_cac, 2, 14).alias("ltv_cac_ratio"),
     ).select(F.lit("Overall").alias("segment"), "avg_ltv", "avg_arpu", "churn_rate_pct",
              cac_col.alias("cac"), "ltv_cac_ratio")
 

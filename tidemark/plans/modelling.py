@@ -9,7 +9,7 @@ the fit over the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import ADDON_COLUMNS, addon_count, bundle_tier, is_exactly, month_index, total_charges_amount
@@ -246,12 +246,13 @@ CATEGORICAL_FEATURES = ("gender", "partner", "dependents", "phone_service", "mul
                         *ADDON_COLUMNS, "contract", "paperless_billing", "payment_method")
 
 
-def _features(rows: DataFrame) -> DataFrame:
+def _features(rows: DataFrame, *kept: str | Column) -> DataFrame:
     """Model inputs from a month row's own attributes: cleaned categories and
-    numbers with missing-value flags (no ids, churn, dates or load times)."""
+    numbers with missing-value flags (no ids, churn, dates or load times).
+    ``kept`` columns are passed through."""
     tc = total_charges_amount().cast("double")
     return rows.select(
-        "customer_id", "month_start", "churn",
+        "customer_id", "month_start", "churn", *kept,
         *[_clean_text(c).alias(f"cat_{c}") for c in CATEGORICAL_FEATURES],
         F.coalesce(F.col("senior_citizen").cast("double"), F.lit(0.0)).alias("senior"),
         F.coalesce(F.col("tenure").cast("double"), F.lit(0.0)).alias("tenure_months"),
@@ -264,16 +265,15 @@ def _features(rows: DataFrame) -> DataFrame:
 
 
 def propensity_training_set(rows: DataFrame, train_until: str = TRAIN_UNTIL, months: int = LABEL_MONTHS) -> DataFrame:
-    """Active month rows (churn exactly 'No') up to ``train_until``, labelled 1
+    """All month rows up to ``train_until``, labelled 1
     when the customer has a churn row in the following ``months`` months.
     Labels look at most ``months`` months past ``train_until``."""
     horizon_end = F.add_months(F.lit(train_until).cast("date"), months)
     known = rows.filter(F.col("extract_date") <= horizon_end)
     w = Window.partitionBy("customer_id").orderBy(month_index("month_start")).rangeBetween(1, months)
     labelled = known.withColumn("label", F.max(is_exactly("churn", "Yes").cast("double")).over(w))
-    train = labelled.filter((F.col("extract_date") <= F.lit(train_until).cast("date")) & is_exactly("churn", "No"))
-    return _features(train).join(train.select("customer_id", "month_start", F.coalesce("label", F.lit(0.0)).alias("label")),
-                                 ["customer_id", "month_start"])
+    train = labelled.filter(F.col("extract_date") <= F.lit(train_until).cast("date"))
+    return _features(train, F.coalesce("label", F.lit(0.0)).alias("label"))
 
 
 def fit_propensity_model(training: DataFrame, max_iter: int = 20):

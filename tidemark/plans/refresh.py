@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.history import month_rows
 from tidemark.plans import history, load_reports, warehouse
 from tidemark.plans.quality import conflicting_versions
-from tidemark.sources.tables import write_table
+from tidemark.sources.tables import complete_tables, write_table
 
 
 class LoadError(RuntimeError):
@@ -53,10 +53,10 @@ def stage_extract(spark: SparkSession, raw: DataFrame, target: str, as_of: str =
     _fail_if_any(conflicting_versions(raw.filter(F.col("extract_date") == day)),
                  "conflicting versions loaded at the same time")
     accepted, rejected = warehouse.load_customer_extract(raw, as_of)
-    write_table(accepted.withColumn("extract_date", day), f"{target}/staging/telco_customer_raw", ["extract_date"],
-                only_touched_partitions=True)
-    write_table(rejected, f"{target}/staging/quarantine", ["extract_date"], only_touched_partitions=True)
-    staged = spark.read.parquet(f"{target}/staging/telco_customer_raw").filter(F.col("extract_date") == day)
+    # The extract's own partitions are replaced even when nothing was accepted or rejected.
+    write_table(accepted.drop("extract_date"), f"{target}/staging/telco_customer_raw/extract_date={as_of}")
+    write_table(rejected.drop("extract_date"), f"{target}/staging/quarantine/extract_date={as_of}")
+    staged = spark.read.parquet(f"{target}/staging/telco_customer_raw/extract_date={as_of}").withColumn("extract_date", day)
     return staged.select(*warehouse.STAGING_COLUMNS)
 
 
@@ -188,14 +188,22 @@ def refresh_snapshot_month(spark: SparkSession, raw: DataFrame, path: str, month
 def merge_extracts(spark: SparkSession, state_path: str, log_path: str, raw: DataFrame,
                    state: DataFrame | None = None) -> DataFrame:
     """Merge staged extracts into the customer state table at ``state_path``
-    and record the merged extracts (date and latest load time) at
+    and add the merged extracts (date and latest load time) to the log at
     ``log_path``, so a restart can tell what was merged. Merging is
-    idempotent and order-free (see :func:`history.merge_into_state`)."""
+    idempotent and order-free (see :func:`history.merge_into_state`).
+
+    Each merge starts from the stored state, or from ``state`` when given, and
+    writes a new version beside it. A merge that breaks off leaves the last
+    complete version in place."""
+    versions = complete_tables(spark, f"{state_path}/v*")
+    if state is None and versions:
+        state = spark.read.parquet(versions[-1])
     if state is None:
         merged = history.customer_state(raw)
     else:
         merged = history.merge_into_state(state, raw)
-    written = write_and_read(spark, merged, state_path)
+    number = int(versions[-1].rpartition("/v")[2]) + 1 if versions else 1
+    written = write_and_read(spark, merged, f"{state_path}/v{number:08d}")
     log = raw.groupBy("extract_date").agg(F.max("load_timestamp").alias("last_load_timestamp"))
-    write_table(log, log_path)
+    write_table(log, log_path, mode="append")
     return written

@@ -88,6 +88,18 @@ def read_customer_csv(spark: SparkSession, path: str, extract_date: str | None =
     return df.select(*cols, extract.alias("extract_date"), F.localtimestamp().alias("load_timestamp"))
 
 
+def complete_tables(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` that hold a completely written table, in name order."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(str(f.getPath().getParent()) for f in found or [])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite", only_touched_partitions: bool = False) -> None:
     """Write a Parquet table. A partitioned overwrite replaces the whole table,

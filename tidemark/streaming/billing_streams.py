@@ -18,10 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.sql.utils import AnalysisException
 
 from tidemark.operators.history import first_per_key
 from tidemark.sources.schemas import BILLING_EVENTS
+from tidemark.sources.tables import path_exists
 
 CUTOFF_DAYS_AFTER_MONTH_END = 45
 
@@ -56,9 +56,9 @@ def billed_revenue(events: DataFrame) -> DataFrame:
 
 def _write_batch_partitions(spark: SparkSession, df: DataFrame, path: str, key: str) -> None:
     """Write rows under (key, batch_id) partitions, replacing only those
-    partitions: a replayed micro-batch rewrites the same files. Rows are
-    shuffled on the key first so each partition gets one file."""
-    (df.repartition(key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    partitions: a replayed micro-batch rewrites them. Rows are dealt out by key,
+    and adaptive execution splits a large key over several tasks."""
+    (df.hint("rebalance", key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(key, "batch_id").parquet(path))
 
 
@@ -73,11 +73,11 @@ def fresh_events(spark: SparkSession, batch: DataFrame, batch_id: int, ids_path:
     """
     first = first_per_key(batch, ["event_id"], [F.col("received_at").asc()])
     touched = first.select(key).distinct()
-    try:
+    if path_exists(spark, ids_path):
         seen = (spark.read.parquet(ids_path).filter(F.col("batch_id") < batch_id)
                 .join(F.broadcast(touched), key, "left_semi").select("event_id"))
         fresh = first.join(seen, "event_id", "left_anti")
-    except AnalysisException:
+    else:
         fresh = first
     fresh = fresh.withColumn("batch_id", F.lit(batch_id)).checkpoint(eager=True)
     _write_batch_partitions(spark, fresh.select("event_id", key, "batch_id"), ids_path, key)

@@ -1,12 +1,12 @@
 """Continuous ingest of customer extract files.
 
 Files landing in the extract folder are read as a stream under the fixed
-staging schema. Each micro-batch is upserted into a table keyed by
-(customer_id, extract_date) and partitioned by extract_date: per key the row
-with the latest load_timestamp wins, so exact copies collapse and a later
+staging schema. Each micro-batch is written to partitions of its own, by
+extract_date and batch. Readers take the row with the latest load_timestamp of
+each (customer_id, extract_date), so exact copies collapse and a later
 re-delivery replaces the earlier version whenever it arrives. Progress is
-checkpointed; a restart resumes from the last committed batch, and a replayed
-batch changes nothing because the upsert is idempotent.
+checkpointed; a restart resumes from the last committed batch. A replayed batch
+replaces only what it wrote itself, so a stop at any moment loses no stored row.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.history import first_per_key
 from tidemark.sources.schemas import TELCO_CUSTOMER_RAW
-from tidemark.streaming.upsert import upsert_partitions
+from tidemark.sources.tables import write_table
 
 INGEST_COLUMNS = ("customer_id", "extract_date", "load_timestamp", "contract", "tenure", "monthly_charges",
                   "total_charges", "churn")
@@ -36,16 +36,19 @@ def ingest_extract_stream(spark: SparkSession, source: str, target: str, checkpo
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source).select(*INGEST_COLUMNS)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(spark, latest_version(batch), target, "extract_date", latest_version)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_table(latest_version(batch).withColumn("batch_id", F.lit(batch_id)), target, ["extract_date", "batch_id"],
+                    only_touched_partitions=True)
 
-    writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
+    """The ingested rows, one per (customer_id, extract_date)."""
     schema = TELCO_CUSTOMER_RAW
     fields = {f.name: f for f in schema.fields}
     from pyspark.sql.types import StructType
-    return spark.read.schema(StructType([fields[c] for c in INGEST_COLUMNS])).parquet(target).select(*INGEST_COLUMNS)
+    stored = spark.read.schema(StructType([fields[c] for c in INGEST_COLUMNS])).parquet(target)
+    return latest_version(stored.select(*INGEST_COLUMNS))
