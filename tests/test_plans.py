@@ -106,6 +106,12 @@ def test_single_partition_exchanges_carry_aggregates(spark, name):
         assert _stage_has_aggregate(_children(exchange)[0]), f"{name}: {exchange.toString()[:300]}"
 
 
+@pytest.mark.parametrize("name", PURE_REPORTS)
+def test_reports_are_not_computed_in_one_task(spark, name):
+    plan = getattr(jobs, name)(spark, tables_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Repartition 1," not in plan
+
+
 def _shuffle_records_written(node, out):
     name = node.getClass().getSimpleName()
     metrics = node.metrics()

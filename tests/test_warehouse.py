@@ -190,3 +190,56 @@ def test_load_reports_on_eight_customers(spark, eight):
     jan = {r["snapshot_date"].isoformat(): r for r in load_reports.snapshot_months(snap).collect()}["2024-01-01"]
     assert (jan["active_customers"], str(jan["total_mrr"]), jan["new_customers"], jan["churned_customers"]) == (8, "449.98", 1, 4)
     assert load_reports.cohort_sample(snap).count() <= 50
+
+
+def test_customers_with_equal_hashes_get_different_keys(spark):
+    # one hash bit puts 40 customers under two hashes
+    customers = spark.range(40).select(F.concat(F.lit("c"), F.col("id").cast("string")).alias("customer_id"))
+    numbers = [{r["customer_id"]: r["n"] for r in customers.repartition(n).select("customer_id", warehouse.customer_number(1).alias("n")).collect()}
+               for n in (1, 5)]
+    assert len(set(numbers[0].values())) == 40
+    assert numbers[0] == numbers[1]
+
+
+def test_keys_agree_between_tables_and_are_unique(eight):
+    extract = warehouse.extract_of(eight)
+    subs = warehouse.fact_subscription(extract)[0]
+    dims = (warehouse.dim_customer(extract).select("customer_id", "customer_key")
+            .join(warehouse.dim_service(extract).select("customer_id", "service_key"), "customer_id")
+            .join(warehouse.dim_contract(extract).select("customer_id", "contract_key"), "customer_id"))
+    assert subs.join(dims, ["customer_id", "customer_key", "service_key", "contract_key"]).count() == 8
+    keys = [r["snapshot_key"] for r in warehouse.monthly_snapshot(subs).select("snapshot_key").collect()]
+    assert len(set(keys)) == 159 and min(keys) > 0
+
+
+def test_load_report_on_eight_customers(spark, eight):
+    from tidemark.plans import load_reports
+    target = new_run_dir(spark, "test-load-report")
+    refresh.refresh_warehouse(spark, eight, target)
+    rows = load_reports.warehouse_load_report(refresh.read_warehouse(spark, target)).collect()
+    got = {(r["report"], r["item"], r["age"], r["metric"]): r["day"] or r["value"] for r in rows}
+    assert len(got) == len(rows)
+    assert got["calendar", None, None, "max_date"] == dt.date(2024, 12, 31)
+    assert got["calendar", None, None, "total_days"] == 1461
+    assert got["customers", None, None, "customer_count"] == 8
+    assert got["tiers", "Standard", None, "customer_count"] == 3
+    assert got["subscriptions", None, None, "churn_rate_pct"] == 50
+    assert got["subscriptions", None, None, "earliest_start"] == dt.date(2018, 1, 31)
+    assert got["cohorts", "2023-11", None, "cohort_size"] == 1
+    assert got["snapshot", None, None, "total_snapshot_rows"] == 159
+    assert got["snapshot", None, None, "duplicates"] == 0
+    assert got["months", "2024-01", None, "total_mrr"] == Decimal("449.98")
+    assert got["cohort_ages", "2023-11", 2, "active_customers"] == 1
+
+
+def test_refresh_leaves_tables_of_others_alone(spark, eight):
+    spark.sql("CREATE DATABASE IF NOT EXISTS analytics")
+    spark.sql("DROP TABLE IF EXISTS analytics.dim_date")
+    place = new_run_dir(spark, "test-other-table")
+    spark.sql(f"CREATE TABLE analytics.dim_date (day date) USING parquet LOCATION '{place}'")
+    try:
+        with pytest.raises(refresh.LoadError, match="analytics.dim_date"):
+            refresh.refresh_warehouse(spark, eight, new_run_dir(spark, "test-refused"), register=True)
+        assert spark.table("analytics.dim_date").columns == ["day"]
+    finally:
+        spark.sql("DROP TABLE analytics.dim_date")

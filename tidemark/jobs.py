@@ -380,7 +380,13 @@ def build_monthly_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "warehouse")
-    return refresh.refresh_warehouse(spark, read_customer_extracts(spark, tables_dir), run)
+    return refresh.refresh_warehouse(spark, read_customer_extracts(spark, tables_dir), run, register=True)
+
+
+def warehouse_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "warehouse-report")
+    refresh.refresh_warehouse(spark, read_customer_extracts(spark, tables_dir), run)
+    return load_reports.warehouse_load_report(refresh.read_warehouse(spark, run))
 
 
 # Streams (run to completion over the files present, then read the result)

@@ -86,14 +86,3 @@ def combine_single_rows(*frames: DataFrame) -> DataFrame:
         row = f.select(*[F.col(c) if c in f.columns else F.lit(None).cast(types[c]).alias(c) for c in columns])
         padded = row if padded is None else padded.unionByName(row)
     return padded.agg(*[F.max(c).alias(c) for c in columns])
-
-
-def ordered(df: DataFrame, *cols) -> DataFrame:
-    """Sort a report-sized result (bounded by months, cohorts or segments,
-    not by customers) in one task. Unlike ``orderBy`` this needs no sampling
-    pass to pick range boundaries, which dominates on small results.
-
-    ``coalesce(1)`` also runs the step that produced the result in that task.
-    Callers use it only on results computed from aggregates, where that step
-    merges one partial row per group and map task."""
-    return df.coalesce(1).sortWithinPartitions(*cols)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import is_exactly, total_charges_amount
-from tidemark.operators.history import ordered
 
 # log2 of the HyperLogLog bucket count: 2^14 buckets, about 0.8% relative
 # standard error, keeps estimates well inside a 5% error.
@@ -28,8 +27,7 @@ def approx_active_customers_monthly(raw: DataFrame) -> DataFrame:
     error), which is compact to merge across partitions."""
     sketch = F.hll_sketch_agg("customer_id", HLL_LG_K)
     return (raw.groupBy(F.trunc("extract_date", "month").alias("month_start"))
-            .agg(F.hll_sketch_estimate(sketch).alias("approx_customers"))
-            .transform(lambda df: ordered(df, "month_start")))
+            .agg(F.hll_sketch_estimate(sketch).alias("approx_customers")))
 
 
 APPROX_ACTIVE_CUSTOMERS_MONTHLY_EXACT_SQL = """

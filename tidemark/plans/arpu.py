@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.aggregates import count_where, money_mean, money_pct, number_mean, pct
 from tidemark.functions.columns import addon_count, bundle_tier, is_exactly
 from tidemark.operators.ranking import tiles
-from tidemark.operators.history import ordered
 from tidemark.plans import sqlbits as q
 
 
@@ -26,8 +25,7 @@ def arpu_trend(rows: DataFrame) -> DataFrame:
         F.sum(mc()).cast("decimal(20,2)").alias("total_mrr"),
         money_mean(mc()).alias("arpu"),
         money_mean(F.when(is_new, mc())).alias("arpu_new_customers"),
-        money_mean(F.when(~is_new, mc())).alias("arpu_existing_customers"))
-        .transform(lambda df: ordered(df, "month")))
+        money_mean(F.when(~is_new, mc())).alias("arpu_existing_customers")))
 
 
 ARPU_TREND_SQL = f"""
@@ -49,8 +47,7 @@ def arpu_by_segment(customers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"), money_mean(mc()).alias("arpu"),
         F.sum(mc()).cast("decimal(20,2)").alias("total_mrr"))
     g = g.withColumn("_base", F.sum("customers").over(Window.partitionBy()))
-    return (g.withColumn("pct_of_customer_base", pct(F.col("customers"), F.col("_base"))).drop("_base")
-            .transform(lambda df: ordered(df, F.col("total_mrr").desc_nulls_last())))
+    return (g.withColumn("pct_of_customer_base", pct(F.col("customers"), F.col("_base"))).drop("_base"))
 
 
 ARPU_BY_SEGMENT_SQL = f"""
@@ -89,7 +86,7 @@ def tenure_revenue_segments(customers: DataFrame) -> DataFrame:
           F.sum(mc()).cast("decimal(20,2)").alias("total_mrr"))
     return g.select("tenure_segment", "revenue_tier", "customers", "active_customers",
                     pct(F.col("active_customers"), F.col("customers")).alias("retention_rate_pct"),
-                    "avg_arpu", "total_mrr").transform(lambda df: ordered(df, F.col("total_mrr").desc_nulls_last()))
+                    "avg_arpu", "total_mrr")
 
 
 TENURE_REVENUE_SEGMENTS_SQL = f"""
@@ -128,7 +125,7 @@ def revenue_quintiles(customers: DataFrame, k: int = 5) -> DataFrame:
         "avg_arpu",
         pct(F.col("churned"), F.col("customers")).alias("churn_rate_pct"),
         "avg_tenure_months",
-    ).transform(lambda df: ordered(df, "revenue_quintile"))
+    )
 
 
 REVENUE_QUINTILES_SQL = f"""

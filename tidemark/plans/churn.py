@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.aggregates import count_where, money_mean, money_pct, number_mean, pct
 from tidemark.functions.columns import addon_count, bundle_tier, is_exactly
 from tidemark.functions.ratios import cents, rounded_div, sum_if
-from tidemark.operators.history import ordered
 from tidemark.plans import sqlbits as q
 
 
@@ -51,7 +50,7 @@ def churn_monthly(rows: DataFrame, from_month: str = "2021-02-01") -> DataFrame:
         money_pct(F.col("churned_mrr"), F.col("starting_mrr")).alias("revenue_churn_rate_pct"),
         rounded_div(cents(F.col("churned_mrr")), F.col("churned_customers") * 100, 2, 14)
         .alias("avg_churned_customer_mrr"),
-    ).transform(lambda df: ordered(df, "month"))
+    )
 
 
 CHURN_MONTHLY_SQL = f"""
@@ -109,8 +108,7 @@ def churn_by_contract(customers: DataFrame) -> DataFrame:
                  money_mean(mc()).alias("avg_monthly_charges"))
             .select("contract_type", "total_customers", "churned_customers",
                     pct(F.col("churned_customers"), F.col("total_customers")).alias("churn_rate_pct"),
-                    "avg_tenure_months", "avg_monthly_charges")
-            .transform(lambda df: ordered(df, F.col("churn_rate_pct").desc_nulls_last(), F.col("contract_type").asc_nulls_last())))
+                    "avg_tenure_months", "avg_monthly_charges"))
 
 
 CHURN_BY_CONTRACT_SQL = f"""
@@ -133,8 +131,7 @@ def churn_by_tier(customers: DataFrame) -> DataFrame:
                  money_mean(mc()).alias("avg_monthly_charges"))
             .select("service_bundle_tier", "total_customers", "churned_customers",
                     pct(F.col("churned_customers"), F.col("total_customers")).alias("churn_rate_pct"),
-                    "avg_addons", "avg_monthly_charges")
-            .transform(lambda df: ordered(df, F.col("churn_rate_pct").desc_nulls_last())))
+                    "avg_addons", "avg_monthly_charges"))
 
 
 CHURN_BY_TIER_SQL = f"""
@@ -155,8 +152,7 @@ def churn_by_demographics(customers: DataFrame) -> DataFrame:
         is_exactly("partner", "Yes").alias("has_partner"),
         is_exactly("dependents", "Yes").alias("has_dependents"))
         .agg(F.count(F.lit(1)).alias("total_customers"), count_where(churned()).alias("churned_customers"))
-        .withColumn("churn_rate_pct", pct(F.col("churned_customers"), F.col("total_customers")))
-        .transform(lambda df: ordered(df, F.col("churn_rate_pct").desc())))
+        .withColumn("churn_rate_pct", pct(F.col("churned_customers"), F.col("total_customers"))))
 
 
 CHURN_BY_DEMOGRAPHICS_SQL = f"""
@@ -206,7 +202,7 @@ def time_to_churn(customers: DataFrame) -> DataFrame:
         "tenure_bracket", "churned_customers",
         pct(F.col("churned_customers"), all_churned).alias("pct_of_churned"),
         "avg_monthly_charges", "avg_total_charges", "band",
-    ).transform(lambda df: ordered(df, "band")).drop("band")
+    ).drop("band")
 
 
 TIME_TO_CHURN_SQL = f"""
@@ -240,8 +236,7 @@ def churn_risk_segments(customers: DataFrame) -> DataFrame:
                  number_mean("tenure", 1).alias("avg_tenure"))
             .select("risk_segment", "total_customers", "churned_customers",
                     pct(F.col("churned_customers"), F.col("total_customers")).alias("churn_rate_pct"),
-                    "total_mrr", "avg_tenure")
-            .transform(lambda df: ordered(df, F.col("churn_rate_pct").desc())))
+                    "total_mrr", "avg_tenure"))
 
 
 CHURN_RISK_SEGMENTS_SQL = f"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.aggregates import count_where, money_mean, number_mean, pct
 from tidemark.functions.columns import addon_count, is_exactly, month_label, total_charges_amount
 from tidemark.functions.ratios import cents, rounded_div
-from tidemark.operators.history import cohort_rows, ordered
+from tidemark.operators.history import cohort_rows
 from tidemark.plans import sqlbits as q
 
 
@@ -38,8 +38,7 @@ def cohort_retention(rows: DataFrame, from_cohort: str = FROM_COHORT) -> DataFra
     return (cells.join(sizes, "cohort_month")
             .select(month_label("cohort_month").alias("cohort"), "cohort_size",
                     F.col("age").cast("int").alias("month"), "active_customers",
-                    pct(F.col("active_customers"), F.col("cohort_size")).alias("retention_pct"))
-            .transform(lambda df: ordered(df, "cohort", "month")))
+                    pct(F.col("active_customers"), F.col("cohort_size")).alias("retention_pct")))
 
 
 COHORT_RETENTION_SQL = f"""
@@ -65,8 +64,7 @@ def cohort_retention_pivot(rows: DataFrame, from_cohort: str = FROM_COHORT,
     grid = cells.groupBy("cohort_month").pivot("age", list(ages)).agg(F.max("active"))
     return (grid.filter(F.col("0").isNotNull())
             .select(month_label("cohort_month").alias("cohort"), F.col("0").alias("cohort_size"),
-                    *[pct(F.col(str(k)), F.col("0"), 1, 10).alias(f"month_{k}_retention") for k in milestones])
-            .transform(lambda df: ordered(df, "cohort")))
+                    *[pct(F.col(str(k)), F.col("0"), 1, 10).alias(f"month_{k}_retention") for k in milestones]))
 
 
 COHORT_RETENTION_PIVOT_SQL = f"""
@@ -109,7 +107,7 @@ def cohort_revenue_retention(rows: DataFrame, from_cohort: str = FROM_COHORT) ->
         F.col("cohort_mrr").cast("decimal(20,2)").alias("cohort_mrr"),
         F.col("starting_mrr").cast("decimal(20,2)").alias("starting_mrr"),
         rounded_div(cents(F.col("cohort_mrr")) * 100, cents(F.col("starting_mrr")), 2, 10).alias("revenue_retention_pct"),
-    ).transform(lambda df: ordered(df, "cohort", "month"))
+    )
 
 
 COHORT_REVENUE_RETENTION_SQL = f"""
@@ -133,7 +131,7 @@ def nrr_by_cohort(rows: DataFrame, from_cohort: str = FROM_COHORT, horizon: int
         F.col("starting_mrr").cast("decimal(20,2)").alias("starting_mrr"),
         F.col("cohort_mrr").cast("decimal(20,2)").alias("current_mrr"),
         rounded_div(cents(F.col("cohort_mrr")) * 100, cents(F.col("starting_mrr")), 2, 10).alias("revenue_retention_pct"),
-    ).transform(lambda df: ordered(df, "cohort", "month"))
+    )
 
 
 NRR_BY_COHORT_SQL = f"""
@@ -175,7 +173,7 @@ def cohort_summary(customers: DataFrame, from_cohort: str = FROM_COHORT) -> Data
         "avg_starting_mrr", "avg_total_revenue", "avg_tenure_months",
         pct(F.col("annual"), F.col("cohort_size")).alias("pct_annual_contract"),
         pct(F.col("premium"), F.col("cohort_size")).alias("pct_premium_tier"),
-    ).transform(lambda df: ordered(df, "cohort")))
+    ))
 
 
 COHORT_SUMMARY_SQL = f"""
@@ -214,7 +212,7 @@ def cohort_cumulative_revenue(rows: DataFrame, from_cohort: str = FROM_COHORT) -
         month_label("cohort_month").alias("cohort"), F.col("age").cast("int").alias("month"), "cohort_size",
         F.col("cumulative_mrr").cast("decimal(22,2)").alias("cumulative_mrr"),
         rounded_div(cents(F.col("cumulative_mrr")), F.col("cohort_size") * 100, 2, 14).alias("revenue_per_customer"),
-    ).transform(lambda df: ordered(df, "cohort", "month"))
+    )
 
 
 COHORT_CUMULATIVE_REVENUE_SQL = f"""

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.aggregates import pct
 from tidemark.functions.columns import ADDON_COLUMNS, addon_count, bundle_tier, is_exactly
-from tidemark.operators.history import ordered
 from tidemark.plans import sqlbits as q
 
 SNAPSHOT_COLUMNS = ("customer_id", "snapshot_date", "monthly_charges", "cohort_month", "cohort_age_months",
@@ -98,7 +97,6 @@ def addon_adoption_trend(rows: DataFrame) -> DataFrame:
     long = monthly.unpivot(["month_start", "subscribers"], list(ADDON_COLUMNS), "addon", "adopters")
     return long.select("month_start", "addon", "subscribers", "adopters",
                        pct(F.col("adopters"), F.col("subscribers")).alias("adoption_pct")) \
-        .transform(lambda df: ordered(df, "month_start", "addon"))
 
 
 ADDON_ADOPTION_TREND_SQL = f"WITH {q.MONTH_ROWS},\ni AS (SELECT * FROM month_rows WHERE internet_service IN ('DSL', 'Fiber optic'))\n" + \

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.aggregates import count_where, money_mean, number_mean, pct
 from tidemark.functions.columns import addon_count, bundle_tier, is_exactly, month_label, total_charges_amount
 from tidemark.functions.ratios import cents, rounded_div
-from tidemark.operators.history import combine_single_rows, ordered
+from tidemark.operators.history import combine_single_rows
 from tidemark.operators.ranking import exact_median, tiles
 from tidemark.plans import sqlbits as q
 
@@ -82,8 +82,7 @@ def ltv_by_cohort(customers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("churned_count"), money_mean(ltv_col()).alias("avg_ltv"),
         number_mean("tenure", 1).alias("avg_lifetime_months"), money_mean(mc()).alias("avg_monthly_charges"))
         .select(month_label("cohort_month").alias("cohort"), "churned_count", "avg_ltv", "avg_lifetime_months",
-                "avg_monthly_charges")
-        .transform(lambda df: ordered(df, "cohort")))
+                "avg_monthly_charges"))
 
 
 LTV_BY_COHORT_SQL = f"""
@@ -148,7 +147,7 @@ def _ltv_by(customers: DataFrame, key, name: str, with_lifetime: bool) -> DataFr
     cols += ["avg_monthly_charges",
              pct(F.col("churned_count"), F.col("customer_count")).alias("churn_rate_pct"),
              predicted.alias("predicted_ltv")]
-    return g.select(*cols).transform(lambda df: ordered(df, F.col("predicted_ltv").desc_nulls_last()))
+    return g.select(*cols)
 
 
 def ltv_by_contract(customers: DataFrame) -> DataFrame:
@@ -191,8 +190,7 @@ def ltv_deciles(customers: DataFrame, k: int = 10) -> DataFrame:
         F.min(ltv_col()).try_cast("decimal(10,2)").alias("min_ltv"),
         F.max(ltv_col()).try_cast("decimal(10,2)").alias("max_ltv"),
         money_mean(ltv_col()).alias("avg_ltv"),
-        F.sum(ltv_col()).cast("decimal(20,2)").alias("total_revenue"))
-        .transform(lambda df: ordered(df, "ltv_decile")))
+        F.sum(ltv_col()).cast("decimal(20,2)").alias("total_revenue")))
 
 
 LTV_DECILES_SQL = f"""
@@ -271,7 +269,7 @@ def cac_monthly(rows: DataFrame, customers: DataFrame, spend: DataFrame) -> Data
         rounded_div(spend_cents, F.col("total_leads") * 100, 2, 20).alias("cost_per_lead"),
         F.when((spend_cents != 0) & (new_customers > 0), rounded_div(F.col("ltv_cents") * new_customers, F.col("ltv_count") * spend_cents, 2, 20))
         .alias("ltv_cac_ratio"),
-    ).transform(lambda df: ordered(df, "month"))
+    )
 
 
 CAC_MONTHLY_SQL = f"""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import ADDON_COLUMNS, addon_count, bundle_tier, is_exactly, month_index, total_charges_amount
-from tidemark.operators.history import cohort_rows, ordered
+from tidemark.operators.history import cohort_rows
 from tidemark.plans import sqlbits as q
 from tidemark.session import shared_dir
 
@@ -46,7 +46,7 @@ def retention_survival_curve(customers: DataFrame, from_cohort: str = FROM_COHOR
     return with_risk.select(
         "contract_type", F.col("d").cast("int").alias("month"), "at_risk", F.col("e").alias("churned"),
         F.product(1 - F.col("e") / F.col("at_risk")).over(up).alias("survival"),
-    ).transform(lambda df: ordered(df, "contract_type", "month"))
+    )
 
 
 RETENTION_SURVIVAL_CURVE_SQL = f"""
@@ -83,7 +83,7 @@ def ltv_survival_projection(customers: DataFrame, months: int = PROJECTION_MONTH
         (F.sum("monthly_charges").cast("double") / F.count("monthly_charges")).alias("arpu"))
     j = per_type.join(arpu, per_type["contract_type"].eqNullSafe(arpu["a_contract"]), "left")
     return j.select("contract_type", "arpu", expected.alias("expected_months_36"),
-                    (F.col("arpu") * expected).alias("projected_ltv_36")).transform(lambda df: ordered(df, "contract_type"))
+                    (F.col("arpu") * expected).alias("projected_ltv_36"))
 
 
 LTV_SURVIVAL_PROJECTION_SQL = f"""
@@ -147,8 +147,7 @@ def cohort_retention_forecast(rows: DataFrame, from_cohort: str = FROM_COHORT,
     return (last.join(wide, "cohort_month", "left").select(
         F.date_format("cohort_month", "yyyy-MM").alias("cohort"), F.col("size").alias("cohort_size"),
         F.col("last_age").cast("int").alias("observed_through_age"), "last_retention",
-        *[F.col(str(a)).alias(f"retention_month_{a}") for a in ages])
-        .transform(lambda df: ordered(df, "cohort")))
+        *[F.col(str(a)).alias(f"retention_month_{a}") for a in ages]))
 
 
 FORECAST_HORIZON = 12
@@ -178,7 +177,6 @@ def mrr_forecast(rows: DataFrame, horizon: int = FORECAST_HORIZON) -> DataFrame:
     se = s * F.sqrt(1 + 1 / F.col("n") + (x - F.col("xbar")) ** 2 / F.col("sxx"))
     return ahead.select(month.alias("month_start"), F.col("h").alias("horizon"), yhat.alias("forecast_mrr"),
                         (yhat - Z_95 * se).alias("lower_95"), (yhat + Z_95 * se).alias("upper_95")) \
-        .transform(lambda df: ordered(df, "month_start"))
 
 
 def _clean_text(col: str):
@@ -236,7 +234,7 @@ def churn_driver_importance(customers: DataFrame) -> DataFrame:
         F.max_by("value", F.struct("rate", "n")).alias("highest_churn_value"),
         F.max("rate").alias("highest_churn_rate"))
     order = Window.orderBy(F.col("mutual_information_bits").desc(), F.col("attribute"))
-    return ranked.select(F.row_number().over(order).alias("rank"), "*").transform(lambda df: ordered(df, "rank"))
+    return ranked.select(F.row_number().over(order).alias("rank"), "*")
 
 
 TRAIN_UNTIL = "2022-12-31"

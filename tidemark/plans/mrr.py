@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.aggregates import money_mean, money_pct
 from tidemark.functions.columns import addon_count, bundle_tier, is_exactly, month_index, month_label
 from tidemark.functions.ratios import sum_if
-from tidemark.operators.history import ordered
 from tidemark.plans import sqlbits as q
 
 
@@ -58,7 +57,7 @@ def mrr_trend(rows: DataFrame) -> DataFrame:
         change.cast("decimal(20,2)").alias("mrr_change"),
         money_pct(change, prev_total, 2, 20).alias("mrr_growth_pct"),
         (F.col("active_customers") - F.col("prev_customers")).alias("net_customer_change"),
-    ).transform(lambda df: ordered(df, "month"))
+    )
 
 
 MRR_TREND_SQL = f"""
@@ -104,7 +103,7 @@ def mrr_waterfall(rows: DataFrame) -> DataFrame:
     return monthly.select(
         "month", *[F.col(c).cast("decimal(20,2)").alias(c) for c in money],
         (F.col("new_mrr") - F.col("churned_mrr")).cast("decimal(20,2)").alias("net_new_mrr"),
-    ).transform(lambda df: ordered(df, "month"))
+    )
 
 
 MRR_WATERFALL_SQL = f"""
@@ -135,8 +134,7 @@ def mrr_by_contract(rows: DataFrame) -> DataFrame:
                  F.sum(mc()).cast("decimal(20,2)").alias("total_mrr"),
                  money_mean(mc()).alias("avg_mrr_per_customer"))
             .select("snapshot_date", month_label("snapshot_date").alias("month"), "contract_type",
-                    "customers", "total_mrr", "avg_mrr_per_customer")
-            .transform(lambda df: ordered(df, "snapshot_date", "contract_type")))
+                    "customers", "total_mrr", "avg_mrr_per_customer"))
 
 
 MRR_BY_CONTRACT_SQL = f"""
@@ -162,7 +160,7 @@ def mrr_by_tier(rows: DataFrame) -> DataFrame:
         "snapshot_date", month_label("snapshot_date").alias("month"), "service_bundle_tier", "customers",
         F.col("total_mrr").cast("decimal(20,2)").alias("total_mrr"), "avg_mrr_per_customer",
         money_pct(F.col("total_mrr"), month_total, 2, 10).alias("mrr_mix_pct"),
-    ).transform(lambda df: ordered(df, "snapshot_date", "service_bundle_tier"))
+    )
 
 
 MRR_BY_TIER_SQL = f"""
@@ -196,7 +194,7 @@ def arr_trend(rows: DataFrame) -> DataFrame:
         F.col("arr").cast("decimal(22,2)").alias("arr"),
         change.cast("decimal(22,2)").alias("arr_yoy_change"),
         money_pct(change, prev_arr, 2, 10).alias("arr_yoy_growth_pct"),
-    ).transform(lambda df: ordered(df, "month"))
+    )
 
 
 ARR_TREND_SQL = f"""
@@ -252,8 +250,7 @@ def mrr_bridge_reconciled(rows: DataFrame, window_start: str = "2021-01-01",
     cols = ["beginning_mrr", "new_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr", "ending_mrr"]
     return (spine.join(monthly, "m", "left")
             .select(month_label("m").alias("month"),
-                    *[F.coalesce(F.col(x), F.lit(0)).cast("decimal(20,2)").alias(x) for x in cols])
-            .transform(lambda df: ordered(df, "month")))
+                    *[F.coalesce(F.col(x), F.lit(0)).cast("decimal(20,2)").alias(x) for x in cols]))
 
 
 MRR_BRIDGE_RECONCILED_SQL = f"""
@@ -297,7 +294,6 @@ def segment_mrr_cube(rows: DataFrame) -> DataFrame:
     )
     return cube.select(month_label("month_start").alias("month"), "grouping_level", "contract_type",
                        "service_bundle_tier", "customers", "total_mrr") \
-        .transform(lambda df: ordered(df, "month", "grouping_level", "contract_type", "service_bundle_tier"))
 
 
 SEGMENT_MRR_CUBE_SQL = f"""

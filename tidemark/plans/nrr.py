@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.aggregates import money_pct
 from tidemark.functions.columns import is_exactly
 from tidemark.functions.ratios import sum_if
-from tidemark.operators.history import ordered
 from tidemark.plans import sqlbits as q
 
 
@@ -46,7 +45,7 @@ def nrr_monthly(rows: DataFrame, from_month: str = "2021-02-01") -> DataFrame:
         F.col("ending_mrr").cast("decimal(20,2)").alias("ending_mrr"),
         money_pct(F.col("ending_mrr"), F.col("starting_mrr")).alias("nrr_pct"),
         money_pct(F.col("ending_mrr") - F.col("expansion_mrr"), F.col("starting_mrr")).alias("grr_pct"),
-    ).transform(lambda df: ordered(df, "month"))
+    )
 
 
 NRR_MONTHLY_SQL = f"""
@@ -81,7 +80,7 @@ def nrr_by_contract(customers: DataFrame) -> DataFrame:
         F.col("total_starting_mrr").cast("decimal(20,2)").alias("total_starting_mrr"),
         F.col("total_current_mrr").cast("decimal(20,2)").alias("total_current_mrr"),
         money_pct(F.col("total_current_mrr"), F.col("total_starting_mrr")).alias("nrr_pct"),
-    ).transform(lambda df: ordered(df, F.col("nrr_pct").desc_nulls_last()))
+    )
 
 
 NRR_BY_CONTRACT_SQL = f"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.history import month_rows
 from tidemark.plans import history, load_reports, warehouse
 from tidemark.plans.quality import conflicting_versions
+from tidemark.sources.schemas import PARTITION_COLUMNS, WAREHOUSE_TABLES
 from tidemark.sources.tables import complete_tables, write_table
 
 
@@ -60,25 +61,35 @@ def stage_extract(spark: SparkSession, raw: DataFrame, target: str, as_of: str =
     return staged.select(*warehouse.STAGING_COLUMNS)
 
 
-WAREHOUSE_TABLES = {
-    "staging": ("telco_customer_raw",),
-    "analytics": ("dim_date", "dim_customer", "dim_service", "dim_contract", "fact_subscription",
-                  "fact_subscription_monthly_snapshot"),
-}
+OWNER = "tidemark.warehouse"
+
+
+def check_table_names(spark: SparkSession) -> None:
+    """Fail if the session catalog holds a table under a warehouse name that no refresh has registered."""
+    for namespace, tables in WAREHOUSE_TABLES.items():
+        for table in tables:
+            name = f"{namespace}.{table}"
+            if spark.catalog.tableExists(name) and OWNER not in {r["key"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}:
+                raise LoadError(f"{name} exists and was not made by a warehouse refresh")
 
 
 def register_tables(spark: SparkSession, target: str) -> None:
     """Make the tables under ``target`` queryable by name in the session
-    catalog, as ``staging.<table>`` and ``analytics.<table>``. The catalog
-    entries point at the written files; re-registering after a refresh
-    repoints them and never removes data."""
+    catalog, as ``staging.<table>`` and ``analytics.<table>``, with their
+    declared columns. The catalog entries point at the written files;
+    registering again repoints them and never removes data. Tables of the same
+    name that were made by something else are left alone: see
+    :func:`check_table_names`."""
+    check_table_names(spark)
     for namespace, tables in WAREHOUSE_TABLES.items():
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{target}/{namespace}'")
-        for table in tables:
-            spark.sql(f"DROP TABLE IF EXISTS {namespace}.{table}")
-            spark.sql(f"CREATE TABLE {namespace}.{table} USING parquet LOCATION '{target}/{namespace}/{table}'")
-            if any(c.isPartition for c in spark.catalog.listColumns(f"{namespace}.{table}")):
-                spark.sql(f"MSCK REPAIR TABLE {namespace}.{table}")
+        for table, columns in tables.items():
+            name, partition = f"{namespace}.{table}", PARTITION_COLUMNS.get(table)
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {f'PARTITIONED BY ({partition})' if partition else ''} "
+                      f"LOCATION '{target}/{namespace}/{table}' TBLPROPERTIES ('{OWNER}' = '{target}')")
+            if partition:
+                spark.sql(f"MSCK REPAIR TABLE {name}")
 
 
 def read_warehouse(spark: SparkSession, target: str) -> dict[str, DataFrame]:
@@ -103,6 +114,8 @@ def refresh_warehouse(spark: SparkSession, raw: DataFrame, target: str, as_of: s
     ``register`` the tables are also named in the session catalog
     (:func:`register_tables`); with ``reports`` the post-load reports of
     :mod:`tidemark.plans.load_reports` are written under ``target``/reports."""
+    if register:
+        check_table_names(spark)
     staged = stage_extract(spark, raw, target, as_of)
     extract = staged.withColumn("extract_date", F.lit(as_of).cast("date"))
     tables = f"{target}/analytics"

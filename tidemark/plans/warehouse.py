@@ -3,17 +3,18 @@
 staging extract -> dim_date, dim_customer, dim_service, dim_contract ->
 fact_subscription -> fact_subscription_monthly_snapshot.
 
-Surrogate keys are 64-bit hashes of the natural key, salted per table, so a
-rebuild gives every customer the same keys and the fact tables need no join
-to look them up; the refresh checks them for uniqueness and fails on a
-collision. Subscription dates are derived from tenure: the start is ``as_of``
+Surrogate keys come from a number that each customer gets from a hash of the
+customer_id, so a rebuild gives every customer the same keys and the fact
+tables need no join to look them up. Customers whose hashes are equal are told
+apart by their order, and a snapshot key is the customer's number followed by
+the month, so keys are unique however many rows there are. Subscription dates are derived from tenure: the start is ``as_of``
 less tenure months (clamped to month end) and churned subscriptions end on
 ``as_of``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import (
@@ -37,9 +38,25 @@ CALENDAR_END = "2024-12-31"
 FISCAL_FIRST_MONTH = 2
 
 
-def surrogate_key(table: str, *natural_key: str) -> Column:
-    """Stable bigint key for a natural key, salted with the table name."""
-    return F.xxhash64(F.lit(table), *[F.col(c) for c in natural_key])
+# A customer's number holds a hash of HASH_BITS bits and the place among customers with the same hash.
+# With a billion customers one in 270 hashes is taken, so places stay far below their limit. With the
+# month, a snapshot key has 63 bits.
+HASH_BITS = 38
+PLACE_BITS = 10
+MONTH_BITS = 15
+
+
+def customer_number(hash_bits: int = HASH_BITS) -> Column:
+    """Unique bigint of each customer_id, for a table with one row per customer."""
+    short_hash = F.shiftrightunsigned(F.xxhash64("customer_id"), 64 - hash_bits)
+    place = F.row_number().over(Window.partitionBy(short_hash).orderBy("customer_id")).cast("long") - 1
+    too_many = F.raise_error(F.lit("too many customers share one hash")).cast("long")
+    return F.shiftleft(short_hash, PLACE_BITS) + F.when(place < 1 << PLACE_BITS, place).otherwise(too_many)
+
+
+def snapshot_key(subscription_key: Column, month: Column) -> Column:
+    """The subscription's key followed by the month, counted from year 0."""
+    return F.shiftleft(subscription_key, MONTH_BITS) + F.year(month) * 12 + F.month(month)
 
 
 def extract_of(raw: DataFrame, as_of: str = AS_OF) -> DataFrame:
@@ -108,7 +125,7 @@ def dim_customer(extract: DataFrame) -> DataFrame:
     """Customer dimension: gender as given and three demographic flags that
     are true only for senior_citizen = 1 and for exactly 'Yes'."""
     return extract.select(
-        surrogate_key("dim_customer", "customer_id").alias("customer_key"), "customer_id", "gender",
+        customer_number().alias("customer_key"), "customer_id", "gender",
         F.col("senior_citizen").eqNullSafe(F.lit(1)).alias("is_senior_citizen"),
         is_exactly("partner", "Yes").alias("has_partner"),
         is_exactly("dependents", "Yes").alias("has_dependents"))
@@ -130,7 +147,7 @@ def dim_service(extract: DataFrame) -> DataFrame:
     internet = F.when(F.col("internet_service").isin("DSL", "Fiber optic"), F.col("internet_service")).otherwise("None")
     n = addon_count()
     return extract.select(
-        surrogate_key("dim_service", "customer_id").alias("service_key"), "customer_id",
+        customer_number().alias("service_key"), "customer_id",
         is_exactly("phone_service", "Yes").alias("has_phone_service"),
         phone_type.alias("phone_service_type"), internet.alias("internet_service_type"),
         is_exactly("online_security", "Yes").alias("has_online_security"),
@@ -159,7 +176,7 @@ def dim_contract(extract: DataFrame) -> DataFrame:
     """Contract dimension: contract and payment method as given, and the
     paperless flag."""
     return extract.select(
-        surrogate_key("dim_contract", "customer_id").alias("contract_key"), "customer_id",
+        customer_number().alias("contract_key"), "customer_id",
         F.col("contract").alias("contract_type"), is_exactly("paperless_billing", "Yes").alias("paperless_billing"),
         "payment_method")
 
@@ -182,11 +199,9 @@ def fact_subscription(extract: DataFrame, as_of: str = AS_OF) -> tuple[DataFrame
     readable = total_charges_is_readable()
     tc = F.col("total_charges")
     charges = F.when(tc.isin("", " "), F.lit(0).cast("decimal(10,2)")).otherwise(tc.try_cast("decimal(10,2)"))
-    subs = extract.filter(readable).select(
-        surrogate_key("fact_subscription", "customer_id").alias("subscription_key"),
-        surrogate_key("dim_customer", "customer_id").alias("customer_key"),
-        surrogate_key("dim_service", "customer_id").alias("service_key"),
-        surrogate_key("dim_contract", "customer_id").alias("contract_key"),
+    numbered = extract.withColumn("_number", customer_number())  # before the filter, so that it equals the dimensions'
+    subs = numbered.filter(readable).select(
+        *[F.col("_number").alias(key) for key in ("subscription_key", "customer_key", "service_key", "contract_key")],
         "customer_id",
         start.alias("subscription_start_date"),
         F.when(is_exactly("churn", "Yes"), day).alias("subscription_end_date"),
@@ -233,7 +248,7 @@ def monthly_snapshot(subs: DataFrame, window_start: str = WINDOW_START, window_e
     months = spans.withColumn("snapshot_date", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))))
     snap = F.col("snapshot_date")
     return months.select(
-        surrogate_key("fact_subscription_monthly_snapshot", "customer_id", "snapshot_date").alias("snapshot_key"),
+        snapshot_key(F.col("subscription_key"), snap).alias("snapshot_key"),
         "snapshot_date",
         F.date_format(snap, "yyyyMMdd").cast("int").alias("snapshot_month_key"),
         "customer_key", "service_key", "contract_key", "customer_id",

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DateType,
     DecimalType,
     DoubleType,
@@ -112,12 +111,45 @@ TEXT_LIMITS = {
     "churn": 3,
 }
 
-# Warehouse tables (star schema).
-DIM_CUSTOMER = StructType([
-    StructField("customer_key", LongType(), False),
-    StructField("customer_id", StringType(), True),
-    StructField("gender", StringType(), True),
-    StructField("is_senior_citizen", BooleanType(), False),
-    StructField("has_partner", BooleanType(), False),
-    StructField("has_dependents", BooleanType(), False),
-])
+# Warehouse tables by namespace, with their declared columns.
+WAREHOUSE_TABLES = {
+    "staging": {
+        "telco_customer_raw": """
+            customer_id string, gender string, senior_citizen int, partner string, dependents string, tenure int,
+            phone_service string, multiple_lines string, internet_service string, online_security string,
+            online_backup string, device_protection string, tech_support string, streaming_tv string,
+            streaming_movies string, contract string, paperless_billing string, payment_method string,
+            monthly_charges decimal(10,2), total_charges string, churn string, load_timestamp timestamp_ntz,
+            extract_date date""",
+    },
+    "analytics": {
+        "dim_date": """
+            date_key int, full_date date, year int, quarter int, month int, month_name string, week_of_year int,
+            day_of_month int, day_of_week int, day_name string, is_weekend boolean, fiscal_year int,
+            fiscal_quarter int""",
+        "dim_customer": """
+            customer_key bigint, customer_id string, gender string, is_senior_citizen boolean, has_partner boolean,
+            has_dependents boolean""",
+        "dim_service": """
+            service_key bigint, customer_id string, has_phone_service boolean, phone_service_type string,
+            internet_service_type string, has_online_security boolean, has_online_backup boolean,
+            has_device_protection boolean, has_tech_support boolean, has_streaming_tv boolean,
+            has_streaming_movies boolean, total_addon_services int, service_bundle_tier string""",
+        "dim_contract": """
+            contract_key bigint, customer_id string, contract_type string, paperless_billing boolean,
+            payment_method string""",
+        "fact_subscription": """
+            subscription_key bigint, customer_key bigint, service_key bigint, contract_key bigint, customer_id string,
+            subscription_start_date date, subscription_end_date date, tenure_months int, is_active boolean,
+            churned boolean, monthly_charges decimal(10,2), total_charges decimal(10,2), cohort_month date,
+            cohort_year_month string""",
+        "fact_subscription_monthly_snapshot": """
+            snapshot_key bigint, snapshot_month_key int, customer_key bigint, service_key bigint, contract_key bigint,
+            customer_id string, is_active boolean, months_since_start int, monthly_charges decimal(10,2),
+            cohort_month date, cohort_age_months int, is_new_customer boolean, is_churn_month boolean,
+            snapshot_date date""",
+    },
+}
+
+# Warehouse tables written in one folder per value of a column.
+PARTITION_COLUMNS = {"telco_customer_raw": "extract_date", "fact_subscription_monthly_snapshot": "snapshot_date"}
