@@ -73,9 +73,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> Da
         for batch in slices(batches, "text", _SLICE_BYTES):
             words = find_words(*text_bytes(batch["text"], lower=True), ALPHANUMERIC)
             hashes, rows = word_hashes(words), []
-            for i, places in enumerate(batch["places"].to_pylist()):
+            for i, places in enumerate(batch["places"]):
                 own = hashes[words.first[i]:words.first[i + 1]]
-                for place in places:
+                for place in places.as_py():
                     item = word_hashes(find_words(*text_bytes(pa.array([place["wording"]]), lower=True), ALPHANUMERIC))
                     slack = int((1 - similarity) * len(item)) + 1
                     best, reach = (0, 0, 0), -1
