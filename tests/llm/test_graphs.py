@@ -36,3 +36,14 @@ def test_embedding_links_match_all_pairs(spark):
     found = {r.vec_id: (r.n_links, r.component_id) for r in link_embeddings(rows).collect()}
     assert found == {i: (int(close[i].sum()), label[i]) for i in range(400)} | {400 + i: (0, 400 + i) for i in range(len(odd))}
     assert link_embeddings(rows.where("false")).count() == 0
+
+
+def test_links_between_groups_that_fill_their_own_lists(spark):
+    rng = np.random.default_rng(1)
+    centres = np.eye(32)[0] + np.array([[0.0], [0.4]]) * np.eye(32)[1]
+    x = np.repeat(centres, 25, axis=0) + 0.012 * rng.standard_normal((50, 32))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    close = unit @ unit.T
+    assert close[:25, :25].min() > 0.98 and 0.9 < close[:25, 25:].min() and close[:25, 25:].max() < close[:25, :25].min()
+    rows = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    assert {tuple(r) for r in link_embeddings(rows).select("vec_id", "n_links", "component_id").collect()} == {(i, 49, 0) for i in range(50)}

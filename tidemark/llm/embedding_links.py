@@ -3,11 +3,12 @@
 Each vector keeps a list of its nearest neighbours. The first lists come from sorting all vectors by the
 signs of random projections and comparing each with those next to it. Then the neighbours of a
 vector, and the vectors that have it as a neighbour, are compared with each other, since neighbours of
-a neighbour are likely neighbours; this repeats until the lists hardly change. A sample of vectors is
+a neighbour are likely neighbours; this repeats until the lists gain hardly any links. Random vectors are
 compared with all others to audit the links found, and more passes follow while too many are missing.
 
-A list that holds nothing but links may be too short. All links of a vector lie in its connected
-component, so for components with such lists every member is compared with every other one, in blocks.
+A list that holds nothing but links may be too short, also to connect a group with the next. A link that
+neither of its vectors lists has two such lists, so the members of all components with full lists are
+compared with each other, in blocks; pairs of blocks too far apart to hold a link are left out.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from tidemark.llm.shared import components, cut_lineage
 _PROJECTIONS = 63
 _NEXT = 64
 _BLOCK = 512
+_SPHERES = 2048
 _AUDITED = 200
 _EDGE = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("cosine", pa.float64())])
 
@@ -151,32 +153,69 @@ def neighbour_lists(vectors: DataFrame, least: float, size: int = 16, passes: in
     return lists
 
 
-def _component_links(members: DataFrame, least: float) -> DataFrame:
-    """Count all links inside each component by comparing its members in blocks: ``node`` and ``links``.
+def _all_pairs(packs: DataFrame, count: int) -> DataFrame:
+    """Each of ``count`` packs, numbered from 0 in ``pack``, beside each: ``one`` and ``other``."""
+    left = packs.select(F.col("members").alias("one"), F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("pack"))
+    return left.join(packs.select("pack", F.col("members").alias("other")), "pack").select("one", "other")
 
-    ``members`` has component, node, unit and copies. A block has about ``_BLOCK`` members, however large
-    the component is.
+
+def _near_blocks(blocks: DataFrame, least: float) -> DataFrame:
+    """The pairs of blocks that can hold a link, as ``one`` and ``other``.
+
+    Linked vectors are at most sqrt(2 - 2 least) apart, so the centres of their blocks are no further apart than
+    that and both radii.
     """
 
-    def pack(name: str) -> list:
-        return [F.col("block").alias(name), F.col("members").alias(f"{name}_members")]
+    def spheres(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for members in batch["members"]:
+                x = _matrix(members.values.field("unit"))
+                centre = x.mean(axis=0)
+                found.append((centre.tobytes(), float(np.linalg.norm(x - centre, axis=1).max())))
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array([c for c, _ in found], pa.binary()), pa.array([r for _, r in found], pa.float64())], ["id", "centre", "radius"])
+
+    def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for one, other in zip(batch["one"], batch["other"]):
+                a, b = one.values, other.values
+                x, y = _matrix(a.field("centre")), _matrix(b.field("centre"))
+                apart = (x * x).sum(axis=1)[:, None] + (y * y).sum(axis=1) - 2 * x @ y.T
+                reach = np.sqrt(max(0.0, 2 - 2 * least)) + a.field("radius").to_numpy()[:, None] + b.field("radius").to_numpy()
+                i, j = np.nonzero(apart <= reach * reach + 1e-9)
+                yield pa.RecordBatch.from_arrays([a.field("id").take(pa.array(i)), b.field("id").take(pa.array(j))], ["one", "other"])
+
+    found = cut_lineage(blocks.select("id", "members").mapInArrow(spheres, "id long, centre binary, radius double"))
+    count = max(1, -(-found.count() // _SPHERES))
+    packs = found.groupBy(F.pmod(F.xxhash64("id"), F.lit(count)).cast("int").alias("pack")).agg(F.collect_list(F.struct("id", "centre", "radius")).alias("members"))
+    return _all_pairs(packs, count).mapInArrow(meet, "one long, other long")
+
+
+def _member_links(members: DataFrame, least: float) -> DataFrame:
+    """Count the links among all ``members``, within and across components.
+
+    ``members`` has component, node, unit and copies. Returns ``node``, its ``component``, the component ``other``
+    and the number of ``links`` to it. A block has about ``_BLOCK`` members of one component.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for one, other in zip(batch["one_members"], batch["other_members"]):
+            for i, (one, other) in enumerate(zip(batch["one_members"], batch["other_members"])):
                 a, b = one.values, other.values
                 node = a.field("node").to_numpy()
                 close = _matrix(a.field("unit")) @ _matrix(b.field("unit")).T >= least
                 close &= node[:, None] != b.field("node").to_numpy()
-                yield pa.RecordBatch.from_arrays([a.field("node"), pa.array(close @ b.field("copies").to_numpy())], ["node", "links"])
+                links = close @ b.field("copies").to_numpy()
+                component, beside = (np.full(len(node), batch[name][i].as_py()) for name in ("component", "other"))
+                yield pa.RecordBatch.from_arrays([pa.array(x[links > 0]) for x in (node, component, beside, links)], ["node", "component", "other", "links"])
 
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
     dealt = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    blocks = cut_lineage(dealt.groupBy("component", "block", "blocks").agg(F.collect_list(F.struct("node", "unit", "copies")).alias("members")))
-    left = blocks.select("component", F.col("members").alias("one_members"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
-    right = blocks.select("component", "block", F.col("members").alias("other_members"))
-    pairs = left.join(right, ["component", "block"]).select("one_members", "other_members")
-    return pairs.mapInArrow(run, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
+    blocks = cut_lineage(dealt.groupBy("component", "block").agg(F.min("node").alias("id"), F.collect_list(F.struct("node", "unit", "copies")).alias("members")))
+    left = blocks.select(F.col("id").alias("one"), "component", F.col("members").alias("one_members"))
+    right = blocks.select(F.col("id").alias("other"), F.col("component").alias("beside"), F.col("members").alias("other_members"))
+    pairs = _near_blocks(blocks, least).join(left, "one").join(right, "other").select("component", F.col("beside").alias("other"), "one_members", "other_members")
+    return cut_lineage(pairs.mapInArrow(run, "node long, component long, other long, links long").groupBy("node", "component", "other").agg(F.sum("links").alias("links")))
 
 
 def link_embeddings(rows: DataFrame, least: float = 0.9, size: int = 16) -> DataFrame:
@@ -199,7 +238,11 @@ def link_embeddings(rows: DataFrame, least: float = 0.9, size: int = 16) -> Data
     both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     listed = (both.join(members.select(F.col("node").alias("a")), "a", "left_anti").join(distinct.select(F.col("node").alias("b"), "copies"), "b")
               .groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("links")))
-    counted = listed.unionByName(_component_links(members, least))
+    within = _member_links(members, least)
+    counted = listed.unionByName(within.groupBy("node").agg(F.sum("links").alias("links")))
+    # Links that full lists had no room for can join components.
+    joined = components(within.select(F.col("component").alias("a"), F.col("other").alias("b")).distinct()).select(F.col("node").alias("part"), F.col("component").alias("whole"))
+    grouped = grouped.join(joined, grouped["component"] == joined["part"], "left").select("node", F.coalesce("whole", "component").alias("component"))
     classes = cut_lineage(distinct.join(grouped, "node", "left").join(counted, "node", "left").select(
         "unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id")))
     return units.join(classes, "unit", "left").select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
