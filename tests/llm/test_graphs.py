@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tidemark.llm.embedding_links import link_embeddings
+from tidemark.llm.embedding_links import link_embeddings, neighbour_lists, unit_vectors
 from tidemark.llm.shared import components
 
 
@@ -47,3 +47,19 @@ def test_links_between_groups_that_fill_their_own_lists(spark):
     assert close[:25, :25].min() > 0.98 and 0.9 < close[:25, 25:].min() and close[:25, 25:].max() < close[:25, :25].min()
     rows = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
     assert {tuple(r) for r in link_embeddings(rows).select("vec_id", "n_links", "component_id").collect()} == {(i, 49, 0) for i in range(50)}
+
+
+def test_few_links_among_many_vectors_are_found(spark):
+    rng = np.random.default_rng(2)
+    x = rng.standard_normal((6000, 64))
+    x[:60] = x[60:120] + 0.44 * rng.standard_normal((60, 64))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    close = unit @ unit.T >= 0.9
+    np.fill_diagonal(close, False)
+    want = set(map(tuple, np.argwhere(close).tolist()))
+    assert len(want) > 40
+    rows = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    vectors = unit_vectors(rows).withColumnRenamed("vec_id", "node")
+    for passes in (0, 8):
+        found = neighbour_lists(vectors, 0.9, passes=passes).where("cosine >= 0.9")
+        assert {(r.a, r.b) for r in found.collect()} == want

@@ -26,7 +26,8 @@ _PROJECTIONS = 63
 _NEXT = 64
 _BLOCK = 512
 _SPHERES = 2048
-_AUDITED = 200
+_AUDITED = 1024
+_LEAST_SEEN = 500
 _EDGE = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("cosine", pa.float64())])
 
 
@@ -114,43 +115,52 @@ def _descend(lists: DataFrame, vectors: DataFrame, size: int) -> DataFrame:
     return groups.select("members").mapInArrow(run, "a long, b long, cosine double")
 
 
-def _open_links(lists: DataFrame, least: float, size: int) -> DataFrame:
-    """Links of the vectors that have fewer than ``size``; longer lists are completed within their component."""
-    held = F.count(F.when(F.col("cosine") >= least, 1)).over(Window.partitionBy("a"))
-    return lists.withColumn("held", held).where((F.col("cosine") >= least) & (F.col("held") < size)).select("a", "b")
-
-
-def _missing(lists: DataFrame, vectors: DataFrame, least: float, size: int) -> float:
-    """The share of links that the lists lack, for a fixed sample of vectors compared with all others."""
-    sample = vectors.orderBy(F.xxhash64("node"), "node").limit(_AUDITED).toPandas()
-    if not len(sample):
-        return 0.0
-    ids, queries = sample["node"].to_numpy(), np.stack([np.frombuffer(u, np.float64) for u in sample["unit"]])
+def _nearest_links(vectors: DataFrame, part: int, parts: int, least: float, size: int) -> DataFrame:
+    """The ``size`` nearest links of the vectors in one of ``parts`` random parts, by comparing them with all vectors."""
+    chosen = vectors.where(F.pmod(F.xxhash64("node", F.lit(parts)), F.lit(parts)) == part).toPandas()
+    ids, queries = chosen["node"].to_numpy(np.int64), b"".join(chosen["unit"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                node, cosine = batch["node"].to_numpy(), queries @ _matrix(batch["unit"]).T
-                q, v = np.nonzero((cosine >= least) & (ids[:, None] != node))
-                yield _edges(ids[q], node[v], cosine[q, v])
+            for at in range(0, batch.num_rows if len(ids) else 0, _BLOCK):
+                piece = batch.slice(at, _BLOCK)
+                node, cosine = piece["node"].to_numpy(), np.frombuffer(queries, np.float64).reshape(len(ids), -1) @ _matrix(piece["unit"]).T
+                cosine[ids[:, None] == node] = -2
+                linked = np.nonzero((cosine >= least).any(axis=1))[0]
+                near = np.argsort(-cosine[linked], axis=1)[:, :size]
+                q, v = np.repeat(linked, near.shape[1]), near.ravel()
+                close = cosine[q, v] >= least
+                yield _edges(ids[q[close]], node[v[close]], cosine[q, v][close])
 
-    true = _open_links(_top(vectors.mapInArrow(run, "a long, b long, cosine double"), size), least, size)
-    found = lists.select("a", "b", F.lit(1).alias("found"))
-    n, hit = true.join(found, ["a", "b"], "left").agg(F.count("*"), F.count("found")).first()
-    return 1 - hit / n if n else 0.0
+    return cut_lineage(_top(vectors.mapInArrow(run, "a long, b long, cosine double"), size))
 
 
 def neighbour_lists(vectors: DataFrame, least: float, size: int = 16, passes: int = 8, recall: float = 0.98) -> DataFrame:
-    """The ``size`` nearest neighbours found for each vector: ``a``, ``b`` and ``cosine``."""
-    lists = cut_lineage(_top(_first_lists(vectors, size, 1).unionByName(_first_lists(vectors, size, 2)), size))
+    """The ``size`` nearest neighbours found for each vector: ``a``, ``b`` and ``cosine``.
+
+    The lists hold at least the share ``recall`` of the links that belong there, judged by parts of the vectors
+    that are compared with all others until enough links were seen. If ``passes`` do not reach it, all
+    vectors are compared.
+    """
+    parts, part = -(-vectors.count() // _AUDITED), 0
+    lists, held = cut_lineage(_top(_first_lists(vectors, size, 1).unionByName(_first_lists(vectors, size, 2)), size)), 0
     for n in range(passes):
-        new = cut_lineage(_top(lists.unionByName(_descend(lists, vectors, size)), size))
-        changed = _open_links(new, least, size).join(lists.select("a", "b"), ["a", "b"], "left_anti").count()
-        lists = new
-        if changed * 1000 <= vectors.count() and _missing(lists, vectors, least, size) <= 1 - recall:
-            break
+        lists = cut_lineage(_top(lists.unionByName(_descend(lists, vectors, size)), size))
+        before, held = held, lists.where(F.col("cosine") >= least).count()
+        if (held - before) * 1000 <= held:
+            true, found, audited = 0, 0, lists
+            while part < parts and true < _LEAST_SEEN:
+                links = _nearest_links(vectors, part, parts, least, size)
+                own = lists.where(F.col("cosine") >= least).join(links.select("a").distinct(), "a", "left_semi")
+                true, found, part = true + links.count(), found + own.count(), part + 1
+                audited = audited.unionByName(links)
+            lists = cut_lineage(_top(audited, size))
+            if part == parts or found >= recall * true:
+                return lists
         lists = cut_lineage(_top(lists.unionByName(_first_lists(vectors, size, n + 3)), size))
-    return lists
+    for rest in range(part, parts):
+        lists = lists.unionByName(_nearest_links(vectors, rest, parts, least, size))
+    return cut_lineage(_top(lists, size))
 
 
 def _all_pairs(packs: DataFrame, count: int) -> DataFrame:
