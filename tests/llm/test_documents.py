@@ -140,6 +140,14 @@ def test_mix_reaches_targets(spark):
     assert all(target[s] - 12 <= taken[s] <= target[s] for s in names)
 
 
+def test_mix_takes_all_documents_that_fit(spark):
+    sizes = spark.createDataFrame([(1, "long", 6000), (2, "long", 4000), (3, "even", 50), (4, "even", 30), (5, "even", 20), (6, "none", 0)], "doc_id long, source string, size long")
+    wanted = spark.createDataFrame([("long", 10000, 5000.0), ("even", 100, 60.0), ("none", 0, 0.0)], "source string, source_size long, target double")
+    copies = by_id(source_mix.mix(sizes, wanted), "copies")
+    assert [copies[i] for i in (1, 2, 6)] == [(0,), (1,), (1,)]
+    assert sum(copies[i][0] * n for i, n in ((3, 50), (4, 30), (5, 20))) >= 50
+
+
 def test_license_phrases_match_direct_search(spark):
     notice = "Permission is hereby granted, free of charge, to any person who obtains a copy of this software and associated documentation files"
     texts = odd_texts() + ["The MIT License. mit license CC BY cc-by GNU General\nPublic License", "apache licensed cc", "by", f"x {notice} y"]

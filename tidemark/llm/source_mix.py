@@ -65,7 +65,10 @@ def _thresholds(candidates: DataFrame, budgets: DataFrame, few: bool) -> DataFra
         after = F.shiftleft(F.col("under") + 1, _LEVEL_BITS)
         found = running.groupBy(*state).agg(F.min(F.when(~fits, F.col("bucket"))).alias("over"), F.max(F.when(fits, F.col("upto"))).alias("upto")).select(
             "s", "budget", F.coalesce("over", after).alias("under"), F.coalesce("upto", "used").alias("used"))
-    return found.select("s", "under", "used")
+        if level == 0:  # a source whose candidates all fit has no boundary to divide
+            found = cut_lineage(found)
+            whole = found.where(F.col("under") == 1 << _LEVEL_BITS).select("s", F.lit(1 << _LEVELS * _LEVEL_BITS).cast("long").alias("under"), "used")
+    return found.select("s", "under", "used").unionByName(whole)
 
 
 def mix(sizes: DataFrame, wanted: DataFrame, rounds: int = 3, seed: int = 0) -> DataFrame:
@@ -85,7 +88,7 @@ def mix(sizes: DataFrame, wanted: DataFrame, rounds: int = 3, seed: int = 0) ->
     few = plan.count() <= _SENT_SOURCES
     for _ in range(rounds):
         left = plan.select(F.col("source").alias("s"), "budget", "chosen")
-        rest = placed.join(F.broadcast(left) if few else left, placed["source"].eqNullSafe(left["s"])).where((F.col("size") <= F.col("budget")) & ~chosen).select("source", "place", "size")
+        rest = placed.join(F.broadcast(left) if few else left, placed["source"].eqNullSafe(left["s"])).where((F.col("budget") > 0) & (F.col("size") <= F.col("budget")) & ~chosen).select("source", "place", "size")
         found = _thresholds(rest, plan.select("source", "budget"), few)
         plan = cut_lineage(plan.join(found, plan["source"].eqNullSafe(found["s"]), "left").select(
             "source", "source_size", "target", "whole", (F.col("budget") - F.coalesce("used", F.lit(0))).alias("budget"),
