@@ -177,6 +177,16 @@ def test_edited_benchmark_passages_are_found(spark):
     assert all(r.score >= 0.8 for r in rows)
 
 
+@pytest.mark.parametrize("changed", [(2, 3, 4), (15, 16, 17), (1, 3, 5, 7), (1, 2, 17, 18), (12, 14, 16, 18)])
+def test_benchmark_passages_with_edits_near_an_end_are_found(spark, changed):
+    item = [f"word{i}" for i in range(20)]
+    edited = " ".join("other" if i in changed else word for i, word in enumerate(item))
+    docs = documents(spark, [f"{prose(1, 40)} {edited} {prose(2, 40)}", edited, edited.replace("word9 word10", "other other")])
+    rows = decontamination.find_leaks(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.doc_id: r.score for r in rows if r.doc_id < 6} == pytest.approx({0: 1 - len(changed) / 20, 3: 1 - len(changed) / 20})
+    assert len(rows) == 2
+
+
 def test_recurring_lines_are_dropped(spark):
     footer = lambda i: f"Read on {i} March at the river house by {['anna', 'otto', 'iris', 'paul', 'emil'][i]}"
     own = [prose(i + 20, 25) for i in range(5)]

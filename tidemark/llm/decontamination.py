@@ -4,7 +4,8 @@ An edit of one word destroys at most three of the three-word runs of an item. An
 is found with at least the share s of its words therefore keeps at least n - 2 - 3(1 - s)n of them,
 and it keeps at least one of the rarest when the same number less one of the most frequent is set
 aside. Only those rare runs are joined to the documents. Each candidate passage is then aligned with
-its item by the Smith-Waterman method on words.
+its item by the Smith-Waterman method on words, and that alignment is extended to both ends of the item,
+so that words beyond edits near an end count too.
 """
 
 from __future__ import annotations
@@ -26,22 +27,25 @@ _POINT = 1 << 20
 _LEAK = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.float64()), ("begin", pa.int64()), ("end", pa.int64())])
 
 
-def align(passage: np.ndarray, item: np.ndarray) -> tuple[int, int]:
+def align(passage: np.ndarray, item: np.ndarray, whole: bool = False) -> tuple[int, int]:
     """Smith-Waterman alignment of two word sequences: matched words and the end of the best match in ``passage``.
 
+    With ``whole`` the alignment reaches from the first to the last word of ``item``.
+
     A match scores 1; a changed, added or missing word costs 1. Each cell holds its score and, below it, the
     number of matches on the way there, so that no second pass is needed.
     """
     steps = np.arange(len(passage) + 1, dtype=np.int64) * _POINT
     row, best, end = np.zeros(len(passage) + 1, np.int64), 0, 0
     for word in item:
-        new = np.maximum(row - _POINT, 0)
+        new = row - _POINT
         new[1:] = np.maximum(new[1:], row[:-1] + np.where(passage == word, _POINT + 1, -_POINT))
         row = np.maximum.accumulate(new + steps) - steps
-        row[row < _POINT] = 0
-        if row.max() > best:
-            best, end = int(row.max()), int(row.argmax())
-    return best % _POINT, end
+        if not whole:
+            row[row < _POINT] = 0
+            if row.max() > best:
+                best, end = int(row.max()), int(row.argmax())
+    return (int(row.max()) % _POINT, int(row.argmax())) if whole else (best % _POINT, end)
 
 
 def _seeds(grams: DataFrame, items: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
@@ -83,7 +87,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> Da
                         if diagonal <= reach:  # the passage aligned last covers this one
                             continue
                         begin, reach = max(0, diagonal - slack), diagonal + slack
-                        matched, end = align(own[begin:reach + len(item) + slack], item)
+                        passage = own[begin:reach + len(item) + slack]
+                        matched, end = align(passage, item)
+                        if matched < len(item):
+                            matched, end = max((matched, end), align(passage, item, whole=True))
                         best = max(best, (matched, begin + end - len(item), begin + end))
                     if best[0] >= similarity * len(item):
                         rows.append((batch["doc_id"][i].as_py(), place["item_id"], best[0] / len(item), max(0, best[1]), best[2]))
