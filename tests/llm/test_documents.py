@@ -192,10 +192,16 @@ def test_recurring_lines_are_dropped(spark):
     own = [prose(i + 20, 25) for i in range(5)]
     texts = [f"{own[i]}\n{footer(i)}\n\nok" for i in range(5)] + [None, "", "only once here\nonly once here\nonly once here"]
     found = by_id(line_templates.drop_recurring_lines(documents(spark, texts)), "text", "n_lines", "n_dropped")
-    assert [found[i * 3] for i in range(5)] == [(f"{own[i]}\n\nok", 4, 1) for i in range(5)]
+    assert [found[i * 3] for i in range(5)] == [(f"{own[i]}\n", 4, 2) for i in range(5)]
     assert [found[i * 3] for i in (5, 6, 7)] == [(None, 0, 0), ("", 1, 0), (texts[7], 3, 0)]
 
 
+def test_short_lines_recur_only_with_the_same_words(spark):
+    texts = [f"Home\nPage {i}\n7\n \t\nTo  top" for i in range(4)]
+    found = by_id(line_templates.drop_recurring_lines(documents(spark, texts)), "text", "n_dropped")
+    assert found == {i * 3: (f"Page {i}\n \t", 3) for i in range(4)}
+
+
 def test_empty_tables(spark, tmp_path):
     none = documents(spark, ["x"]).where("false")
     items = spark.createDataFrame([(1, "one two three four")], "item_id long, text string")

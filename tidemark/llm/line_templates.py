@@ -2,7 +2,8 @@
 
 Lines are sorted into a tree of fixed depth by their number of words and their first words. Within a
 leaf, a word that recurs at its position is part of a template; any other word, and any word with
-a digit, is a variable field. Lines with the same fixed words follow one template.
+a digit, is a variable field. Lines with the same fixed words follow one template. Very short lines have
+no variable fields: they recur only with the same words.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.shared import cut_lineage
 
 _SPACE = r"[\x20\x09-\x0D]+"
+_WORD = r"[^\x20\x09-\x0D]"
 _DIGIT = "[0-9]"
 
 
@@ -22,10 +24,10 @@ def _leaf(depth: int) -> Column:
     return F.xxhash64(F.size("words"), first)
 
 
-def _lines(docs: DataFrame, depth: int, min_words: int) -> DataFrame:
-    """One row for each line of at least ``min_words`` words."""
+def _lines(docs: DataFrame, depth: int) -> DataFrame:
+    """One row for each line that is not blank."""
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .withColumn("words", F.split(F.trim("line"), _SPACE)).where(F.size("words") >= min_words)
+            .where(F.col("line").rlike(_WORD)).withColumn("words", F.split(F.trim("line"), _SPACE))
             .select("doc_id", "line_no", "line", "words", _leaf(depth).alias("leaf")))
 
 
@@ -33,15 +35,17 @@ def recurring_lines(docs: DataFrame, min_documents: int = 3, depth: int = 3, fix
     """``doc_id`` and ``line_no`` (from 0) of the lines whose template occurs in ``min_documents`` documents or more.
 
     At least ``fixed_share`` of a template's words are fixed. Documents are counted, so a line that one
-    document repeats does not recur.
+    document repeats does not recur. Lines of fewer than ``min_words`` words recur only with all their words.
     """
-    lines = _lines(docs, depth, min_words)
+    lines = _lines(docs, depth)
     leaves = cut_lineage(lines.select("leaf", "doc_id").distinct().groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf"))
     shared = cut_lineage(lines.select("leaf", "doc_id", "line_no", "line").join(leaves, "leaf", "left_semi").withColumn("key", F.xxhash64("line")))
     # Equal lines are parsed once, with the number of times they occur.
     parsed = shared.groupBy("leaf", "key").agg(F.min("line").alias("line"), F.count("*").alias("times"))
-    words = parsed.select("leaf", "key", "times", F.posexplode(F.split(F.trim("line"), _SPACE)).alias("at", "word")).select(
-        "leaf", "key", "times", F.when(~F.col("word").rlike(_DIGIT), F.xxhash64("at", "word")).alias("word"))
+    split = F.split(F.trim("line"), _SPACE)
+    short = F.size(split) < min_words  # taken as one fixed word
+    words = parsed.select("leaf", "key", "times", short.alias("short"), F.posexplode(F.when(short, F.array(F.array_join(split, " "))).otherwise(split)).alias("at", "word")).select(
+        "leaf", "key", "times", F.when(F.col("short") | ~F.col("word").rlike(_DIGIT), F.xxhash64("at", "word")).alias("word"))
     words = cut_lineage(words)
     fixed = words.where("word is not null").groupBy("leaf", "word").agg(F.sum("times").alias("n")).where(F.col("n") >= min_documents).select("leaf", "word", F.lit(1).alias("fixed"))
     templates = cut_lineage(words.join(fixed, ["leaf", "word"], "left").groupBy("leaf", "key")
@@ -57,7 +61,7 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 3, depth: int = 3
     """Remove recurring template lines from every text.
 
     Returns ``doc_id``, ``text`` (the other lines, unchanged), ``n_lines`` and ``n_dropped``. Lines end at a line
-    feed; those of fewer than ``min_words`` words always stay. A null text stays null and has no
+    feed; blank ones always stay. A null text stays null and has no
     lines. An empty table gives an empty result. See ``recurring_lines`` for the parameters.
     """
     dropped = recurring_lines(docs, min_documents, depth, fixed_share, min_words).groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("line_no").alias("dropped"))
