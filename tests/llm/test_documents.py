@@ -202,6 +202,13 @@ def test_short_lines_recur_only_with_the_same_words(spark):
     assert found == {i * 3: (f"Page {i}\n \t", 3) for i in range(4)}
 
 
+def test_lines_with_only_a_common_opening_stay(spark):
+    ends = ["he left early", "cats are nice", "you should go", "way"]
+    texts = [f"I think that {end}\nPage {i} of {i + 9}" for i, end in enumerate(ends)]
+    found = by_id(line_templates.drop_recurring_lines(documents(spark, texts)), "text", "n_dropped")
+    assert found == {i * 3: (f"I think that {end}", 1) for i, end in enumerate(ends)}
+
+
 def test_empty_tables(spark, tmp_path):
     none = documents(spark, ["x"]).where("false")
     items = spark.createDataFrame([(1, "one two three four")], "item_id long, text string")

@@ -34,7 +34,8 @@ def _lines(docs: DataFrame, depth: int) -> DataFrame:
 def recurring_lines(docs: DataFrame, min_documents: int = 3, depth: int = 3, fixed_share: float = 0.5, min_words: int = 3) -> DataFrame:
     """``doc_id`` and ``line_no`` (from 0) of the lines whose template occurs in ``min_documents`` documents or more.
 
-    At least ``fixed_share`` of a template's words are fixed. Documents are counted, so a line that one
+    At least ``fixed_share`` of a template's words are fixed, and as many of those without a digit after the first
+    ``depth``: all lines of a leaf share the first ones, so a common opening alone makes no template. Documents are counted, so a line that one
     document repeats does not recur. Lines of fewer than ``min_words`` words recur only with all their words.
     """
     lines = _lines(docs, depth)
@@ -45,12 +46,13 @@ def recurring_lines(docs: DataFrame, min_documents: int = 3, depth: int = 3, fix
     split = F.split(F.trim("line"), _SPACE)
     short = F.size(split) < min_words  # taken as one fixed word
     words = parsed.select("leaf", "key", "times", short.alias("short"), F.posexplode(F.when(short, F.array(F.array_join(split, " "))).otherwise(split)).alias("at", "word")).select(
-        "leaf", "key", "times", F.when(F.col("short") | ~F.col("word").rlike(_DIGIT), F.xxhash64("at", "word")).alias("word"))
+        "leaf", "key", "times", F.when(F.col("short") | ~F.col("word").rlike(_DIGIT), F.xxhash64("at", "word")).alias("word"), (F.col("at") >= depth).alias("late"))
     words = cut_lineage(words)
     fixed = words.where("word is not null").groupBy("leaf", "word").agg(F.sum("times").alias("n")).where(F.col("n") >= min_documents).select("leaf", "word", F.lit(1).alias("fixed"))
     templates = cut_lineage(words.join(fixed, ["leaf", "word"], "left").groupBy("leaf", "key")
-                 .agg(F.bit_xor(F.when(F.col("fixed") == 1, F.col("word"))).alias("template"), F.count("fixed").alias("n_fixed"), F.count("*").alias("n"))
-                 .where(F.col("n_fixed") >= F.greatest(F.lit(1), F.col("n") * fixed_share)).select("leaf", "key", "template"))
+                 .agg(F.bit_xor(F.when(F.col("fixed") == 1, F.col("word"))).alias("template"), F.count("fixed").alias("n_fixed"), F.count("*").alias("n"),
+                      F.count_if(F.col("late") & F.col("word").isNotNull()).alias("n_late"), F.count_if(F.col("late") & (F.col("fixed") == 1)).alias("late_fixed"))
+                 .where((F.col("n_fixed") >= F.greatest(F.lit(1), F.col("n") * fixed_share)) & (F.col("late_fixed") >= F.col("n_late") * fixed_share)).select("leaf", "key", "template"))
     placed = cut_lineage(shared.select("leaf", "key", "doc_id", "line_no").join(templates, ["leaf", "key"]))
     recurring = (placed.select("leaf", "template", "doc_id").distinct().groupBy("leaf", "template").count()
                  .where(F.col("count") >= min_documents).select("leaf", "template"))
