@@ -15,8 +15,14 @@ from tidemark.session import new_run_dir
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts, texts without letters, and undecided ones."""
-    found = language_id.identify(docs, language_id.train(docs)).where((F.col("lang_pred") == language_id.UNDETERMINED) | F.col("ambiguous"))
+    """Drop documents without a recognisable language: null texts, texts without letters, and undecided ones.
+
+    When no document has a language label, none can be recognised, and only null texts and texts without letters go.
+    """
+    model = language_id.train(docs)
+    if not len(model.languages):
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, model).where((F.col("lang_pred") == language_id.UNDETERMINED) | F.col("ambiguous"))
     return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

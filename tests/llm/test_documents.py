@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from tests.llm.corpus import WORDS, documents, odd_texts, prose
 from tidemark.llm import decontamination, language_id, licenses, line_templates, passages, simhash, source_mix, token_arrays, token_counts
 
@@ -114,6 +115,11 @@ def test_no_labelled_texts_leave_the_language_open(spark):
     assert {r.lang_pred for r in language_id.identify(documents(spark, ["a b", None]), model).collect()} == {"und"}
 
 
+def test_documents_stay_when_no_language_is_known(spark):
+    docs = documents(spark, ["a b", None, "12 !?", "", "日本"])
+    assert {r.doc_id for r in corpus_pipeline.identify_languages(spark, docs, "").collect()} == {0, 12}
+
+
 def test_mix_reaches_targets(spark):
     texts = [prose(i, 10 + i % 30) for i in range(400)] + [None, "", "a b"]
     sources = [f"s{i * i % 7}" for i in range(400)] + [None, "empty", None]
