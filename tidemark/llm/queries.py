@@ -11,12 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (decontamination, embedding_links, language_id, licenses, line_templates, passages, simhash, source_mix,
-                          token_arrays, token_counts)
+from tidemark.llm import (byte_pairs, decontamination, embedding_links, language_id, licenses, line_templates, passages, simhash,
+                          source_mix, token_alignment, token_arrays, token_counts)
 from tidemark.session import new_run_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -89,3 +91,24 @@ def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recurring_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document without the template lines that recur across documents."""
     return line_templates.drop_recurring_lines(_table(spark, tables_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups and links between the tokens of two tokenizers, and how usual the links are in the corpus."""
+    aligned = token_alignment.align_tokenizers(_table(spark, tables_dir, "documents"), tokenizer(BYTE_TOKENIZER), tokenizer(PIECE_TOKENIZER))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    folder = new_run_dir(spark, "token-alignment")
+    aligned.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links").write.parquet(f"{folder}/aligned")
+    kept = spark.read.parquet(f"{folder}/aligned")
+    token_alignment.count_links(kept).write.parquet(f"{folder}/counts")
+    scores = token_alignment.score_links(kept, spark.read.parquet(f"{folder}/counts"))
+    zero = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_links", "n_best", "count_sum")]
+    return kept.join(scores, "doc_id", "left").select("doc_id", "n_a", "n_b", "n_groups", *zero, "groups_sha256")
+
+
+def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's byte-pair ids and of the bytes decoded from them."""
+    vocabulary = byte_pairs.read_vocabulary(tokenizer(BYTE_RANKS))
+    decoded = byte_pairs.decode_ids(byte_pairs.encode_texts(_table(spark, tables_dir, "documents"), vocabulary), vocabulary)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("bytes", 256).alias("decoded_sha256"))

@@ -20,8 +20,8 @@ _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def text_bytes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """All texts in one byte array, with the offset of each and the end. Null counts as empty."""
-    texts = texts.fill_null("").cast(pa.large_string())
+    """All texts (or binary values) in one byte array, with the offset of each and the end. Null counts as empty."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]] if len(texts) else np.zeros(0, np.uint8)
     if lower:
