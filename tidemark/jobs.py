@@ -29,6 +29,7 @@ from tidemark.plans import (
     nrr,
     quality,
     refresh,
+    slices,
     warehouse,
 )
 from tidemark.session import new_run_dir
@@ -237,6 +238,13 @@ def kpi_target_attainment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.kpi_target_attainment(_rows(spark, tables_dir), read_kpi_targets(spark, tables_dir))
 
 
+def dashboard_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every dashboard measure of every slice as the table that dashboards read."""
+    run = new_run_dir(spark, "dashboard-slices")
+    tagged = refresh.write_and_read(spark, slices.tag_slices(_rows(spark, tables_dir)), f"{run}/tagged_rows")
+    return refresh.write_and_read(spark, slices.dashboard_slices(tagged), f"{run}/dashboard_slices")
+
+
 # Data quality
 def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_unique_keys(read_customer_extracts(spark, tables_dir))

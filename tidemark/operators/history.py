@@ -15,6 +15,8 @@ so the Parquet scan reads only what the report needs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,15 +76,16 @@ def unique_events(events: DataFrame) -> DataFrame:
     return first_per_key(events, ["event_id"], [F.col("received_at").asc()])
 
 
-def combine_single_rows(*frames: DataFrame) -> DataFrame:
-    """Put the columns of several one-row aggregates side by side without a
-    join: each frame is padded with NULLs for the others' columns, the rows
-    are unioned and collapsed by a global ``max`` (each column has exactly
-    one filled row)."""
-    columns = [c for f in frames for c in f.columns]
+def combine_aggregates(*frames: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Put the columns of several aggregates side by side without a join: one
+    row for each value of ``by`` (NULL is a value), or one row in all. Each
+    frame, with one row per value, is padded with NULLs for the others'
+    columns, the rows are unioned and collapsed by ``max`` (each column has at
+    most one filled row per value)."""
+    columns = [c for f in frames for c in f.columns if c not in by]
     types = {c: t for f in frames for c, t in f.dtypes}
     padded = None
     for f in frames:
-        row = f.select(*[F.col(c) if c in f.columns else F.lit(None).cast(types[c]).alias(c) for c in columns])
+        row = f.select(*by, *[F.col(c) if c in f.columns else F.lit(None).cast(types[c]).alias(c) for c in columns])
         padded = row if padded is None else padded.unionByName(row)
-    return padded.agg(*[F.max(c).alias(c) for c in columns])
+    return padded.groupBy(*by).agg(*[F.max(c).alias(c) for c in columns])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.aggregates import count_where, money_mean, number_mean, pct
 from tidemark.functions.columns import month_label
-from tidemark.operators.history import combine_single_rows
+from tidemark.operators.history import combine_aggregates
 
 
 def calendar_range(calendar: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def snapshot_coverage(snap: DataFrame) -> DataFrame:
     customers = snap.select("customer_id").distinct().agg(F.count(F.lit(1)).alias("unique_customers"))
     months = snap.select("snapshot_date").distinct().agg(F.count(F.lit(1)).alias("months_covered"))
     rows = snap.agg(F.count(F.lit(1)).alias("total_snapshot_rows"))
-    return combine_single_rows(rows, customers, months)
+    return combine_aggregates(rows, customers, months)
 
 
 def snapshot_months(snap: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.aggregates import count_where, money_mean, number_mean, pct
 from tidemark.functions.columns import addon_count, bundle_tier, is_exactly, month_label, total_charges_amount
 from tidemark.functions.ratios import cents, rounded_div
-from tidemark.operators.history import combine_single_rows
+from tidemark.operators.history import combine_aggregates
 from tidemark.operators.ranking import exact_median, tiles
 from tidemark.plans import sqlbits as q
 
@@ -54,7 +54,7 @@ def ltv_historical(customers: DataFrame) -> DataFrame:
     )
     middle = exact_median(churned_rows, "ltv").select(
         rounded_div(cents(F.col("mid_sum")), F.col("mid_count") * 100, 2, 14).alias("median_ltv"))
-    return combine_single_rows(stats, middle).select(
+    return combine_aggregates(stats, middle).select(
         F.lit("Churned Customers").alias("customer_group"), "customer_count", "avg_ltv", "avg_lifetime_months",
         "avg_monthly_charges", "min_ltv", "max_ltv", "median_ltv")
 
