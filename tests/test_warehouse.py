@@ -126,11 +126,12 @@ def test_refresh_twice_gives_same_tables(spark):
     second = {r["table_name"]: r["count"] for r in refresh.refresh_warehouse(spark, raw, run).collect()}
     assert first == second
     assert set(first) == {"dim_customer", "fact_subscription", "fact_subscription_monthly_snapshot"}
-    snap = spark.read.parquet(f"{run}/analytics/fact_subscription_monthly_snapshot")
+    assert refresh.live_version(spark, run).endswith("v00000002")
+    snap = spark.read.parquet(f"{run}/v00000002/analytics/fact_subscription_monthly_snapshot")
     assert snap.count() == first["fact_subscription_monthly_snapshot"]
-    keys = spark.read.parquet(f"{run}/analytics/dim_customer").select("customer_key").distinct().count()
+    keys = spark.read.parquet(f"{run}/v00000002/analytics/dim_customer").select("customer_key").distinct().count()
     assert keys == first["dim_customer"]
-    assert spark.read.parquet(f"{run}/reports/snapshot_coverage").first()["total_snapshot_rows"] == \
+    assert spark.read.parquet(f"{run}/v00000001/reports/snapshot_coverage").first()["total_snapshot_rows"] == \
         first["fact_subscription_monthly_snapshot"]
 
 

@@ -391,6 +391,13 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.refresh_warehouse(spark, read_customer_extracts(spark, tables_dir), run, register=True)
 
 
+def publish_warehouse(spark: SparkSession, tables_dir: str, live: str = "2023-12-31", new: str = warehouse.AS_OF) -> DataFrame:
+    """Publish the warehouse of one extract in place of an earlier one and report what changed."""
+    run, raw = new_run_dir(spark, "warehouse-publish"), read_customer_extracts(spark, tables_dir)
+    refresh.publish_extract(spark, raw, run, live)
+    return refresh.publish_extract(spark, raw, run, new)
+
+
 def warehouse_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "warehouse-report")
     refresh.refresh_warehouse(spark, read_customer_extracts(spark, tables_dir), run)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.aggregates import count_where
 from tidemark.operators.history import month_rows
 from tidemark.plans import history, load_reports, warehouse
 from tidemark.plans.quality import conflicting_versions
@@ -92,8 +93,15 @@ def register_tables(spark: SparkSession, target: str) -> None:
                 spark.sql(f"MSCK REPAIR TABLE {name}")
 
 
+def live_version(spark: SparkSession, target: str) -> str | None:
+    """The folder of the last version published under ``target``, None before the first."""
+    published = complete_tables(spark, f"{target}/v*/published")
+    return published[-1].removesuffix("/published") if published else None
+
+
 def read_warehouse(spark: SparkSession, target: str) -> dict[str, DataFrame]:
-    """The warehouse tables written under ``target``, by name."""
+    """The live warehouse tables under ``target``, by name."""
+    target = live_version(spark, target)
     return {table: spark.read.parquet(f"{target}/{namespace}/{table}")
             for namespace, tables in WAREHOUSE_TABLES.items() for table in tables}
 
@@ -104,29 +112,40 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by:
     return back.select(*df.columns)
 
 
+def next_version(spark: SparkSession, target: str) -> str:
+    """Where the next version goes. Whatever a failed build left there is replaced."""
+    live = live_version(spark, target)
+    return f"{target}/v{int(live.rpartition('/v')[2]) + 1 if live else 1:08d}"
+
+
 def refresh_warehouse(spark: SparkSession, raw: DataFrame, target: str, as_of: str = warehouse.AS_OF,
-                      register: bool = False, reports: bool = False) -> DataFrame:
+                      register: bool = False, reports: bool = False, window_end: str = warehouse.WINDOW_END) -> DataFrame:
     """Full refresh of the star schema from the extract of ``as_of``, in
     dependency order: staging, calendar, the three dimensions, the
-    subscription fact and the monthly snapshot. Fails on repeated keys or
-    orphan foreign keys. Returns the row counts of dim_customer and both facts.
-    Rerunning into the same ``target`` replaces every table. With
-    ``register`` the tables are also named in the session catalog
-    (:func:`register_tables`); with ``reports`` the post-load reports of
-    :mod:`tidemark.plans.load_reports` are written under ``target``/reports."""
+    subscription fact and the monthly snapshot up to the month ``window_end``.
+    Returns the row counts of dim_customer and both facts.
+
+    The tables are written as a new version beside the live one. Repeated keys
+    or orphan foreign keys fail the refresh; only after these checks do readers
+    (:func:`read_warehouse`) see the new version, all tables at once. A failed
+    or broken-off refresh leaves the live version as it is. With ``register``
+    the tables are also named in the session catalog (:func:`register_tables`);
+    with ``reports`` the post-load reports of
+    :mod:`tidemark.plans.load_reports` are written beside them."""
     if register:
         check_table_names(spark)
-    staged = stage_extract(spark, raw, target, as_of)
-    extract = staged.withColumn("extract_date", F.lit(as_of).cast("date"))
-    tables = f"{target}/analytics"
+    version = next_version(spark, target)
+    staged = stage_extract(spark, raw, version, as_of)
+    extract = write_and_read(spark, warehouse.numbered(staged.withColumn("extract_date", F.lit(as_of).cast("date"))), f"{version}/staging/numbered")
+    tables = f"{version}/analytics"
     calendar = write_and_read(spark, warehouse.dim_date(spark), f"{tables}/dim_date")
     customers = write_and_read(spark, warehouse.dim_customer(extract), f"{tables}/dim_customer")
     services = write_and_read(spark, warehouse.dim_service(extract), f"{tables}/dim_service")
     contracts = write_and_read(spark, warehouse.dim_contract(extract), f"{tables}/dim_contract")
     subs_df, quarantined = warehouse.fact_subscription(extract, as_of)
-    write_table(quarantined, f"{target}/staging/fact_quarantine")
+    write_table(quarantined, f"{version}/staging/fact_quarantine")
     subs = write_and_read(spark, subs_df, f"{tables}/fact_subscription")
-    snap = write_and_read(spark, warehouse.monthly_snapshot(subs),
+    snap = write_and_read(spark, warehouse.monthly_snapshot(subs, window_end=window_end),
                           f"{tables}/fact_subscription_monthly_snapshot", ["snapshot_date"])
     checks = []
     for name, df, keys in (("dim_date", calendar, ["date_key"]), ("dim_customer", customers, ["customer_key"]),
@@ -140,7 +159,7 @@ def refresh_warehouse(spark: SparkSession, raw: DataFrame, target: str, as_of: s
             checks.append(_labelled(orphan_keys(fact, dim, key), f"orphan {key} in {fact_name}"))
     checks.append(_labelled(orphan_keys(snap, calendar, "snapshot_month_key", "date_key"), "orphan snapshot_month_key"))
     if reports:
-        write_load_reports(target, {
+        write_load_reports(version, {
             "calendar_range": load_reports.calendar_range(calendar),
             "customer_count": load_reports.customer_count(customers),
             "tier_mix": load_reports.tier_mix(services),
@@ -157,10 +176,45 @@ def refresh_warehouse(spark: SparkSession, raw: DataFrame, target: str, as_of: s
     for c in checks[1:]:
         violations = violations.unionByName(c)
     _fail_if_any(violations, "warehouse constraints broken")
+    counts = row_counts({"dim_customer": customers, "fact_subscription": subs,
+                         "fact_subscription_monthly_snapshot": snap})
+    counts = write_and_read(spark, counts, f"{version}/published")  # from here on the version is live
     if register:
-        register_tables(spark, target)
-    return row_counts({"dim_customer": customers, "fact_subscription": subs,
-                       "fact_subscription_monthly_snapshot": snap})
+        register_tables(spark, version)
+    return counts
+
+
+# The tables whose versions are compared, with what tells a row apart.
+COMPARED = {"dim_customer": ["customer_id"], "dim_service": ["customer_id"], "dim_contract": ["customer_id"],
+            "fact_subscription": ["customer_id"], "fact_subscription_monthly_snapshot": ["customer_id", "snapshot_date"]}
+
+
+def compare_versions(live: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
+    """Per table, how many rows a new warehouse version adds, removes, changes
+    and leaves as they are. Surrogate keys don't count as changes; NULL equals
+    NULL."""
+    parts = None
+    for name, keys in COMPARED.items():
+        values = [c for c in new[name].columns if c not in keys and not c.endswith("_key")]
+        sides = [df[name].select(*keys, F.struct(*values).alias(side)) for df, side in ((live, "old"), (new, "new"))]
+        both = sides[0].join(sides[1], keys, "full")
+        old, now = F.col("old"), F.col("new")
+        one = both.agg(count_where(old.isNull()).alias("added"), count_where(now.isNull()).alias("removed"),
+                       count_where(old.isNotNull() & now.isNotNull() & (old != now)).alias("changed"),
+                       count_where(old.isNotNull() & now.isNotNull() & (old == now)).alias("unchanged"))
+        one = one.select(F.lit(name).alias("table_name"), "*")
+        parts = one if parts is None else parts.unionByName(one)
+    return parts
+
+
+def publish_extract(spark: SparkSession, raw: DataFrame, target: str, as_of: str) -> DataFrame:
+    """Refresh the warehouse under ``target`` to the extract of ``as_of``, with
+    snapshots up to its month, and report what changed (everything is added
+    the first time)."""
+    before = read_warehouse(spark, target) if live_version(spark, target) else None
+    refresh_warehouse(spark, raw, target, as_of, window_end=f"{as_of[:7]}-01")
+    now = read_warehouse(spark, target)
+    return compare_versions(before or {name: df.limit(0) for name, df in now.items()}, now)
 
 
 def write_load_reports(target: str, reports: dict[str, DataFrame]) -> None:

@@ -54,6 +54,11 @@ def customer_number(hash_bits: int = HASH_BITS) -> Column:
     return F.shiftleft(short_hash, PLACE_BITS) + F.when(place < 1 << PLACE_BITS, place).otherwise(too_many)
 
 
+def numbered(extract: DataFrame) -> DataFrame:
+    """The extract with each customer's ``customer_number``, computed unless it is there already."""
+    return extract if "customer_number" in extract.columns else extract.withColumn("customer_number", customer_number())
+
+
 def snapshot_key(subscription_key: Column, month: Column) -> Column:
     """The subscription's key followed by the month, counted from year 0."""
     return F.shiftleft(subscription_key, MONTH_BITS) + F.year(month) * 12 + F.month(month)
@@ -124,8 +129,8 @@ def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALEND
 def dim_customer(extract: DataFrame) -> DataFrame:
     """Customer dimension: gender as given and three demographic flags that
     are true only for senior_citizen = 1 and for exactly 'Yes'."""
-    return extract.select(
-        customer_number().alias("customer_key"), "customer_id", "gender",
+    return numbered(extract).select(
+        F.col("customer_number").alias("customer_key"), "customer_id", "gender",
         F.col("senior_citizen").eqNullSafe(F.lit(1)).alias("is_senior_citizen"),
         is_exactly("partner", "Yes").alias("has_partner"),
         is_exactly("dependents", "Yes").alias("has_dependents"))
@@ -146,8 +151,8 @@ def dim_service(extract: DataFrame) -> DataFrame:
                   .when(is_exactly("multiple_lines", "Yes"), "Multiple lines").otherwise("Single line"))
     internet = F.when(F.col("internet_service").isin("DSL", "Fiber optic"), F.col("internet_service")).otherwise("None")
     n = addon_count()
-    return extract.select(
-        customer_number().alias("service_key"), "customer_id",
+    return numbered(extract).select(
+        F.col("customer_number").alias("service_key"), "customer_id",
         is_exactly("phone_service", "Yes").alias("has_phone_service"),
         phone_type.alias("phone_service_type"), internet.alias("internet_service_type"),
         is_exactly("online_security", "Yes").alias("has_online_security"),
@@ -175,8 +180,8 @@ QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY load_timestamp DESC
 def dim_contract(extract: DataFrame) -> DataFrame:
     """Contract dimension: contract and payment method as given, and the
     paperless flag."""
-    return extract.select(
-        customer_number().alias("contract_key"), "customer_id",
+    return numbered(extract).select(
+        F.col("customer_number").alias("contract_key"), "customer_id",
         F.col("contract").alias("contract_type"), is_exactly("paperless_billing", "Yes").alias("paperless_billing"),
         "payment_method")
 
@@ -199,9 +204,9 @@ def fact_subscription(extract: DataFrame, as_of: str = AS_OF) -> tuple[DataFrame
     readable = total_charges_is_readable()
     tc = F.col("total_charges")
     charges = F.when(tc.isin("", " "), F.lit(0).cast("decimal(10,2)")).otherwise(tc.try_cast("decimal(10,2)"))
-    numbered = extract.withColumn("_number", customer_number())  # before the filter, so that it equals the dimensions'
-    subs = numbered.filter(readable).select(
-        *[F.col("_number").alias(key) for key in ("subscription_key", "customer_key", "service_key", "contract_key")],
+    # Numbered before the filter, so that the keys equal the dimensions'.
+    subs = numbered(extract).filter(readable).select(
+        *[F.col("customer_number").alias(key) for key in ("subscription_key", "customer_key", "service_key", "contract_key")],
         "customer_id",
         start.alias("subscription_start_date"),
         F.when(is_exactly("churn", "Yes"), day).alias("subscription_end_date"),
