@@ -17,6 +17,7 @@ from tidemark.operators.history import latest_customers, month_rows, unique_even
 from tidemark.plans import (
     approx,
     arpu,
+    backfill,
     load_reports,
     billing,
     churn,
@@ -276,7 +277,8 @@ def addon_adoption_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.customer_attribute_history(_rows(spark, tables_dir))
+    run = new_run_dir(spark, "attribute-history")
+    return refresh.merge_attribute_history(spark, f"{run}/versions", read_customer_extracts(spark, tables_dir))
 
 
 def snapshot_from_extract_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -391,6 +393,11 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.refresh_warehouse(spark, read_customer_extracts(spark, tables_dir), run, register=True)
 
 
+def backfill_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every extract into the history tables and report each load."""
+    return backfill.load_extracts(spark, read_customer_extracts(spark, tables_dir), new_run_dir(spark, "warehouse-backfill"))
+
+
 def publish_warehouse(spark: SparkSession, tables_dir: str, live: str = "2023-12-31", new: str = warehouse.AS_OF) -> DataFrame:
     """Publish the warehouse of one extract in place of an earlier one and report what changed."""
     run, raw = new_run_dir(spark, "warehouse-publish"), read_customer_extracts(spark, tables_dir)

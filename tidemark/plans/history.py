@@ -3,11 +3,15 @@ add-on adoption, attribute versions and the current customer state."""
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.aggregates import pct
 from tidemark.functions.columns import ADDON_COLUMNS, addon_count, bundle_tier, is_exactly
+from tidemark.operators.history import first_per_key
 from tidemark.plans import sqlbits as q
 
 SNAPSHOT_COLUMNS = ("customer_id", "snapshot_date", "monthly_charges", "cohort_month", "cohort_age_months",
@@ -109,25 +113,48 @@ ADDON_ADOPTION_TREND_SQL = f"WITH {q.MONTH_ROWS},\ni AS (SELECT * FROM month_row
 TRACKED = ("contract", "internet_service", "payment_method", "monthly_charges", "service_bundle_tier")
 
 
-def customer_attribute_history(rows: DataFrame) -> DataFrame:
-    """Versions of each customer's plan attributes (contract, internet
-    service, payment method, charge, tier): a version starts at the first
-    extract and wherever a tracked value differs from the previous extract
-    (NULL equal to NULL) and lasts until the next version starts."""
-    tracked = rows.select("customer_id", "extract_date", "contract", "internet_service", "payment_method",
-                          "monthly_charges", bundle_tier(addon_count()).alias("service_bundle_tier"))
+VERSION_COLUMNS = ("customer_id", "valid_from", "valid_to", "is_current", *TRACKED)
+
+
+def _observations(rows: DataFrame) -> DataFrame:
+    return rows.select("customer_id", "extract_date", "load_timestamp", "contract", "internet_service", "payment_method",
+                       "monthly_charges", bundle_tier(addon_count()).alias("service_bundle_tier"))
+
+
+def attribute_versions(observations: DataFrame) -> DataFrame:
+    """Versions from one observation of the tracked attributes per customer and
+    extract: a version starts at the first extract and wherever a tracked value
+    differs from the previous extract (NULL equal to NULL) and lasts until the
+    next version starts. ``seen`` keeps the extracts behind each version."""
     w = Window.partitionBy("customer_id").orderBy("extract_date")
-    same = None
+    same = F.lit(True)
     for c in TRACKED:
-        eq = F.col(c).eqNullSafe(F.lag(c).over(w))
-        same = eq if same is None else same & eq
-    starts = tracked.withColumn("is_start", F.lag("extract_date").over(w).isNull() | ~same).filter("is_start")
-    return starts.select(
-        "customer_id", F.col("extract_date").alias("valid_from"),
-        F.lead("extract_date").over(w).alias("valid_to"),
-        F.lead("extract_date").over(w).isNull().alias("is_current"),
-        *TRACKED,
-    )
+        same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
+    starts = F.when(F.lag("extract_date").over(w).isNotNull() & same, 0).otherwise(1)
+    numbered = observations.withColumn("_starts", starts).withColumn("_version", F.sum("_starts").over(w))
+    versions = numbered.groupBy("customer_id", "_version", *TRACKED).agg(
+        F.min("extract_date").alias("valid_from"), F.collect_list(F.struct("extract_date", "load_timestamp")).alias("seen"))
+    valid_to = F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("valid_from"))
+    return versions.select("*", valid_to.alias("valid_to"), valid_to.isNull().alias("is_current")).select(*VERSION_COLUMNS, "seen")
+
+
+def merge_attribute_versions(stored: DataFrame | None, rows: DataFrame, replaced: Sequence[dt.date] = ()) -> DataFrame:
+    """Bring stored attribute versions up to date with newly loaded extract rows.
+
+    The open version is closed when a later extract brings a change; a late or
+    corrected extract splits, joins or moves the versions around it. Only the
+    customers concerned are touched, and merging extracts in any order gives
+    what all of them at once would give. The latest load of an extract wins;
+    extracts listed in ``replaced`` are taken from ``rows`` alone."""
+    new = _observations(rows)
+    if stored is None:
+        return attribute_versions(first_per_key(new, ["customer_id", "extract_date"], [F.desc("load_timestamp")]))
+    is_replaced = lambda day: day.isin(list(replaced)) if replaced else F.lit(False)
+    held = stored.where(F.exists("seen", lambda x: is_replaced(x["extract_date"]))).select("customer_id")
+    touched = new.select("customer_id").unionByName(held).distinct()
+    old = stored.join(touched, "customer_id", "left_semi").select("customer_id", F.inline("seen"), *TRACKED).where(~is_replaced(F.col("extract_date")))
+    observations = first_per_key(old.unionByName(new), ["customer_id", "extract_date"], [F.desc("load_timestamp")])
+    return stored.join(touched, "customer_id", "left_anti").unionByName(attribute_versions(observations))
 
 
 CUSTOMER_ATTRIBUTE_HISTORY_SQL = f"""

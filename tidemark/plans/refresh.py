@@ -9,6 +9,9 @@ partition overwrite.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -252,6 +255,22 @@ def refresh_snapshot_month(spark: SparkSession, raw: DataFrame, path: str, month
     return spark.read.parquet(path).filter(F.col("snapshot_date") == first).select(*snap.columns)
 
 
+def stored_table(spark: SparkSession, path: str) -> tuple[DataFrame | None, str]:
+    """The last complete version of a table that is stored in versions below
+    ``path`` (None before the first), and where to write the next one."""
+    versions = complete_tables(spark, f"{path}/v*")
+    number = int(versions[-1].rpartition("/v")[2]) + 1 if versions else 1
+    return spark.read.parquet(versions[-1]) if versions else None, f"{path}/v{number:08d}"
+
+
+def merge_attribute_history(spark: SparkSession, path: str, rows: DataFrame, replaced: Sequence[dt.date] = ()) -> DataFrame:
+    """Merge extract rows into the attribute versions stored below ``path``
+    (see :func:`history.merge_attribute_versions`) and return all versions."""
+    stored, target = stored_table(spark, path)
+    write_table(history.merge_attribute_versions(stored, rows, replaced), target)
+    return spark.read.parquet(target).select(*history.VERSION_COLUMNS)
+
+
 def merge_extracts(spark: SparkSession, state_path: str, log_path: str, raw: DataFrame,
                    state: DataFrame | None = None) -> DataFrame:
     """Merge staged extracts into the customer state table at ``state_path``
@@ -262,15 +281,13 @@ def merge_extracts(spark: SparkSession, state_path: str, log_path: str, raw: Dat
     Each merge starts from the stored state, or from ``state`` when given, and
     writes a new version beside it. A merge that breaks off leaves the last
     complete version in place."""
-    versions = complete_tables(spark, f"{state_path}/v*")
-    if state is None and versions:
-        state = spark.read.parquet(versions[-1])
+    stored, path = stored_table(spark, state_path)
+    state = stored if state is None else state
     if state is None:
         merged = history.customer_state(raw)
     else:
         merged = history.merge_into_state(state, raw)
-    number = int(versions[-1].rpartition("/v")[2]) + 1 if versions else 1
-    written = write_and_read(spark, merged, f"{state_path}/v{number:08d}")
+    written = write_and_read(spark, merged, path)
     log = raw.groupBy("extract_date").agg(F.max("load_timestamp").alias("last_load_timestamp"))
     write_table(log, log_path, mode="append")
     return written

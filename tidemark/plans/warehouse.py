@@ -92,13 +92,14 @@ def load_customer_extract(raw: DataFrame, as_of: str = AS_OF) -> tuple[DataFrame
     return accepted, rejected
 
 
-LOAD_CUSTOMER_EXTRACT_SQL = f"""
-SELECT {', '.join(STAGING_COLUMNS)} FROM telco_customer_raw
-WHERE extract_date = DATE '{AS_OF}'
-  AND {' AND '.join(f'coalesce(length({c}) <= {n}, true)' for c, n in TEXT_LIMITS.items())}
+ACCEPTED_SQL = f"""{' AND '.join(f'coalesce(length({c}) <= {n}, true)' for c, n in TEXT_LIMITS.items())}
   AND (total_charges IS NULL OR total_charges IN ('', ' ')
        OR (regexp_full_match(total_charges, '[+-]?[0-9]+(\\.[0-9]{{0,2}})?')
-           AND length(regexp_replace(split_part(total_charges, '.', 1), '^[+-]', '')) <= {MAX_INTEGER_DIGITS}))
+           AND length(regexp_replace(split_part(total_charges, '.', 1), '^[+-]', '')) <= {MAX_INTEGER_DIGITS}))"""
+
+LOAD_CUSTOMER_EXTRACT_SQL = f"""
+SELECT {', '.join(STAGING_COLUMNS)} FROM telco_customer_raw
+WHERE extract_date = DATE '{AS_OF}' AND {ACCEPTED_SQL}
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY load_timestamp DESC) = 1
 """
 
