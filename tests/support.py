@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-INPUT_TABLES = ("telco_customer_raw", "billing_events", "acquisition_spend", "kpi_targets")
+INPUT_TABLES = ("telco_customer_raw", "billing_events", "invoice_due_dates", "customer_acquisition", "acquisition_spend", "kpi_targets")
 
 
 def data_root() -> str:

@@ -428,6 +428,15 @@ def billed_revenue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return billing_streams.read_billed_revenue(spark, f"{run}/billed_revenue/partials")
 
 
+def overdue_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notices for bills that were not fully paid when due."""
+    run = new_run_dir(spark, "overdue-notices")
+    query = billing_streams.overdue_notices_stream(
+        spark, stream_source(tables_dir, "billing_events"), stream_source(tables_dir, "invoice_due_dates"), run, f"{run}/checkpoint")
+    query.awaitTermination()
+    return billing_streams.read_overdue_notices(spark, run)
+
+
 def approx_billed_customers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "billed-customers-stream")
     query = billing_streams.approx_billed_customers_daily_stream(

@@ -74,6 +74,18 @@ BILLING_EVENTS = _fields([
     ("memo", StringType()),
 ])
 
+INVOICE_DUE_DATES = _fields([
+    ("event_id", LongType()),
+    ("due_date", DateType()),
+    ("set_at", TimestampNTZType()),
+])
+
+CUSTOMER_ACQUISITION = _fields([
+    ("customer_id", StringType()),
+    ("channel", StringType()),
+    ("acquired_on", DateType()),
+])
+
 ACQUISITION_SPEND = _fields([
     ("spend_month", DateType()),
     ("channel", StringType()),

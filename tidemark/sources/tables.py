@@ -14,7 +14,9 @@ from pyspark.sql.types import StructType
 from tidemark.sources.schemas import (
     ACQUISITION_SPEND,
     BILLING_EVENTS,
+    CUSTOMER_ACQUISITION,
     CUSTOMER_FILE,
+    INVOICE_DUE_DATES,
     KPI_TARGETS,
     TELCO_CUSTOMER_RAW,
 )
@@ -53,6 +55,16 @@ def read_acquisition_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "acquisition_spend", ACQUISITION_SPEND)
 
 
+def read_invoice_due_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Due dates of invoices, a row each time one was set (``invoice_due_dates``)."""
+    return read_table(spark, tables_dir, "invoice_due_dates", INVOICE_DUE_DATES)
+
+
+def read_customer_acquisition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The channel that won each new customer (``customer_acquisition``)."""
+    return read_table(spark, tables_dir, "customer_acquisition", CUSTOMER_ACQUISITION)
+
+
 def read_kpi_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly KPI targets (``kpi_targets``)."""
     return read_table(spark, tables_dir, "kpi_targets", KPI_TARGETS)

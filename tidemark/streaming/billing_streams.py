@@ -3,14 +3,16 @@
 Both streams count each event_id once and survive restarts through their
 checkpoints.
 
-Billed revenue applies a 45-day cut-off after the service month, so every
-counted event belongs to one of the few months still open; each micro-batch
-is deduplicated against the event ids already counted in just those months
-and adds a partial sum per month, written idempotently per batch.
+Each micro-batch of billed revenue adds partial sums per month, written
+idempotently per batch. An event counts with its earliest delivery and only if
+that came within 45 days after the service month; when an earlier delivery
+turns up in a later batch, the sums are corrected.
 
 The daily account estimate keeps one HyperLogLog sketch per day and batch;
 sketches merge, so the estimate covers late events whenever they arrive, and
-the exact event count uses the same once-only bookkeeping keyed by event day.
+the exact event count uses the same once-only bookkeeping per event and day.
+
+Overdue notices read the invoices' due dates as a second stream.
 """
 
 from __future__ import annotations
@@ -18,10 +20,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 from tidemark.operators.history import first_per_key
-from tidemark.sources.schemas import BILLING_EVENTS
-from tidemark.sources.tables import path_exists
+from tidemark.sources.schemas import BILLING_EVENTS, INVOICE_DUE_DATES
+from tidemark.sources.tables import write_table
+from tidemark.streaming.event_store import changed_events, read_events
 
 CUTOFF_DAYS_AFTER_MONTH_END = 45
 
@@ -39,61 +41,29 @@ def cutoff(billing_month: str = "billing_month"):
         .cast("timestamp_ntz")
 
 
-def billed_revenue(events: DataFrame) -> DataFrame:
-    """The aggregate of :func:`billed_revenue_stream` over deduplicated
-    events (works on a batch or a stream)."""
-    a = F.col("amount")
+def billed_revenue(changes: DataFrame) -> DataFrame:
+    """Sums per service month of signed events (see :func:`changed_events`)
+    that were received before their cut-off."""
+    a = F.col("amount") * F.col("sign")
     t = F.col("event_type")
     zero = F.lit(0).cast("decimal(22,2)")
-    return events.groupBy("billing_month").agg(
+    return changes.filter(F.col("received_at") < cutoff()).groupBy("billing_month").agg(
         F.coalesce(F.sum(F.when(t == "invoice", a)), zero).cast("decimal(22,2)").alias("invoiced"),
         F.coalesce(-F.sum(F.when(t == "payment", a)), zero).cast("decimal(22,2)").alias("collected"),
         F.coalesce(-F.sum(F.when(t == "credit", a)), zero).cast("decimal(22,2)").alias("credited"),
         F.coalesce(F.sum(F.when(t == "late_fee", a)), zero).cast("decimal(22,2)").alias("late_fees"),
         F.coalesce(F.sum(F.when(t == "refund", a)), zero).cast("decimal(22,2)").alias("refunds"),
-        F.count(F.lit(1)).alias("events"))
-
-
-def _write_batch_partitions(spark: SparkSession, df: DataFrame, path: str, key: str) -> None:
-    """Write rows under (key, batch_id) partitions, replacing only those
-    partitions: a replayed micro-batch rewrites them. Rows are dealt out by key,
-    and adaptive execution splits a large key over several tasks."""
-    (df.hint("rebalance", key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(key, "batch_id").parquet(path))
-
-
-def fresh_events(spark: SparkSession, batch: DataFrame, batch_id: int, ids_path: str, key: str) -> DataFrame:
-    """Events of this micro-batch not counted before, each once.
-
-    Of the copies of one event in the batch the earliest delivery is kept.
-    Events counted by an earlier batch are looked up only in the partitions
-    of ``key`` (service month or event day) that the batch touches, a set
-    bounded by how late events may arrive. The new event ids are recorded
-    under (key, batch_id), so a replay of the batch rewrites the same ids.
-    """
-    first = first_per_key(batch, ["event_id"], [F.col("received_at").asc()])
-    touched = first.select(key).distinct()
-    if path_exists(spark, ids_path):
-        seen = (spark.read.parquet(ids_path).filter(F.col("batch_id") < batch_id)
-                .join(F.broadcast(touched), key, "left_semi").select("event_id"))
-        fresh = first.join(seen, "event_id", "left_anti")
-    else:
-        fresh = first
-    fresh = fresh.withColumn("batch_id", F.lit(batch_id)).checkpoint(eager=True)
-    _write_batch_partitions(spark, fresh.select("event_id", key, "batch_id"), ids_path, key)
-    return fresh
+        F.sum("sign").alias("events"))
 
 
 def count_billing_batch(spark: SparkSession, batch: DataFrame, batch_id: int, counted_path: str,
                         partials_path: str) -> None:
-    """Count one micro-batch of billing events exactly once: events received
-    after their cut-off are dropped, the rest are deduplicated by
-    :func:`fresh_events`, and the batch's per-month sums are written under
-    (billing_month, batch_id)."""
-    valid = batch.filter(F.col("received_at") < cutoff())
-    fresh = fresh_events(spark, valid, batch_id, counted_path, "billing_month")
-    _write_batch_partitions(spark, billed_revenue(fresh).withColumn("batch_id", F.lit(batch_id)), partials_path,
-                            "billing_month")
+    """Add one micro-batch of billing events: what it changes is summed per
+    month and written under (billing_month, batch_id)."""
+    columns = batch.select("event_id", "received_at", "billing_month", "event_type", "amount")
+    changes = changed_events(spark, columns, batch_id, counted_path)
+    write_table(billed_revenue(changes).withColumn("batch_id", F.lit(batch_id)), partials_path,
+                ["billing_month", "batch_id"], only_touched_partitions=True)
 
 
 def read_billed_revenue(spark: SparkSession, partials_path: str) -> DataFrame:
@@ -101,7 +71,7 @@ def read_billed_revenue(spark: SparkSession, partials_path: str) -> DataFrame:
     sums = ["invoiced", "collected", "credited", "late_fees", "refunds"]
     parts = spark.read.parquet(partials_path)
     return parts.groupBy("billing_month").agg(
-        *[F.sum(c).cast("decimal(22,2)").alias(c) for c in sums], F.sum("events").alias("events"))
+        *[F.sum(c).cast("decimal(22,2)").alias(c) for c in sums], F.sum("events").alias("events")).filter("events > 0")
 
 
 def billed_revenue_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -127,18 +97,16 @@ HLL_LG_K = 14
 def count_daily_accounts_batch(spark: SparkSession, batch: DataFrame, batch_id: int, counted_path: str,
                                partials_path: str) -> None:
     """Per event day of one micro-batch: a HyperLogLog sketch of the accounts
-    and the number of events not counted before. The bookkeeping is
-    partitioned by event month, so a batch looks up and writes a few
-    folders, not one per day."""
-    days = (batch.withColumn("event_day", F.to_date("event_time"))
-            .withColumn("event_month", F.trunc("event_day", "month")))
+    and the number of events not counted for that day before."""
+    days = batch.withColumn("event_day", F.to_date("event_time")).withColumn("event_month", F.trunc("event_day", "month"))
     sketches = days.groupBy("event_month", "event_day").agg(F.hll_sketch_agg("customer_id", HLL_LG_K).alias("sketch"))
-    fresh = fresh_events(spark, days, batch_id, counted_path, "event_month")
-    counts = fresh.groupBy("event_month", "event_day").agg(F.count(F.lit(1)).alias("events"))
+    fresh = changed_events(spark, days.select("event_id", "event_day", "event_month", "received_at"), batch_id, counted_path,
+                           ["event_id", "event_day"])
+    counts = fresh.groupBy("event_month", "event_day").agg(F.sum("sign").alias("events"))
     partial = sketches.join(counts, ["event_month", "event_day"], "left").select(
         "event_month", "event_day", "sketch", F.coalesce("events", F.lit(0)).alias("events"),
         F.lit(batch_id).alias("batch_id"))
-    _write_batch_partitions(spark, partial, partials_path, "event_month")
+    write_table(partial, partials_path, ["event_month", "batch_id"], only_touched_partitions=True)
 
 
 def read_daily_accounts(spark: SparkSession, partials_path: str) -> DataFrame:
@@ -167,6 +135,65 @@ def approx_billed_customers_daily_stream(spark: SparkSession, source: str, targe
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def overdue_notices(events: DataFrame, due_dates: DataFrame, as_of: str) -> DataFrame:
+    """One notice for each bill that was not fully paid by its due date.
+
+    A bill is all invoices, payments and credits of one account, line and service
+    month. ``events`` has each event once. The bill's due date is the latest one
+    of its invoices, each as it was set last; bills without one, or due on
+    ``as_of`` or later, get no notice. ``shortfall`` is what was unpaid at the
+    end of the due date, and ``paid_later`` tells whether later payments cover it."""
+    is_invoice = F.col("event_type") == "invoice"
+    bill = ["customer_id", "line_ref", "billing_month"]
+    known = first_per_key(due_dates, ["event_id"], [F.desc("set_at")])
+    due = (events.where(is_invoice).join(known.select("event_id", "due_date"), "event_id")
+           .groupBy(*bill).agg(F.max("due_date").alias("due_date")).where(F.col("due_date") < F.lit(as_of).cast("date")))
+    amount, on_time = F.col("amount"), is_invoice | (F.to_date("event_time") <= F.col("due_date"))
+    open_bills = events.where(F.col("event_type").isin("invoice", "payment", "credit")).join(due, bill).groupBy(*bill, "due_date").agg(
+        F.sum(F.when(on_time, amount)).cast("decimal(22,2)").alias("shortfall"),
+        (F.coalesce(F.sum(amount), F.lit(0)) <= 0).alias("paid_later"))
+    return open_bills.where("shortfall > 0").select(*bill, "due_date", "shortfall", "paid_later")
+
+
+def overdue_notices_stream(spark: SparkSession, events_source: str, due_dates_source: str, target: str, checkpoint: str,
+                           max_files_per_trigger: int | None = None):
+    """Follow the billing feed and the due dates as they arrive. Each micro-batch
+    stores the events and due dates that it adds, under its own number, so a
+    restart neither loses nor repeats any. Returns the StreamingQuery;
+    :func:`read_overdue_notices` on ``target`` gives the notices."""
+    due_dates = spark.readStream.schema(INVOICE_DUE_DATES)
+    if max_files_per_trigger:
+        due_dates = due_dates.option("maxFilesPerTrigger", max_files_per_trigger)
+    both = _events_stream(spark, events_source, max_files_per_trigger).select(
+        "event_id", "received_at", "customer_id", "line_ref", "billing_month", "event_type", "event_time", "amount").unionByName(
+        due_dates.parquet(due_dates_source), allowMissingColumns=True)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        changed_events(spark, batch.where("received_at is not null").drop("due_date", "set_at"), batch_id, f"{target}/events")
+        write_table(batch.where("set_at is not null").select("event_id", "due_date", "set_at", F.lit(batch_id).alias("batch_id")),
+                    f"{target}/due_dates", ["batch_id"], only_touched_partitions=True)
+
+    return both.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def read_overdue_notices(spark: SparkSession, target: str, as_of: str = "2024-04-01") -> DataFrame:
+    """The notices due before ``as_of`` by all that has arrived so far."""
+    return overdue_notices(read_events(spark, f"{target}/events"), spark.read.parquet(f"{target}/due_dates"), as_of)
+
+
+OVERDUE_NOTICES_SQL = """
+WITH e AS (SELECT * FROM billing_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1),
+d AS (SELECT * FROM invoice_due_dates QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY set_at DESC) = 1),
+bills AS (SELECT customer_id, line_ref, billing_month, max(due_date) AS due_date FROM e JOIN d USING (event_id)
+          WHERE event_type = 'invoice' GROUP BY ALL HAVING max(due_date) < DATE '2024-04-01'),
+s AS (SELECT b.*, coalesce(sum(amount) FILTER (WHERE event_type = 'invoice'), 0)
+                  + coalesce(sum(amount) FILTER (WHERE event_type <> 'invoice' AND event_time < due_date + INTERVAL 1 DAY), 0) AS shortfall,
+             coalesce(-sum(amount) FILTER (WHERE event_type <> 'invoice' AND event_time >= due_date + INTERVAL 1 DAY), 0) AS later
+      FROM bills b JOIN e USING (customer_id, line_ref, billing_month) WHERE event_type IN ('invoice', 'payment', 'credit') GROUP BY ALL)
+SELECT customer_id, line_ref, billing_month, due_date, CAST(shortfall AS DECIMAL(22,2)) AS shortfall, later >= shortfall AS paid_later
+FROM s WHERE shortfall > 0
+"""
+
 BILLED_REVENUE_STREAM_SQL = """
 WITH events AS (
   SELECT * FROM billing_events
