@@ -28,7 +28,9 @@ from tidemark.plans import (
     modelling,
     mrr,
     nrr,
+    payback,
     quality,
+    receivables,
     refresh,
     slices,
     warehouse,
@@ -39,7 +41,9 @@ from tidemark.streaming import billing_streams, extract_ingest
 from tidemark.sources.tables import (
     read_acquisition_spend,
     read_billing_events,
+    read_customer_acquisition,
     read_customer_extracts,
+    read_invoice_due_dates,
     read_kpi_targets,
     write_table,
 )
@@ -175,6 +179,10 @@ def cac_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Net revenue retention
+def channel_payback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payback.channel_payback(_rows(spark, tables_dir), read_customer_acquisition(spark, tables_dir), read_acquisition_spend(spark, tables_dir))
+
+
 def nrr_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nrr.nrr_monthly(_rows(spark, tables_dir))
 
@@ -312,7 +320,15 @@ def billing_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return billing.customer_balance(_events(spark, tables_dir))
+    return refresh.apply_billing_events(spark, new_run_dir(spark, "balances"), read_billing_events(spark, tables_dir))
+
+
+def receivables_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return receivables.receivables_aging(_events(spark, tables_dir), read_invoice_due_dates(spark, tables_dir))
+
+
+def collection_rate_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return receivables.collection_rate_monthly(_events(spark, tables_dir))
 
 
 def delinquent_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:

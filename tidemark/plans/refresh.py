@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.aggregates import count_where
 from tidemark.operators.history import month_rows
-from tidemark.plans import history, load_reports, warehouse
+from tidemark.plans import billing, history, load_reports, warehouse
 from tidemark.plans.quality import conflicting_versions
 from tidemark.sources.schemas import PARTITION_COLUMNS, WAREHOUSE_TABLES
 from tidemark.sources.tables import complete_tables, write_table
+from tidemark.streaming.event_store import changed_events, read_events
 
 
 class LoadError(RuntimeError):
@@ -291,3 +292,25 @@ def merge_extracts(spark: SparkSession, state_path: str, log_path: str, raw: Dat
     log = raw.groupBy("extract_date").agg(F.max("load_timestamp").alias("last_load_timestamp"))
     write_table(log, log_path, mode="append")
     return written
+
+
+def apply_billing_events(spark: SparkSession, target: str, events: DataFrame) -> DataFrame:
+    """Bring the account balances stored below ``target`` up to date with newly
+    delivered events and return them all.
+
+    Each event counts once, by its first delivery. New events are added to the
+    stored sums; an account is summed anew only when an earlier delivery of an
+    event counted before turns up. After a run that broke off, apply the same
+    events again; others may be added to them."""
+    balances, path = stored_table(spark, f"{target}/balances")
+    columns = events.select("event_id", "received_at", "customer_id", "event_type", "event_time", "billing_month", "amount")
+    changes = changed_events(spark, columns, int(path.rpartition("/v")[2]), f"{target}/events")
+    updated = billing.customer_balance(changes.where("sign = 1"))
+    if balances is not None:
+        sums = ("invoiced", "paid", "credited", "balance")
+        added = balances.unionByName(updated).groupBy("customer_id").agg(
+            *[F.sum(c).cast("decimal(22,2)").alias(c) for c in sums], *[F.max(c).alias(c) for c in ("last_payment_time", "last_event_time")])
+        corrected = changes.where("sign = -1").select("customer_id").distinct()
+        anew = billing.customer_balance(read_events(spark, f"{target}/events").join(corrected, "customer_id", "left_semi"))
+        updated = added.join(corrected, "customer_id", "left_anti").unionByName(anew)
+    return write_and_read(spark, updated, path)
