@@ -11,7 +11,7 @@ def test_intervals_hold_every_score():
     for size in (1, 5, 64, 100):
         x = np.floor(256 * rng.standard_normal((80, size)))
         x[7] = 0
-        lower, upper = hard_negatives.intervals(x[:20], *hard_negatives.encode(x))
+        lower, upper = hard_negatives.Anchors(x[:20]).intervals(*hard_negatives.encode(x))
         exact = x[:20] @ x.T
         assert (lower <= exact).all() and (exact <= upper).all()
     assert (upper - lower).mean() < np.outer(np.linalg.norm(x[:20], axis=1), np.linalg.norm(x, axis=1)).mean() * 1.5

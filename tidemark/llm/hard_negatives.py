@@ -10,6 +10,7 @@ so far are scored, in whole numbers. Vectors and anchors meet in blocks of bound
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,64 +19,78 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.shared import cut_lineage
 
-_PLANES = 6
+_PLANES = 4
 _STRIP = 256
 _PAIRS = 1 << 15
 _BLOCK = 4096
 _CODED = "vec_id long, label string, size int, vector binary, code binary, norm double, alignment double"
 
 
+@cache
 def rotation(size: int) -> np.ndarray:
     """A random rotation, the same for all vectors of one length."""
     q, r = np.linalg.qr(np.random.default_rng(size).standard_normal((size, size)))
     return q * np.sign(np.diag(r))
 
 
+def _words(bits: np.ndarray) -> np.ndarray:
+    """Rows of bits in words of 64."""
+    return np.packbits(np.pad(bits, ((0, 0), (0, -bits.shape[1] % 64))), axis=1).view(np.uint64)
+
+
 def encode(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sign codes, in words of 64 bits, with the lengths and alignments of the rows of ``x``."""
-    turned = x @ rotation(x.shape[1])
-    bits = np.packbits(np.pad(turned > 0, ((0, 0), (0, -x.shape[1] % 64))), axis=1).view(np.uint64)
-    norm = np.linalg.norm(x, axis=1)
-    return bits, norm, np.abs(turned).sum(axis=1) / np.sqrt(x.shape[1]) / np.maximum(norm, 1e-300)
-
-
-def intervals(anchors: np.ndarray, code: np.ndarray, norm: np.ndarray, alignment: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lower and upper bounds of the product of each anchor with each coded vector."""
-    size = anchors.shape[1]
-    turned = anchors @ rotation(size)
-    least, length = turned.min(axis=1), np.linalg.norm(anchors, axis=1)
-    step = np.maximum(turned.max(axis=1) - least, 1e-300) / ((1 << _PLANES) - 1)
-    levels = np.rint((turned - least[:, None]) / step[:, None]).astype(np.int64)
-    lost = np.abs(turned - least[:, None] - levels * step[:, None]).sum(axis=1)  # at most this much of the sum over signs
-    held = np.zeros((len(anchors), len(code)))
-    for plane in range(_PLANES):
-        bits = np.packbits(np.pad(levels >> plane & 1 > 0, ((0, 0), (0, -size % 64))), axis=1).view(np.uint64)
-        for word in range(code.shape[1]):
-            held += np.bitwise_count(bits[:, word, None] & code[:, word]) * float(1 << plane)
-    ones = np.bitwise_count(code).sum(axis=1)
-    signs = 2 * (held * step[:, None] + least[:, None] * ones) - turned.sum(axis=1)[:, None]
-    along, lost = signs / np.sqrt(size), lost[:, None] / np.sqrt(size)
-    across = np.sqrt(np.maximum(length[:, None] ** 2 - np.maximum(np.abs(along) - lost, 0) ** 2, 0))
-    middle = norm * alignment * along
-    reach = norm * (alignment * lost + np.sqrt(np.maximum(1 - alignment ** 2, 0)) * across) + 1e-9 * norm * length[:, None] + 1e-6
-    return middle - reach, middle + reach
+    turned, norm = x @ rotation(x.shape[1]), np.linalg.norm(x, axis=1)
+    return _words(turned > 0), norm, np.abs(turned).sum(axis=1) / np.sqrt(x.shape[1]) / np.maximum(norm, 1e-300)
+
+
+class Anchors:
+    """Rotated anchors in whole steps, as planes of bits, to be compared with codes."""
+
+    def __init__(self, x: np.ndarray):
+        turned, self.size = x @ rotation(x.shape[1]), x.shape[1]
+        self.least, self.norm = turned.min(axis=1), np.linalg.norm(x, axis=1)
+        self.step = np.maximum(turned.max(axis=1) - self.least, 1e-300) / ((1 << _PLANES) - 1)
+        levels = np.rint((turned - self.least[:, None]) / self.step[:, None]).astype(np.int64)
+        rounded = self.least[:, None] + levels * self.step[:, None]
+        self.total, self.lost = rounded.sum(axis=1), np.abs(turned - rounded).sum(axis=1) / np.sqrt(self.size)  # rounding changes the product with a code by no more
+        self.planes = [_words(levels >> plane & 1 > 0) for plane in range(_PLANES)]
+
+    def intervals(self, code: np.ndarray, norm: np.ndarray, alignment: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Lower and upper bounds of the product of each anchor with each coded vector."""
+        held = np.zeros((len(self.norm), len(code)), np.uint32)
+        for plane, bits in enumerate(self.planes):
+            for word in range(code.shape[1]):
+                held += np.bitwise_count(bits[:, word, None] & code[:, word]).astype(np.uint32) << np.uint32(plane)
+        ones = np.bitwise_count(code).sum(axis=1)
+        along = (2 * (held * self.step[:, None] + self.least[:, None] * ones) - self.total[:, None]) / np.sqrt(self.size)
+        across = np.sqrt(np.maximum((self.norm ** 2)[:, None] - np.maximum(np.abs(along) - self.lost[:, None], 0) ** 2, 0))
+        reach = across * (norm * np.sqrt(np.maximum(1 - alignment ** 2, 0))) + (self.lost + 1e-9 * self.norm)[:, None] * norm + 1e-6
+        middle = along * (norm * alignment)
+        return middle - reach, middle + reach
 
 
 def best_matches(queries: dict[str, np.ndarray], rows: dict[str, np.ndarray], count: int, same_label: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``count`` best rows for each query with a score from ``low`` to ``high``: query, row and score.
 
     Rows have the query's label, or another one, and are never the anchor itself. Equal scores are in vec_id order.
+    Queries with one anchor stand together.
     """
+    ids, first, asked = np.unique(queries["vec_id"], return_index=True, return_counts=True)
+    vector, label, low, high = queries["vector"][first], queries["label"][first], queries["low"].copy(), queries["high"]
+    anchors, most = Anchors(vector.astype(np.float64)), np.maximum.reduceat(high, first)
     found = np.zeros((3, 0), np.int64)
-    low = queries["low"].copy()
     for at in range(0, len(rows["vec_id"]), _STRIP):
         part = {name: values[at:at + _STRIP] for name, values in rows.items()}
-        lower, upper = intervals(queries["vector"].astype(np.float64), part["code"], part["norm"], part["alignment"])
-        open_ = ((queries["label"][:, None] == part["label"]) == same_label) & (queries["vec_id"][:, None] != part["vec_id"])
-        q, v = np.nonzero(open_ & (upper >= low[:, None]) & (lower <= queries["high"][:, None]))
-        score = np.concatenate([np.zeros(0, np.int64), *(np.einsum("ij,ij->i", queries["vector"][q[i:i + _PAIRS]], part["vector"][v[i:i + _PAIRS]]) for i in range(0, len(q), _PAIRS))])
-        kept = (score >= low[q]) & (score <= queries["high"][q])
-        found = np.concatenate([found, [q[kept], part["vec_id"][v[kept]], score[kept]]], axis=1)
+        lower, upper = anchors.intervals(part["code"], part["norm"], part["alignment"])
+        possible = (upper >= np.minimum.reduceat(low, first)[:, None]) & (lower <= most[:, None])
+        a, v = np.nonzero(possible & ((label[:, None] == part["label"]) == same_label) & (ids[:, None] != part["vec_id"]))
+        score = np.concatenate([np.zeros(0, np.int64), *(np.einsum("ij,ij->i", vector[a[i:i + _PAIRS]], part["vector"][v[i:i + _PAIRS]]) for i in range(0, len(a), _PAIRS))])
+        times = asked[a]
+        q = np.repeat(first[a] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        score, v = np.repeat(score, times), np.repeat(part["vec_id"][v], times)
+        kept = (score >= low[q]) & (score <= high[q])
+        found = np.concatenate([found, [q[kept], v[kept], score[kept]]], axis=1)
         found = found[:, np.lexsort((found[1], -found[2], found[0]))]
         place = np.arange(found.shape[1]) - np.searchsorted(found[0], found[0])
         full = found[:, place == count - 1]
@@ -125,6 +140,8 @@ def _search(queries: DataFrame, rows: DataFrame, count: int, same_label: bool) -
         for batch in batches:
             for one, other in zip(batch["one"], batch["other"]):
                 asked = _columns(one.values)
+                order = np.argsort(asked["vec_id"], kind="stable")
+                asked = {name: values[order] for name, values in asked.items()}
                 q, row, score = best_matches(asked, _columns(other.values), count, same_label)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (asked["vec_id"][q], asked["key"][q], row, score)], ["anchor_id", "key", "row_id", "score"])
 
