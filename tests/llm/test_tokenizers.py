@@ -96,6 +96,18 @@ def test_alignment_matches_a_token_by_token_search(spark, range_bytes):
                           for doc, (_, links) in want.items() if links}
 
 
+def test_tokens_match_the_libraries():
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    one, other = Tokenizer.from_file(files[0]), SentencePieceProcessor(model_file=files[1])
+    one.encode_special_tokens = True
+    texts = [t for t in mixed_texts(500) if t and "▁" not in t] + ["<|endoftext|> <s>"]
+    for text, tokens in zip(texts, token_alignment.Pair(*files).tokens(*[[" " + t for t in texts]] * 2)):
+        assert (tokens.a.tolist(), tokens.b.tolist()) == (one.encode(" " + text, add_special_tokens=False).ids, other.encode(text))
+    assert list(token_alignment.Pair(*files).tokens([" ▁"], [" ▁"])) == [None]
+
+
 def test_fragments_can_be_joined_in_any_order():
     rng = random.Random(2)
     ends = lambda: np.array(sorted({*rng.sample(range(1, 400), 90), 400}))

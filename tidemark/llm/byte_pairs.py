@@ -25,6 +25,8 @@ from tidemark.llm.words import Words, mix, text_bytes, word_hashes
 
 _SLICE_BYTES = 2 << 20
 _MOST_KNOWN_BYTES = 64 << 20
+#: How texts are split for byte-level vocabularies: runs of one kind with the space before them, endings after an apostrophe.
+PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 
 
@@ -40,11 +42,7 @@ def _kinds() -> np.ndarray:
 
 
 def pre_tokens(texts: pa.Array) -> Words:
-    """Split texts where the usual pattern of byte-level vocabularies does.
-
-    The pattern is ``'s|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+``: runs of one
-    kind with the space before them, endings after an apostrophe, and other white space. Null counts as empty.
-    """
+    """Split texts at the matches of ``PRE_TOKENS``. Null counts as empty."""
     data, offsets = text_bytes(texts)
     codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
     at = np.concatenate([[0], np.cumsum(1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000))]).astype(np.int64)

@@ -9,6 +9,7 @@ are joined in a tree.
 
 from __future__ import annotations
 
+import json
 import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -16,14 +17,16 @@ from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
-from tidemark.llm.byte_pairs import gather, pre_tokens
+from tidemark.llm.byte_pairs import PRE_TOKENS, gather, pre_tokens
 from tidemark.llm.shared import slices
 
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 18
 _JOINED = 8
 _ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<struct<a: int, b: int, n: int>>"
 
@@ -126,26 +129,25 @@ def fragment(tokens: Tokens) -> Fragment:
 
 
 class Pair:
-    """The two tokenizers: a byte-level file of the tokenizers library and a sentencepiece model that adds a space in front."""
+    """The two tokenizers: a byte-level vocabulary whose ids follow its merges, and a sentencepiece model that adds a space in front."""
 
     def __init__(self, a_file: str, b_file: str):
-        from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
-
-        self.a, self.b = Tokenizer.from_file(a_file), SentencePieceProcessor(model_file=b_file)
-        self.a.encode_special_tokens = True  # their strings in a text are then plain text
-        letters = sorted(ByteLevel.alphabet())  # letters below 256 stand for their own byte, the others for the bytes left
-        own = [ord(c) for c in letters if ord(c) < 256]
+        with open(a_file, encoding="utf-8") as f:
+            entries = json.load(f)["model"]["vocab"]
+        letters = sorted({c for entry in entries for c in entry if len(entry) == 1})  # one for each byte
+        own = [ord(c) for c in letters if ord(c) < 256]  # these stand for themselves, the others for the bytes left
         byte = dict(zip(letters, own + sorted(set(range(256)) - set(own))))
-        entries = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
-        self.a_bytes = _table([bytes(byte[c] for c in e) if all(c in byte for c in e) else e.encode() for e in entries])
+        ranks = {bytes(byte[c] for c in entry): i for entry, i in entries.items() if set(entry) <= set(letters)}
+        self.a = tiktoken.Encoding(a_file, pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_file=b_file)
+        spelled = {i: token for token, i in ranks.items()}
+        self.a_bytes = _table([spelled.get(i, b"") for i in range(max(spelled) + 1)])
         pieces = [(self.b.id_to_piece(i), self.b.is_byte(i)) for i in range(self.b.get_piece_size())]
         self.b_bytes = _table([bytes([int(p[1:-1], 16)]) if is_byte else p.replace("▁", " ").encode() for p, is_byte in pieces])
 
     def tokens(self, a_texts: list[str], b_texts: list[str]) -> Iterator[Tokens | None]:
         """Encode texts that begin with a space or are empty; None stands for texts that the tokens don't spell exactly."""
-        a = [x.ids for x in self.a.encode_batch_fast(a_texts, add_special_tokens=False)]
+        a = map(self.a.encode_ordinary, a_texts)
         b = self.b.encode([t[1:] for t in b_texts], num_threads=1)
         for sides in zip(zip(a_texts, a), zip(b_texts, b)):
             found = []
@@ -186,7 +188,7 @@ def _ranges(text: str, size: int) -> Iterator[dict]:
 def align_tokenizers(docs: DataFrame, a_file: str, b_file: str, range_bytes: int = 1 << 16) -> DataFrame:
     """Align the tokens that two tokenizers give each whole text with a space in front.
 
-    ``a_file`` is a byte-level file of the tokenizers library, ``b_file`` a sentencepiece model. Texts of more than
+    ``a_file`` is a byte-level file of the tokenizers library whose ids follow its merges, ``b_file`` a sentencepiece model. Texts of more than
     ``range_bytes`` are cut. Returns ``doc_id``; the numbers of tokens ``n_a`` and ``n_b``; ``n_groups``; ``groups``,
     the token ids as ``a,a|b;a|b,b``; and ``links``, each pair of ids whose tokens overlap with the number ``n`` of
     such places. A text that is null or empty, or that the tokens don't spell exactly, has none of them. Other
