@@ -82,7 +82,7 @@ def test_token_counts_match_the_library(spark):
 def test_token_sequences_round_trip(spark, tmp_path):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
-    texts = odd_texts()
+    texts = odd_texts() + [prose(8, 20_000)]
     folder = f"file://{tmp_path}/tokens"
     shards = token_arrays.write_token_sequences(documents(spark, texts), tokenizer_file("word_bpe_49k.json"), folder, length=64)
     want = [(i * 3, tokenizer.encode(t or "", add_special_tokens=False).ids + [2]) for i, t in enumerate(texts)]
@@ -90,6 +90,11 @@ def test_token_sequences_round_trip(spark, tmp_path):
     assert [(d, ids.tolist()) for n in numbers for d, ids in token_arrays.documents(folder, n)] == want
     with token_arrays.open_sequences(folder, numbers[0]) as reader:
         assert {c.type.list_size for c in reader.read_next_batch().columns} == {64}
+    with token_arrays.open_sequences(folder, numbers[-1]) as reader:
+        every = [row for batch in reader for row in batch.to_pylist()]
+    assert len(every) > token_arrays._BATCH_ROWS
+    for n in (0, 1, len(every) // 2, token_arrays._BATCH_ROWS, len(every) - 1):
+        assert {name: values.tolist() for name, values in token_arrays.sequence(folder, numbers[-1], n).items()} == every[n]
     starts = by_id(token_arrays.read_token_digests(shards, folder), "start", "n_tokens")
     assert starts == {d: (sum(len(ids) for e, ids in want if e < d), len(own)) for d, own in want}
 

@@ -9,6 +9,7 @@ classifiers are outvoted; a runner-up with nearly the same loss marks the text a
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -40,7 +41,7 @@ class Model:
 @cache
 def _letters() -> np.ndarray:
     """The lower-case form of each character; everything that is not a letter is a space."""
-    chars = map(chr, range(0x20000))
+    chars = map(chr, range(sys.maxunicode + 1))
     return np.array([ord(c.lower()[0]) if c.isalpha() else 0x20 for c in chars], np.uint32)
 
 
@@ -93,16 +94,17 @@ def decode(model: Model, margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def train(labelled: DataFrame, rows_per_language: int = 2000) -> Model:
     """Fit the classifiers on rows of ``doc_id``, ``text`` and ``lang`` (null labels and texts are ignored).
 
-    At most ``rows_per_language`` rows of each language are used, chosen by a hash of doc_id. The trigram
-    counts are summed by Spark; only one number per language and trigram bucket comes back.
+    At most ``rows_per_language`` rows of each language are used, chosen by a hash of doc_id; their ids and the number of rows
+    of each language are sent to all executors. The trigram counts are summed by Spark; only one number per language and
+    trigram bucket comes back.
     """
     known = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     # About twice the rows needed pass by their hash, so that a common language isn't ranked as a whole.
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
     share = known.groupBy("lang").agg((F.lit(2.0 * rows_per_language + 100) / F.count("*") * (1 << 40)).alias("under"))
-    near = known.select("doc_id", "lang", place.alias("place")).join(share, "lang").where(F.col("place") < F.col("under"))
+    near = known.select("doc_id", "lang", place.alias("place")).join(F.broadcast(share), "lang").where(F.col("place") < F.col("under"))
     chosen = near.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id"))).where(F.col("n") <= rows_per_language)
-    sample = cut_lineage(known.join(chosen.select("doc_id"), "doc_id", "left_semi"))
+    sample = cut_lineage(known.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi"))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE_BYTES):
@@ -133,6 +135,15 @@ def train(labelled: DataFrame, rows_per_language: int = 2000) -> Model:
     return Model(languages, code, weights, np.maximum(np.log(right / (1 - right)), 0.01).to_numpy())
 
 
+def predict(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The language of each text and its score."""
+    if not model.languages:
+        return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+    margin, n = margins(model, texts)
+    best, score = decode(model, margin)
+    return np.where(n > 0, np.array(model.languages, object)[best], UNDETERMINED), np.where(n > 0, score, 0.0)
+
+
 def identify(docs: DataFrame, model: Model, ambiguous_below: float = 0.05) -> DataFrame:
     """Predict the language of every whole text.
 
@@ -143,14 +154,19 @@ def identify(docs: DataFrame, model: Model, ambiguous_below: float = 0.05) -> Da
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE_BYTES):
-            if model.languages:
-                margin, n = margins(model, batch["text"])
-                best, score = decode(model, margin)
-                names = np.where(n > 0, np.array(model.languages, object)[best], UNDETERMINED)
-                score = np.where(n > 0, score, 0.0)
-            else:
-                names, score = np.full(batch.num_rows, UNDETERMINED, object), np.zeros(batch.num_rows)
+            names, score = predict(model, batch["text"])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(names, pa.string()), pa.array(score), pa.array((score < ambiguous_below) & (names != UNDETERMINED))],
                                              ["doc_id", "lang_pred", "score", "ambiguous"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double, ambiguous boolean")
+
+
+def keep_identified(docs: DataFrame, model: Model, ambiguous_below: float = 0.05) -> DataFrame:
+    """The rows, with all their columns, whose text has a language and is not ambiguous (see :func:`identify`)."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", _SLICE_BYTES):
+            names, score = predict(model, batch["text"])
+            yield batch.filter(pa.array((names != UNDETERMINED) & (score >= ambiguous_below)))
+
+    return docs.mapInArrow(run, docs.schema)

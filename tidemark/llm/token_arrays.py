@@ -28,7 +28,7 @@ from tidemark.llm.words import text_bytes
 
 _SLICE_BYTES = 8 << 20
 _BATCH_ROWS = 256
-_MOST_KNOWN = 500_000
+_MOST_KNOWN = 200_000
 #: Tokenizers that split texts like this treat a word alike wherever it stands.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -171,6 +171,7 @@ def write_token_sequences(docs: DataFrame, tokenizer_file: str, folder: str, end
                 kept[np.cumsum(sizes + 1) - 1] = False
                 out[kept] = ids
                 shard.add(batch["doc_id"], out, sizes + 1)
+        encoder.known.clear()  # the process stays alive for other tasks
         if shard:
             yield pa.RecordBatch.from_pylist([shard.close()])
 
@@ -185,6 +186,24 @@ def open_sequences(folder: str, shard: int) -> pa.RecordBatchStreamReader:
     return pa.ipc.open_stream(pa.memory_map(path) if fs.type_name == "local" else fs.open_input_stream(path))
 
 
+def sequence(folder: str, shard: int, number: int) -> dict[str, np.ndarray]:
+    """One sequence of a shard, counted from 0: ``input_ids``, ``filled`` and ``document_end``.
+
+    All full batches of a file have the same size, so the sequence's place follows from that of the first two, and only its own
+    bytes are read. On a local file system nothing is copied but the masks.
+    """
+    fs, path = FileSystem.from_uri(folder)
+    path = f"{path}/ids-{shard:06d}.arrows"
+    with (pa.memory_map(path) if fs.type_name == "local" else fs.open_input_file(path)) as file:
+        schema = pa.ipc.read_schema(file)
+        begin, batch = file.tell(), number // _BATCH_ROWS
+        if batch:
+            pa.ipc.read_message(file)
+            file.seek(begin + batch * (file.tell() - begin))
+        rows = pa.ipc.read_record_batch(pa.ipc.read_message(file), schema)
+    return {name: rows[name][number % _BATCH_ROWS].values.to_numpy(zero_copy_only=False) for name in schema.names}
+
+
 def documents(folder: str, shard: int) -> Iterator[tuple[int, np.ndarray]]:
     """The documents of a shard in order: doc_id and all its ids with the end id."""
     fs, path = FileSystem.from_uri(folder)
