@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from tidemark.llm.shared import cut_lineage, slices
 from tidemark.llm.words import text_bytes
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 _BATCH_ROWS = 256
-_MOST_KNOWN = 200_000
+_MOST_KNOWN = 400_000
+_AT_ONCE = 5_000
 #: Tokenizers that split texts like this treat a word alike wherever it stands.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -46,13 +47,14 @@ class Encoder:
         lower = any(x.get("type") == "Lowercase" for x in (rules.get("normalizer") or {}).get("normalizers", []))
         self.by_word = lower and first.get("pattern") == {"Regex": _WORD_PATTERN} and first.get("behavior") == "Removed" and bool(first.get("invert"))
         self.added = [x["content"] for x in rules.get("added_tokens", [])]
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}  # small objects: an entry takes about 200 bytes
         kind = np.full(256, 3, np.uint8)  # of each byte: 0 white space, 1 letter, 2 digit, 3 other, 4 beyond ASCII
         kind[[0x20, *range(0x09, 0x0E)]], kind[97:123], kind[48:58], kind[128:] = 0, 1, 2, 4
         self.kind = kind
 
-    def ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        parts = (texts[at:at + _AT_ONCE] for at in range(0, len(texts), _AT_ONCE))  # the library's results are many times larger than the ids
+        return (np.array(x.ids, np.uint32) for part in parts for x in self.tokenizer.encode_batch_fast(part, add_special_tokens=False))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many each text has. Null counts as empty."""
@@ -71,7 +73,7 @@ class Encoder:
             self.known.clear()
         distinct = words.dictionary.to_pylist()
         new = [w for w in distinct if w not in self.known]
-        self.known.update(zip(new, self.ids(new)))
+        self.known.update(zip(new, (ids.tobytes() for ids in self.ids(new))))
         pieces = [self.known[w] for w in distinct]
         flat, counts = _gather(pieces, words.indices.to_numpy())
         sums = np.concatenate([[0], np.cumsum(counts)])
@@ -85,14 +87,14 @@ class Encoder:
         return flat, sizes
 
 
-def _gather(pieces: list[np.ndarray], order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``pieces`` put one after the other in ``order``, and the size of each."""
+def _gather(pieces: list[bytes], order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids in ``pieces`` put one after the other in ``order``, and how many each has."""
     if not len(order):
         return np.zeros(0, np.uint32), np.zeros(0, np.int64)
-    size = np.array([len(p) for p in pieces], np.int64)
+    size = np.array([len(p) // 4 for p in pieces], np.int64)
     start, counts = np.cumsum(size) - size, size[order]
     shift = np.repeat(start[order] - (np.cumsum(counts) - counts), counts)
-    return np.concatenate(pieces)[shift + np.arange(len(shift))], counts
+    return np.frombuffer(b"".join(pieces), np.uint32)[shift + np.arange(len(shift))], counts
 
 
 @cache
@@ -171,7 +173,6 @@ def write_token_sequences(docs: DataFrame, tokenizer_file: str, folder: str, end
                 kept[np.cumsum(sizes + 1) - 1] = False
                 out[kept] = ids
                 shard.add(batch["doc_id"], out, sizes + 1)
-        encoder.known.clear()  # the process stays alive for other tasks
         if shard:
             yield pa.RecordBatch.from_pylist([shard.close()])
 
