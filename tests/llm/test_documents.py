@@ -171,6 +171,17 @@ def test_license_phrases_match_direct_search(spark):
     assert [(h.label, h.exact) for h in found[(len(texts) - 1) * 3][1]] == [("mit", False)]
 
 
+def test_each_license_notice_has_its_own_label(spark):
+    cc = "This work is licensed under a Creative Commons Attribution{} License"
+    gnu = "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published"
+    texts = {gnu.format("program", ""): {"gpl"}, gnu.format("library", "Lesser "): {"lgpl"}, gnu.format("program", "Affero "): {"agpl"},
+             cc.format(" 4.0 International"): {"cc-by"}, cc.format("-ShareAlike 4.0 International"): {"cc-by-sa"}, cc.format("-NonCommercial 3.0 Unported"): {"cc-by-nc"},
+             cc.format("-NonCommercial-NoDerivatives 4.0 International"): {"cc-by-nc-nd"},
+             gnu.format("library", "Lesser ") + " some words " + cc.format(" 4.0 International"): {"lgpl", "cc-by"}}
+    found = by_id(licenses.scan_licenses(documents(spark, list(texts))), "found")
+    assert [{x.label for x in found[i * 3][0]} for i in range(len(texts))] == list(texts.values())
+
+
 def test_edited_benchmark_passages_are_found(spark):
     rng = random.Random(4)
     items = [prose(i + 300, 30) for i in range(6)] + [None, "", "two words"]

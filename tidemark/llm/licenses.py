@@ -37,10 +37,17 @@ NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
+    "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license": "lgpl",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license": "agpl",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
     "this is free and unencumbered software released into the public domain": "unlicense",
-    "this work is licensed under a creative commons attribution": "cc-by",
+    "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
+    "this work is licensed under a creative commons attribution sharealike 4 0 international license": "cc-by-sa",
+    "this work is licensed under a creative commons attribution noderivatives 4 0 international license": "cc-by-nd",
+    "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc",
+    "this work is licensed under a creative commons attribution noncommercial sharealike 4 0 international license": "cc-by-nc-sa",
+    "this work is licensed under a creative commons attribution noncommercial noderivatives 4 0 international license": "cc-by-nc-nd",
 }
 
 
@@ -86,12 +93,22 @@ def _spans(docs: DataFrame, texts: list[str], slack: int, least: float) -> DataF
     return merged.where(enough).groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("template", "low", "high")).alias("spans"))
 
 
+def _best(notices: list[tuple[float, int, dict]]) -> list[dict]:
+    """Of notices that overlap, the one with the highest score; of equal ones the longest, as a license's text can hold another's."""
+    kept: list[tuple[int, int, dict]] = []
+    for _, size, found in sorted(notices, key=lambda x: (-x[0], -x[1], x[2]["begin"])):
+        begin, end = found["begin"], found["begin"] + size
+        if all(end <= other or begin >= stop for other, stop, _ in kept):
+            kept.append((begin, end, found))
+    return [found for *_, found in kept]
+
+
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES, similarity: float = 0.8, slack: int = 4) -> DataFrame:
     """Find license phrases and notices in every whole text.
 
     Words are runs of digits, letters and characters beyond ASCII, with A-Z lower-cased. A phrase has at
     most ``2 * slack`` words and counts where its words stand consecutively. A notice is longer and counts where at least the
-    share ``similarity`` of its words is found in order. Returns per document ``doc_id``, ``n_words`` and
+    share ``similarity`` of its words is found in order; of overlapping notices the best counts. Returns per document ``doc_id``, ``n_words`` and
     ``found``, an array of ``label``, ``exact`` (a phrase), ``begin`` (its first word, from 0) and ``score``.
     Null and empty texts have no words and an empty array; an empty table gives an empty result.
     """
@@ -103,15 +120,18 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
             words = find_words(*text_bytes(batch["text"], lower=True), ALPHANUMERIC)
             found = []
             for i, spans in enumerate(batch["spans"]):
-                own, lo, hi = [], int(words.first[i]), int(words.first[i + 1])
+                own, edited, lo, hi = [], [], int(words.first[i]), int(words.first[i + 1])
                 for span in spans.as_py() or []:
                     k, wanted = span["template"], split[span["template"]]
                     begin, end = max(lo, lo + span["low"]), min(hi, lo + span["high"] + len(wanted))
                     there = [words.text(w, w + 1) for w in range(begin, end)]
                     score = sum(m.size for m in SequenceMatcher(None, there, wanted, False).get_matching_blocks()) / len(wanted)
-                    if there == wanted or k >= len(phrases) and score >= similarity:
-                        own.append({"label": labels[k], "exact": k < len(phrases), "begin": begin - lo, "score": score})
-                found.append(own)
+                    hit = {"label": labels[k], "exact": k < len(phrases), "begin": begin - lo, "score": score}
+                    if k >= len(phrases) and score >= similarity:
+                        edited.append((score, len(wanted), hit))
+                    elif k < len(phrases) and there == wanted:
+                        own.append(hit)
+                found.append(own + _best(edited))
             n = words.first[1:] - words.first[:-1]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n), pa.array(found, _FOUND)], ["doc_id", "n_words", "found"])
 
