@@ -104,3 +104,5 @@ def test_propensity_scores_held_out_auc(spark):
     assert scores.filter((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
     auc = modelling.propensity_auc(scores, modelling.propensity_outcomes(rows))
     assert auc >= 0.70
+    report = modelling.propensity_report(scores, rows).first()
+    assert (report.customers, report.roc_area) == (scores.count(), auc)

@@ -496,4 +496,8 @@ def churn_driver_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def churn_propensity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return modelling.churn_propensity_scores(_rows(spark, tables_dir))
+    """Score the customers, and write how well the scores fit what happened later as a report beside them."""
+    run, rows = new_run_dir(spark, "churn-propensity"), _rows(spark, tables_dir)
+    scores = refresh.write_and_read(spark, modelling.churn_propensity_scores(rows), f"{run}/scores")
+    refresh.write_load_reports(run, {"roc_area": modelling.propensity_report(scores, rows)})
+    return scores

@@ -333,3 +333,9 @@ def propensity_auc(scores: DataFrame, outcomes: DataFrame) -> float:
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol="label",
                                               metricName="areaUnderROC")
     return evaluator.evaluate(joined)
+
+
+def propensity_report(scores: DataFrame, rows: DataFrame, score_on: str = SCORE_ON) -> DataFrame:
+    """One row: the date scored, the customers scored and the held-out ROC area."""
+    area = F.lit(propensity_auc(scores, propensity_outcomes(rows, score_on)))
+    return scores.agg(F.count("*").alias("customers")).select(F.lit(score_on).cast("date").alias("scored_on"), "customers", area.alias("roc_area"))
