@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -231,6 +232,45 @@ def test_lines_with_only_a_common_opening_stay(spark):
     assert found == {i * 3: (f"I think that {end}", 1) for i, end in enumerate(ends)}
 
 
+def parse_lines(texts):
+    """The lines that recur, by the same rules, one line at a time."""
+    parts = lambda line: re.findall(r"[^ \t-\r]+", line)
+    lines = [(d, n, parts(line)) for d, text in enumerate(texts) for n, line in enumerate((text or "").split("\n")) if parts(line)]
+    leaf = lambda words: (len(words), *["" if re.search("[0-9]", w) else w for w in words[:3]])
+    leaves, at_place, documents_of = Counter(), Counter(), defaultdict(set)
+    for _, _, words in lines:
+        leaves[leaf(words)] += 1
+        at_place.update((leaf(words), at, w) for at, w in enumerate(words))
+    found = defaultdict(list)
+    for d, n, words in lines:
+        own = leaf(words)
+        fields = [None if re.search("[0-9]", w) or at_place[own, at, w] < max(3, leaves[own] / 4) else w for at, w in enumerate(words)]
+        named = sum(not re.search("[0-9]", w) for w in words[3:])
+        fixed, late = len(words) - fields.count(None), len(fields[3:]) - fields[3:].count(None)
+        if len(words) >= 3 and fixed >= len(words) / 2 and 3 * late >= named:
+            found[own, fixed, *fields].append((d, n))
+        found[own, len(words), " ".join(words)].append((d, n))
+    for key, places in found.items():
+        documents_of[key] = {d for d, _ in places}
+    return {place for key, places in found.items() if len(documents_of[key]) >= max(3, len(texts) * 0.02 * 10.0 ** -max(0, key[1] - 4)) for place in places}
+
+
+def test_variable_fields_are_recognised_and_ordinary_sentences_stay(spark):
+    rng = random.Random(4)
+    names, topics, cities = ([f"{kind}{chr(97 + i)}" for i in range(12)] for kind in ("name", "topic", "city"))
+    days = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+    footer = lambda: f"Posted here by {rng.choice(names)} in {rng.choice(topics)} at {rng.choice(cities)} on {rng.choice(days)}"
+    texts = [f"{prose(i, 9)}\n{footer()}" for i in range(300)] + odd_texts()
+    for i in range(3):
+        texts[i] += "\nNo.\nI do not know."
+    for i in range(20, 40):
+        texts[i] += f"\nBack to top\nPrinted on page {i} of this very long book"
+    found = {(r.doc_id // 3, r.line_no) for r in line_templates.recurring_lines(documents(spark, texts)).collect()}
+    assert found == parse_lines(texts)
+    assert {(i, 1) for i in range(300)} <= found and not {(i, n) for i in range(3) for n in (2, 3)} & found
+    assert {(i, n) for i in range(20, 40) for n in (2, 3)} <= found
+
+
 def test_empty_tables(spark, tmp_path):
     none = documents(spark, ["x"]).where("false")
     items = spark.createDataFrame([(1, "one two three four")], "item_id long, text string")
