@@ -58,3 +58,27 @@ def test_earlier_delivery_moves_an_amount_to_another_account(spark):
     refresh.apply_billing_events(spark, run, frame(spark, [event(1, (2023, 1, 9), amount=99), event(2, (2023, 1, 3), amount=5)]))
     found = refresh.apply_billing_events(spark, run, frame(spark, [event(1, (2023, 1, 5), customer="b")])).collect()
     assert {r.customer_id: (r.balance, r.last_event_time.day) for r in found} == {"a": (5, 3), "b": (10, 5)}
+
+
+def test_payments_settle_the_oldest_charges(spark):
+    rows = [event(1, (2023, 1, 10)), event(2, (2023, 2, 10)), payment(3, (2023, 1, 5), 4), payment(4, (2023, 2, 12), 6), payment(5, (2023, 3, 1), 7),
+            event(6, (2023, 3, 2), amount=0), payment(7, (2023, 3, 1), 2, "b"), event(8, (2023, 3, 4), amount=5, kind="refund", customer="c")]
+    found = receivables.apply_payments(frame(spark, rows)).collect()
+    assert {tuple(r) for r in found} == {("a", 1, 3, 4, -5), ("a", 1, 4, 6, 33), ("a", 2, 5, 7, 19), ("a", 2, None, 3, None), ("b", None, 7, 2, None), ("c", 8, None, 5, None)}
+
+
+def test_one_large_account_is_settled_in_pieces(spark):
+    days = [(2020 + i // 360, i // 30 % 12 + 1, i % 28 + 1, i % 24) for i in range(900)]
+    rows = [event(i, day, amount=i % 7 + 1) for i, day in enumerate(days)] + [payment(1000 + i, day, i % 11 + 1) for i, day in enumerate(days[:500])]
+    found = receivables.apply_payments(frame(spark, rows)).collect()
+    order = lambda start, n: sorted(range(n), key=lambda i: (days[i], start + i))
+    charges, payments, want = [[i, i % 7 + 1] for i in order(0, 900)], [[1000 + i, i % 11 + 1] for i in order(1000, 500)], set()
+    while charges or payments:
+        used = min(queue[0][1] for queue in (charges, payments) if queue)
+        want.add((*(queue[0][0] if queue else None for queue in (charges, payments)), used))
+        for queue in (charges, payments):
+            if queue:
+                queue[0][1] -= used
+                if not queue[0][1]:
+                    queue.pop(0)
+    assert {(r.charge_event_id, r.payment_event_id, int(r.applied)) for r in found} == want

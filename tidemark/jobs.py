@@ -21,11 +21,13 @@ from tidemark.plans import (
     load_reports,
     billing,
     churn,
+    cleaning,
     cohorts,
     history,
     ltv,
     measures,
     modelling,
+    movements,
     mrr,
     nrr,
     payback,
@@ -90,7 +92,24 @@ def segment_mrr_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mrr.segment_mrr_cube(_rows(spark, tables_dir))
 
 
+def snapshot_mrr_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    subs, _ = warehouse.fact_subscription(_extract(spark, tables_dir))
+    return movements.snapshot_mrr_trend(warehouse.monthly_snapshot(subs), _rows(spark, tables_dir))
+
+
+def tier_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movements.tier_migration(read_customer_extracts(spark, tables_dir))
+
+
+def kpi_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movements.kpi_restatements(read_customer_extracts(spark, tables_dir))
+
+
 # Churn
+def price_change_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movements.price_change_churn(read_customer_extracts(spark, tables_dir))
+
+
 def churn_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return churn.churn_monthly(_rows(spark, tables_dir))
 
@@ -275,6 +294,10 @@ def extract_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.extract_gap_report(read_customer_extracts(spark, tables_dir))
 
 
+def customer_extracts_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.write_clean_extracts(spark, read_customer_extracts(spark, tables_dir), new_run_dir(spark, "clean-extracts"))
+
+
 # Extract history
 def price_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.price_change_log(_rows(spark, tables_dir))
@@ -331,6 +354,10 @@ def collection_rate_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return receivables.collection_rate_monthly(_events(spark, tables_dir))
 
 
+def apply_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return receivables.apply_payments(_events(spark, tables_dir))
+
+
 def delinquent_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return billing.delinquent_accounts(_events(spark, tables_dir))
 

@@ -80,3 +80,17 @@ def exact_median(df: DataFrame, value: str) -> DataFrame:
     upper = F.ceil((F.col("_n") + 1) / 2)
     middle = positioned.filter((F.col("_pos") == lower) | (F.col("_pos") == upper))
     return middle.agg(F.sum("_v").alias("mid_sum"), F.count(F.lit(1)).alias("mid_count"))
+
+
+def cut_groups(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
+    """Cut the groups of ``keys``, sorted by ``order_by``, into consecutive pieces
+    that fit in a task each, and add the piece's number as ``_part``.
+
+    Windows over (``_part``, ``keys``) then see a piece at a time, so one group may
+    hold any share of the rows. What a piece needs to know of the others can be
+    summed up per piece and broadcast: each partition border cuts one group at most,
+    so cut groups have no more than two pieces for each partition."""
+    spark = df.sparkSession
+    shared_dir(spark)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(partitions, *keys, *order_by).withColumn("_part", F.spark_partition_id()).checkpoint()

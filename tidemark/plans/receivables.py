@@ -1,4 +1,4 @@
-"""How bills are paid: open receivables by age, and the share collected in time.
+"""How bills are paid: open receivables by age, the share collected in time, and which payment settled which charge.
 
 A bill is all events of one account, service line and service month, so that the
 lines of a large account are summed in different tasks.
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.ratios import sum_if
 from tidemark.operators.history import first_per_key
+from tidemark.operators.ranking import cut_groups
 from tidemark.plans import sqlbits as q
 
 BILL = ("customer_id", "line_ref", "billing_month")
@@ -84,3 +85,57 @@ SELECT billing_month, CAST(sum(invoiced) AS DECIMAL(22,2)) AS invoiced,
        {', '.join(f'CAST(sum(p{n}) AS DOUBLE) / CAST(sum(invoiced) AS DOUBLE) AS rate_{n}' for n in COLLECTION_DAYS)}
 FROM b GROUP BY 1
 """
+
+
+def apply_payments(events: DataFrame) -> DataFrame:
+    """Settle each account's charges with its payments and credits, oldest first on
+    both sides. One row per charge and payment that meet, and one for what is left
+    of a charge or a payment.
+
+    Both queues are laid along one line of money: an event covers the stretch
+    between the running totals before and after it. Every end of an event closes a
+    segment, which belongs to the next charge and the next payment to end. An
+    account's events are worked on in pieces, so one account can be of any size."""
+    paid = F.col("amount") < 0
+    sized = events.where("amount <> 0").select("customer_id", "event_id", "event_time", paid.alias("is_payment"), F.abs("amount").cast("decimal(22,2)").alias("size"))
+    queue = ["customer_id", "is_payment"]
+    pieces = cut_groups(sized, queue, ["event_time", "event_id"])
+    earlier = F.sum("size").over(Window.partitionBy(*queue).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = pieces.groupBy(*queue, "_part").agg(F.sum("size").alias("size")).select(*queue, "_part", earlier.alias("offset")).where("offset IS NOT NULL")
+    so_far = F.sum("size").over(Window.partitionBy("_part", *queue).orderBy("event_time", "event_id").rowsBetween(Window.unboundedPreceding, 0))
+    ends = pieces.withColumn("so_far", so_far).join(F.broadcast(offsets), [*queue, "_part"], "left").select(
+        *queue, F.struct("event_id", "event_time").alias("event"), (F.col("so_far") + F.coalesce("offset", F.lit(0))).cast("decimal(22,2)").alias("end"))
+
+    points = cut_groups(ends, ["customer_id"], ["end", "is_payment"])
+    sides = {"charge": ~F.col("is_payment"), "payment": F.col("is_payment")}
+    back = Window.partitionBy("_part", "customer_id").orderBy(F.desc("end"), F.desc("is_payment"))
+    segments = points.select("customer_id", "_part", "end", F.lead("end").over(back).alias("start"), *[
+        F.last(F.when(side, F.col("event")), ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, 0)).alias(name) for name, side in sides.items()])
+    later = Window.partitionBy("customer_id").orderBy(F.desc("_part"))
+    borders = points.groupBy("customer_id", "_part").agg(
+        F.max("end").alias("end"), *[F.min_by(F.when(side, F.col("event")), F.when(side, F.col("end"))).alias(name) for name, side in sides.items()])
+    borders = borders.select("customer_id", "_part", F.lead("end").over(later).alias("start_before"), *[
+        F.last(name, ignorenulls=True).over(later.rowsBetween(Window.unboundedPreceding, -1)).alias(f"{name}_after") for name in sides])
+    borders = borders.where("start_before IS NOT NULL OR charge_after IS NOT NULL OR payment_after IS NOT NULL")
+    settled = segments.join(F.broadcast(borders), ["customer_id", "_part"], "left").select(
+        "customer_id", *[F.coalesce(name, f"{name}_after").alias(name) for name in sides],
+        (F.col("end") - F.coalesce("start", "start_before", F.lit(0))).cast("decimal(22,2)").alias("applied"))
+    return settled.where("applied > 0").select(
+        "customer_id", F.col("charge.event_id").alias("charge_event_id"), F.col("payment.event_id").alias("payment_event_id"), "applied",
+        F.datediff("payment.event_time", "charge.event_time").alias("days_to_pay"))
+
+
+APPLY_PAYMENTS_SQL = f"""
+WITH {q.EVENTS},
+e AS (SELECT customer_id, event_id, event_time, abs(amount) AS size, amount < 0 AS paid,
+             sum(abs(amount)) OVER (PARTITION BY customer_id, amount < 0 ORDER BY event_time, event_id ROWS UNBOUNDED PRECEDING) AS stop
+      FROM events WHERE amount <> 0),
+t AS (SELECT customer_id, paid, sum(size) AS total FROM e GROUP BY ALL),
+rest AS (SELECT e.*, least(size, stop - coalesce(total, 0)) AS open FROM e LEFT JOIN t ON t.customer_id = e.customer_id AND t.paid <> e.paid)
+SELECT c.customer_id, c.event_id AS charge_event_id, p.event_id AS payment_event_id,
+       CAST(least(c.stop, p.stop) - greatest(c.stop - c.size, p.stop - p.size) AS DECIMAL(22,2)) AS applied,
+       CAST(CAST(p.event_time AS DATE) - CAST(c.event_time AS DATE) AS INTEGER) AS days_to_pay
+FROM e c JOIN e p ON c.customer_id = p.customer_id AND c.stop - c.size < p.stop AND p.stop - p.size < c.stop WHERE NOT c.paid AND p.paid
+UNION ALL
+SELECT customer_id, CASE WHEN NOT paid THEN event_id END, CASE WHEN paid THEN event_id END, CAST(open AS DECIMAL(22,2)), NULL FROM rest WHERE open > 0
+"""
