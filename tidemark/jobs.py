@@ -31,6 +31,7 @@ from tidemark.plans import (
     mrr,
     nrr,
     payback,
+    privacy,
     quality,
     receivables,
     refresh,
@@ -298,6 +299,12 @@ def customer_extracts_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.write_clean_extracts(spark, read_customer_extracts(spark, tables_dir), new_run_dir(spark, "clean-extracts"))
 
 
+def anonymize_departed_customers(spark: SparkSession, tables_dir: str, months: int = 24) -> DataFrame:
+    tables = {"telco_customer_raw": read_customer_extracts(spark, tables_dir), "billing_events": read_billing_events(spark, tables_dir),
+              "customer_acquisition": read_customer_acquisition(spark, tables_dir)}
+    return privacy.anonymize_departed_customers(spark, tables, new_run_dir(spark, "anonymized"), months)
+
+
 # Extract history
 def price_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.price_change_log(_rows(spark, tables_dir))
