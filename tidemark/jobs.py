@@ -23,6 +23,7 @@ from tidemark.plans import (
     churn,
     cleaning,
     cohorts,
+    customer_value,
     history,
     ltv,
     measures,
@@ -525,6 +526,14 @@ def mrr_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modelling.mrr_forecast(_rows(spark, tables_dir))
 
 
+def customer_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast each customer's next twelve months, and write how well the forecasts fit what was paid as a report beside them."""
+    run, rows = new_run_dir(spark, "customer-revenue"), _rows(spark, tables_dir)
+    forecasts = refresh.write_and_read(spark, customer_value.customer_revenue_forecast(rows), f"{run}/forecasts")
+    refresh.write_load_reports(run, {"forecast_fit": customer_value.forecast_report(forecasts, rows)})
+    return forecasts
+
+
 def churn_driver_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modelling.churn_driver_importance(_customers(spark, tables_dir))
 
