@@ -16,6 +16,7 @@ PURE_REPORTS = [
     "addon_adoption_trend", "customer_balance", "delinquent_accounts", "total_charges_reconciliation",
     "billed_vs_reported_mrr", "hot_account_line_revenue", "retention_survival_curve", "ltv_survival_projection",
     "cohort_retention_forecast", "mrr_forecast", "churn_driver_importance",
+    "tier_migration", "price_change_churn", "kpi_restatements", "snapshot_mrr_trend", "apply_payments",
 ]
 
 
@@ -59,7 +60,7 @@ def test_dedup_limits_groups_before_shuffle(spark):
 
 
 @pytest.mark.parametrize("name", ["mrr_waterfall", "cohort_retention", "revenue_quintiles", "kpi_movements",
-                                  "customer_balance", "ltv_historical"])
+                                  "customer_balance", "ltv_historical", "tier_migration", "kpi_restatements"])
 def test_result_does_not_depend_on_partitioning(spark, name):
     d = tables_dir("odd")
     results = []
