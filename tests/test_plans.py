@@ -1,6 +1,8 @@
 """Physical plans: no Cartesian products, no row-at-a-time Python, and
 filters and column pruning reach the Parquet scan."""
 
+import re
+
 import pytest
 
 from tests.support import tables_dir
@@ -145,3 +147,19 @@ def test_copies_of_a_hot_key_collapse_before_the_shuffle(spark):
     written = _shuffle_records_written(plan, [])
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions")) + raw.rdd.getNumPartitions()
     assert written and written[0] <= 60000 + partitions
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """Plans as for large tables, where no side of a join is known to be small."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def _shuffle_keys(df) -> set[str]:
+    return set(re.findall(r"hashpartitioning\((.*?)#", _plan(df)))
+
+
+def test_events_without_due_dates_do_not_share_a_join_key(spark, no_small_tables):
+    assert _shuffle_keys(jobs.receivables_aging(spark, tables_dir("sf0.001"))) == {"event_id", "customer_id"}

@@ -26,10 +26,10 @@ def receivables_aging(events: DataFrame, due_dates: DataFrame, as_of: str = "202
     known at ``as_of``; a bill's is the latest one of its invoices."""
     moment = F.lit(as_of).cast("timestamp_ntz")
     known = first_per_key(due_dates.where(F.col("set_at") < moment), ["event_id"], [F.desc("set_at")]).select("event_id", "due_date")
-    invoice = F.when(F.col("event_type") == "invoice", F.col("event_id"))  # other events never look for a due date
-    before = events.where(F.col("event_time") < moment).select(*BILL, "amount", invoice.alias("invoice_id"))
-    bills = before.join(known, before["invoice_id"] == known["event_id"], "left").groupBy(*BILL).agg(
-        F.sum("amount").alias("open"), F.max("due_date").alias("due_date")).where("open > 0")
+    before = events.where(F.col("event_time") < moment).select(*BILL, "amount", "event_type", "event_id")
+    # Every event joins by its own id: a key left empty for all but invoices would gather the others in one task.
+    bills = before.join(known, "event_id", "left").groupBy(*BILL).agg(
+        F.sum("amount").alias("open"), F.max(F.when(F.col("event_type") == "invoice", F.col("due_date"))).alias("due_date")).where("open > 0")
     days = F.datediff(moment.cast("date"), "due_date")
     parts = {name: (days >= low if low is not None else F.lit(True)) & (days <= high if high is not None else F.lit(True)) & days.isNotNull()
              for name, (low, high) in AGES.items()} | {"no_due_date": F.col("due_date").isNull()}
