@@ -8,6 +8,7 @@ import pytest
 from tests.support import tables_dir
 from tidemark import jobs
 from tidemark.operators.history import month_rows
+from tidemark.plans import cleaning
 from tidemark.sources.tables import read_customer_extracts
 
 PURE_REPORTS = [
@@ -163,3 +164,8 @@ def _shuffle_keys(df) -> set[str]:
 
 def test_events_without_due_dates_do_not_share_a_join_key(spark, no_small_tables):
     assert _shuffle_keys(jobs.receivables_aging(spark, tables_dir("sf0.001"))) == {"event_id", "customer_id"}
+
+
+def test_rows_of_a_payment_method_are_not_gathered(spark, no_small_tables):
+    rows = month_rows(read_customer_extracts(spark, tables_dir("sf0.001")))
+    assert not [key for key in _shuffle_keys(cleaning.clean_extracts(rows)) if key.startswith("lower(")]

@@ -49,7 +49,8 @@ def usual_spellings(rows: DataFrame) -> DataFrame:
 
 def clean_extracts(rows: DataFrame) -> DataFrame:
     """The repaired ``rows``, which hold one row per customer and extract."""
-    spelled = rows.join(usual_spellings(rows), F.lower(F.trim("payment_method")) == F.col("method"), "left")
+    # Few methods are shared by all rows, so they are sent to the rows; a shuffle by method would fill a task for each.
+    spelled = rows.join(F.broadcast(usual_spellings(rows)), F.lower(F.trim("payment_method")) == F.col("method"), "left")
     repaired = {name: listed_value(name) for name in LISTED_VALUES} | {
         "payment_method": F.col("spelling"), "total_charges": repaired_amount(),
         "senior_citizen": F.when(F.col("senior_citizen").isin(0, 1), F.col("senior_citizen")), "tenure": F.when(F.col("tenure") >= 0, F.col("tenure"))}
