@@ -1,14 +1,16 @@
 """Physical plans: no Cartesian products, no row-at-a-time Python, and
 filters and column pruning reach the Parquet scan."""
 
+import datetime as dt
 import re
 
 import pytest
 
+from tests.factories import raw_frame, raw_row
 from tests.support import tables_dir
 from tidemark import jobs
 from tidemark.operators.history import month_rows
-from tidemark.plans import cleaning
+from tidemark.plans import cleaning, mrr
 from tidemark.sources.tables import read_customer_extracts
 
 PURE_REPORTS = [
@@ -169,3 +171,19 @@ def test_events_without_due_dates_do_not_share_a_join_key(spark, no_small_tables
 def test_rows_of_a_payment_method_are_not_gathered(spark, no_small_tables):
     rows = month_rows(read_customer_extracts(spark, tables_dir("sf0.001")))
     assert not [key for key in _shuffle_keys(cleaning.clean_extracts(rows)) if key.startswith("lower(")]
+
+
+def test_cube_rolls_up_sums_and_not_rows(spark):
+    plan = _plan(jobs.segment_mrr_cube(spark, tables_dir("sf0.001")))
+    below = plan[plan.index("Expand"):].splitlines()[1]
+    assert "HashAggregate" in below
+
+
+def test_cube_counts_a_customer_once_in_each_group(spark):
+    # made-up customer with three extracts in one month: two contracts and two tiers
+    premium = dict.fromkeys(("online_security", "online_backup", "device_protection", "tech_support", "streaming_tv"), "Yes")
+    kinds = [{"contract": "One year"}, {"contract": "One year", **premium}, {"contract": None}]
+    rows = month_rows(raw_frame(spark, [raw_row(extract_date=dt.date(2024, 1, day), monthly_charges=day, **kind) for day, kind in enumerate(kinds, 1)]))
+    found = {tuple(r)[1:] for r in mrr.segment_mrr_cube(rows).select("month", "grouping_level", "contract_type", "service_bundle_tier", "customers", "total_mrr").collect()}
+    assert found == {(0, "One year", "Basic", 1, 1), (0, "One year", "Premium", 1, 2), (0, None, "Basic", 1, 3), (1, "One year", None, 1, 3), (1, None, None, 1, 3),
+                     (2, None, "Basic", 1, 4), (2, None, "Premium", 1, 2), (3, None, None, 1, 6)}

@@ -280,20 +280,28 @@ def segment_mrr_cube(rows: DataFrame) -> DataFrame:
     """Per month: MRR and distinct customers for every contract x tier cell, for
     each contract and each tier rolled up, and the month's total.
     grouping_level 0 keeps both, 1 rolls up the tier, 2 the contract, 3 both;
-    it tells a rolled-up NULL from a NULL contract text."""
-    cells = with_tier(rows).select(
-        "month_start", F.col("contract").alias("contract_type"), "service_bundle_tier", "customer_id", mc())
-    cube = cells.groupingSets(
-        [["month_start", "contract_type", "service_bundle_tier"], ["month_start", "contract_type"],
-         ["month_start", "service_bundle_tier"], ["month_start"]],
-        "month_start", "contract_type", "service_bundle_tier",
-    ).agg(
+    it tells a rolled-up NULL from a NULL contract text.
+
+    A customer counts for each level in one of its month's rows, the first in
+    a group of that level. The rows are so summed up once, and only the sums of
+    the cells are rolled up."""
+    cell = ("contract_type", "service_bundle_tier")
+    levels = (cell, cell[:1], cell[1:], ())  # the columns that each grouping level keeps
+    cells = with_tier(rows).select("month_start", F.col("contract").alias("contract_type"), "service_bundle_tier", "customer_id", mc())
+
+    def counts_for(kept):
+        group = Window.partitionBy("month_start", "customer_id", *kept)
+        return F.row_number().over(group.orderBy(*[c for c in cell if c not in kept], "monthly_charges")) == 1
+
+    marked = cells.repartition("month_start", "customer_id").select("*", *[counts_for(kept).alias(f"counts_{i}") for i, kept in enumerate(levels)])
+    sums = marked.groupBy("month_start", *cell).agg(
+        F.sum("monthly_charges").alias("mrr"), *[F.count_if(f"counts_{i}").alias(f"customers_{i}") for i in range(len(levels))])
+    cube = sums.groupingSets([["month_start", *kept] for kept in levels], "month_start", *cell).agg(
         F.grouping_id().cast("int").alias("grouping_level"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.sum("monthly_charges").cast("decimal(20,2)").alias("total_mrr"),
-    )
-    return cube.select(month_label("month_start").alias("month"), "grouping_level", "contract_type",
-                       "service_bundle_tier", "customers", "total_mrr") \
+        F.sum("mrr").cast("decimal(20,2)").alias("total_mrr"),
+        *[F.sum(f"customers_{i}").alias(f"customers_{i}") for i in range(len(levels))])
+    customers = F.array(*[f"customers_{i}" for i in range(len(levels))])[F.col("grouping_level")]
+    return cube.select(month_label("month_start").alias("month"), "grouping_level", *cell, customers.alias("customers"), "total_mrr")
 
 
 SEGMENT_MRR_CUBE_SQL = f"""
