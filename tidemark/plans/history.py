@@ -138,6 +138,11 @@ def attribute_versions(observations: DataFrame) -> DataFrame:
     return versions.select("*", valid_to.alias("valid_to"), valid_to.isNull().alias("is_current")).select(*VERSION_COLUMNS, "seen")
 
 
+def customer_attribute_history(rows: DataFrame) -> DataFrame:
+    """All attribute versions of month rows, without the extracts behind them."""
+    return attribute_versions(_observations(rows)).select(*VERSION_COLUMNS)
+
+
 def merge_attribute_versions(stored: DataFrame | None, rows: DataFrame, replaced: Sequence[dt.date] = ()) -> DataFrame:
     """Bring stored attribute versions up to date with newly loaded extract rows.
 
