@@ -10,7 +10,7 @@ from tests.factories import raw_frame, raw_row
 from tests.support import tables_dir
 from tidemark import jobs
 from tidemark.operators.history import month_rows
-from tidemark.plans import cleaning, mrr
+from tidemark.plans import cleaning, mrr, slices
 from tidemark.sources.tables import read_customer_extracts
 
 PURE_REPORTS = [
@@ -187,3 +187,13 @@ def test_cube_counts_a_customer_once_in_each_group(spark):
     found = {tuple(r)[1:] for r in mrr.segment_mrr_cube(rows).select("month", "grouping_level", "contract_type", "service_bundle_tier", "customers", "total_mrr").collect()}
     assert found == {(0, "One year", "Basic", 1, 1), (0, "One year", "Premium", 1, 2), (0, None, "Basic", 1, 3), (1, "One year", None, 1, 3), (1, None, None, 1, 3),
                      (2, None, "Basic", 1, 4), (2, None, "Premium", 1, 2), (3, None, None, 1, 6)}
+
+
+def _nodes(node, name):
+    return [node] * (node.nodeName() == name) + [found for c in _children(node) for found in _nodes(c, name)]
+
+
+def test_slices_repeat_sums_and_not_rows(spark):
+    tagged = slices.tag_slices(month_rows(read_customer_extracts(spark, tables_dir("sf0.001"))))
+    repeated = _nodes(slices.dashboard_slices(tagged)._jdf.queryExecution().optimizedPlan(), "Generate")
+    assert repeated and all("Aggregate" in node.toString() for node in repeated)
